@@ -104,8 +104,17 @@ def _residuals(w: np.ndarray, ar: dict[int, float], ma: dict[int, float], const:
     """Conditional residuals: pre-sample residuals are zero, early rows lacking lags are nan."""
     n = len(w)
     start = max(ar) if ar else 0
-    e = [0.0] * n
     out = np.full(n, np.nan)
+    if not ma:
+        # no moving-average part: the residuals are a plain vectorised regression error
+        if start < n:
+            t = np.arange(start, n)
+            pred = const + slope * t
+            for k, c in ar.items():
+                pred = pred + c * w[start - k:n - k]
+            out[start:] = w[start:] - pred
+        return out
+    e = [0.0] * n
     ar_items = list(ar.items())
     ma_items = list(ma.items())
     wl = w.tolist()
