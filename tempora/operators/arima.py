@@ -250,18 +250,24 @@ def _undifference(history: np.ndarray, w_future: np.ndarray, o: Order) -> np.nda
 
 def forecast(f: Fit, h: int) -> tuple[np.ndarray, np.ndarray]:
     """Point forecasts and standard errors for 1..h steps ahead."""
-    w = list(f.w)
-    e = [0.0 if not np.isfinite(v) else float(v) for v in f.resid]
-    n = len(w)
+    n = len(f.w)
+    back = max(list(f.ar.keys()) + list(f.ma.keys()) + [1])
+    w = [float(v) for v in f.w[max(0, n - back):]]
+    e_tail = f.resid[max(0, n - back):]
+    e = [0.0 if not np.isfinite(v) else float(v) for v in e_tail]
+    off = n - len(w)
     wf = []
     for s in range(h):
         t = n + s
         pred = f.const + f.slope * t
         for k, c in f.ar.items():
-            pred += c * w[t - k]
+            idx = t - k - off
+            if idx >= 0:
+                pred += c * w[idx]
         for k, c in f.ma.items():
-            if t - k < n:
-                pred += c * e[t - k]
+            idx = t - k - off
+            if t - k < n and idx >= 0:
+                pred += c * e[idx]
         w.append(pred)
         wf.append(pred)
     yf = _undifference(f.history, np.asarray(wf), f.order)

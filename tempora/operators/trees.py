@@ -1,0 +1,244 @@
+"""Small regression-tree ensembles for per-series models (NumPy).
+
+MLlib fits one model per Spark job, so fitting one forest per series inside
+a grouped map needs a compact kernel. Features are cut into at most
+``max_bins`` quantile bins fitted on the training rows (a missing value gets
+a bin of its own, the last one); splits are chosen from per-bin sums, so a
+node costs one ``bincount`` per feature.
+"""
+
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass
+
+import numpy as np
+
+
+@dataclass
+class Binner:
+    edges: list[np.ndarray]
+
+    @staticmethod
+    def fit(X: np.ndarray, max_bins: int = 32) -> "Binner":
+        edges = []
+        for j in range(X.shape[1]):
+            col = X[:, j]
+            col = col[np.isfinite(col)]
+            if len(col) == 0:
+                edges.append(np.empty(0))
+                continue
+            qs = np.unique(np.quantile(col, np.linspace(0, 1, max_bins + 1)[1:-1]))
+            edges.append(qs)
+        return Binner(edges)
+
+    def transform(self, X: np.ndarray) -> np.ndarray:
+        out = np.empty(X.shape, dtype=np.int32)
+        for j, e in enumerate(self.edges):
+            col = X[:, j]
+            b = np.searchsorted(e, col, side="right").astype(np.int32)
+            b[~np.isfinite(col)] = len(e) + 1
+            out[:, j] = b
+        return out
+
+    def n_bins(self, j: int) -> int:
+        return len(self.edges[j]) + 2
+
+
+@dataclass
+class Tree:
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+
+    def predict_bins(self, B: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(B), dtype=np.int64)
+        while True:
+            f = self.feature[node]
+            inner = f >= 0
+            if not inner.any():
+                break
+            rows = np.nonzero(inner)[0]
+            go_left = B[rows, f[rows]] <= self.threshold[node[rows]]
+            node[rows] = np.where(go_left, self.left[node[rows]], self.right[node[rows]])
+        return self.value[node]
+
+    def to_dict(self) -> dict:
+        return {k: getattr(self, k).tolist() for k in ["feature", "threshold", "left", "right",
+                                                       "value"]}
+
+    @staticmethod
+    def from_dict(d: dict) -> "Tree":
+        return Tree(np.asarray(d["feature"], dtype=np.int64), np.asarray(d["threshold"], dtype=np.int64),
+                    np.asarray(d["left"], dtype=np.int64), np.asarray(d["right"], dtype=np.int64),
+                    np.asarray(d["value"], dtype=float))
+
+
+def grow_tree(B: np.ndarray, y: np.ndarray, n_bins: list[int], max_depth: int = 8,
+              min_leaf: int = 5, weights: np.ndarray | None = None,
+              gains: np.ndarray | None = None) -> Tree:
+    """Grow one least-squares tree level by level on binned features.
+
+    All nodes of a level are split together: for each feature one
+    ``bincount`` over (node, bin) pairs gives every node's per-bin sums, so
+    the cost per level is linear in the rows. ``weights`` are row
+    multiplicities (bootstrap counts); ``gains`` accumulates each feature's
+    SSE reduction for importances.
+    """
+    n, p = B.shape
+    w = np.ones(n) if weights is None else np.asarray(weights, dtype=float)
+    wy = w * y
+    feat, thr, left, right = [-1], [-1], [-1], [-1]
+    tot_w, tot_s = w.sum(), wy.sum()
+    val = [float(tot_s / tot_w) if tot_w > 0 else 0.0]
+    level_nodes = np.array([0])              # global ids of the nodes being split
+    row_node = np.zeros(n, dtype=np.int64)   # position of each row's node in level_nodes
+    active = w > 0
+    for _depth in range(max_depth):
+        k = len(level_nodes)
+        if k == 0:
+            break
+        rows = np.nonzero(active)[0]
+        if len(rows) == 0:
+            break
+        rn = row_node[rows]
+        node_s = np.bincount(rn, weights=wy[rows], minlength=k)
+        node_c = np.bincount(rn, weights=w[rows], minlength=k)
+        best_gain = np.zeros(k)
+        best_feat = np.full(k, -1)
+        best_thr = np.full(k, -1)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            parent = np.where(node_c > 0, node_s * node_s / node_c, 0.0)
+            for j in range(p):
+                nb = n_bins[j]
+                comb = rn * nb + B[rows, j]
+                s = np.bincount(comb, weights=wy[rows], minlength=k * nb).reshape(k, nb)
+                c = np.bincount(comb, weights=w[rows], minlength=k * nb).reshape(k, nb)
+                cs, cc = np.cumsum(s, axis=1)[:, :-1], np.cumsum(c, axis=1)[:, :-1]
+                rc = node_c[:, None] - cc
+                ok = (cc >= min_leaf) & (rc >= min_leaf)
+                gain = cs * cs / cc + (node_s[:, None] - cs) ** 2 / rc - parent[:, None]
+                gain = np.where(ok, gain, -np.inf)
+                if gain.shape[1] == 0:
+                    continue
+                t = np.argmax(gain, axis=1)
+                g = gain[np.arange(k), t]
+                better = g > best_gain + 1e-12
+                best_gain = np.where(better, g, best_gain)
+                best_feat = np.where(better, j, best_feat)
+                best_thr = np.where(better, t, best_thr)
+        split = best_feat >= 0
+        if not split.any():
+            break
+        child_pos = np.full((k, 2), -1)
+        next_nodes = []
+        for i in np.nonzero(split)[0]:
+            node = int(level_nodes[i])
+            j = int(best_feat[i])
+            if gains is not None:
+                gains[j] += best_gain[i]
+            feat[node], thr[node] = j, int(best_thr[i])
+            for side in (0, 1):
+                feat.append(-1); thr.append(-1); left.append(-1); right.append(-1); val.append(0.0)
+                cid = len(val) - 1
+                if side == 0:
+                    left[node] = cid
+                else:
+                    right[node] = cid
+                child_pos[i, side] = len(next_nodes)
+                next_nodes.append(cid)
+        # move rows to children; rows of unsplit nodes leave the active set
+        rsplit = split[rn]
+        go_right = np.zeros(len(rows), dtype=np.int64)
+        sel = np.nonzero(rsplit)[0]
+        go_right[sel] = (B[rows[sel], best_feat[rn[sel]]] > best_thr[rn[sel]]).astype(np.int64)
+        new_pos = np.where(rsplit, child_pos[rn, go_right], -1)
+        active[rows[~rsplit]] = False
+        row_node[rows[rsplit]] = new_pos[rsplit]
+        level_nodes = np.asarray(next_nodes)
+        rows2 = rows[rsplit]
+        cs_ = np.bincount(new_pos[rsplit], weights=wy[rows2], minlength=len(next_nodes))
+        cc_ = np.bincount(new_pos[rsplit], weights=w[rows2], minlength=len(next_nodes))
+        for pos, cid in enumerate(next_nodes):
+            val[cid] = float(cs_[pos] / cc_[pos]) if cc_[pos] > 0 else 0.0
+    return Tree(np.asarray(feat, dtype=np.int64), np.asarray(thr, dtype=np.int64),
+                np.asarray(left, dtype=np.int64), np.asarray(right, dtype=np.int64),
+                np.asarray(val, dtype=float))
+
+
+@dataclass
+class Ensemble:
+    kind: str
+    binner: Binner
+    trees: list[Tree]
+    base: float
+    rate: float
+    importance: np.ndarray
+    history: list[tuple[int, float, float]]
+
+    def predict(self, X: np.ndarray) -> np.ndarray:
+        B = self.binner.transform(X)
+        if self.kind == "forest":
+            return np.mean([t.predict_bins(B) for t in self.trees], axis=0)
+        out = np.full(len(X), self.base)
+        for t in self.trees:
+            out += self.rate * t.predict_bins(B)
+        return out
+
+    def to_json(self) -> str:
+        return json.dumps({"kind": self.kind, "edges": [e.tolist() for e in self.binner.edges],
+                           "trees": [t.to_dict() for t in self.trees], "base": self.base,
+                           "rate": self.rate, "importance": self.importance.tolist()})
+
+    @staticmethod
+    def from_json(s: str) -> "Ensemble":
+        d = json.loads(s)
+        return Ensemble(d["kind"], Binner([np.asarray(e) for e in d["edges"]]),
+                        [Tree.from_dict(t) for t in d["trees"]], d["base"], d["rate"],
+                        np.asarray(d["importance"]), [])
+
+
+def _normalise(g: np.ndarray) -> np.ndarray:
+    s = g.sum()
+    return g / s if s > 0 else np.full(len(g), 1.0 / len(g)) if len(g) else g
+
+
+def random_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 100, max_depth: int = 8,
+                  min_leaf: int = 5, seed: int = 0, max_bins: int = 32) -> Ensemble:
+    binner = Binner.fit(X, max_bins)
+    B = binner.transform(X)
+    nb = [binner.n_bins(j) for j in range(X.shape[1])]
+    rng = np.random.default_rng(seed)
+    gains = np.zeros(X.shape[1])
+    trees = []
+    for _ in range(n_trees):
+        counts = np.bincount(rng.integers(0, len(y), len(y)), minlength=len(y))
+        trees.append(grow_tree(B, y, nb, max_depth, min_leaf, weights=counts, gains=gains))
+    return Ensemble("forest", binner, trees, float(y.mean()), 1.0, _normalise(gains), [])
+
+
+def gradient_boosting(X: np.ndarray, y: np.ndarray, n_rounds: int = 100, rate: float = 0.1,
+                      max_depth: int = 3, min_leaf: int = 5, max_bins: int = 32,
+                      X_val: np.ndarray | None = None, y_val: np.ndarray | None = None) -> Ensemble:
+    """Squared-error boosting; records train and validation RMSE after every round."""
+    binner = Binner.fit(X, max_bins)
+    B = binner.transform(X)
+    Bv = binner.transform(X_val) if X_val is not None and len(X_val) else None
+    nb = [binner.n_bins(j) for j in range(X.shape[1])]
+    base = float(y.mean())
+    pred = np.full(len(y), base)
+    pv = np.full(len(y_val), base) if Bv is not None else None
+    gains = np.zeros(X.shape[1])
+    trees, history = [], []
+    for r in range(1, n_rounds + 1):
+        t = grow_tree(B, y - pred, nb, max_depth, min_leaf, gains=gains)
+        trees.append(t)
+        pred += rate * t.predict_bins(B)
+        val = float("nan")
+        if pv is not None:
+            pv += rate * t.predict_bins(Bv)
+            val = float(np.sqrt(np.mean((y_val - pv) ** 2)))
+        history.append((r, float(np.sqrt(np.mean((y - pred) ** 2))), val))
+    return Ensemble("boosting", binner, trees, base, rate, _normalise(gains), history)
