@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tempora.operators.windows import series_window, whole_series
-from tempora.session import ship_package
+from tempora.session import cpu_partitions, ship_package
 
 
 def acf(df: DataFrame, keys: list[str], ts: str, y: str, max_lag: int = 50,
@@ -220,7 +220,8 @@ def _series_test(df: DataFrame, keys: list[str], ts: str, y: str, fn, fields) ->
         row.update(res)
         return pd.DataFrame([row])[[*keys, *names]]
 
-    return df.select(*keys, ts, F.col(y).cast("double").alias(y)).groupBy(*keys).applyInPandas(
+    data = df.select(*keys, ts, F.col(y).cast("double").alias(y))
+    return data.repartition(cpu_partitions(df.sparkSession), *keys).groupBy(*keys).applyInPandas(
         run, schema)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tempora.operators import arima as ar
-from tempora.session import ship_package
+from tempora.session import cpu_partitions, ship_package
 
 
 def _key_fields(df: DataFrame, keys: list[str]) -> list[T.StructField]:
@@ -45,8 +45,10 @@ def grouped(df: DataFrame, keys: list[str], ts: str, cols: list[str],
             out[k] = v
         return out[names]
 
-    return df.select(*dict.fromkeys([*group_keys, ts, *cols])).groupBy(*group_keys).applyInPandas(
-        run, schema)
+    spark = df.sparkSession
+    spread = df.select(*dict.fromkeys([*group_keys, ts, *cols])).repartition(
+        cpu_partitions(spark), *group_keys)
+    return spread.groupBy(*group_keys).applyInPandas(run, schema)
 
 
 # ---------------------------------------------------------------------------

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tempora.session import ship_package
+from tempora.session import cpu_partitions, ship_package
 
 LOG_2PI = math.log(2 * math.pi)
 
@@ -147,7 +147,8 @@ def gp_grid(merged: DataFrame, keys: list[str], x: str, y: str, noise: str, grid
             out[k] = pdf[k].iloc[0]
         return out[names]
 
-    return merged.groupBy(*keys).applyInPandas(run, schema)
+    return merged.repartition(cpu_partitions(merged.sparkSession), *keys).groupBy(
+        *keys).applyInPandas(run, schema)
 
 
 def gp_tune(merged: DataFrame, keys: list[str], x: str, y: str, noise: str,
@@ -170,4 +171,5 @@ def gp_tune(merged: DataFrame, keys: list[str], x: str, y: str, noise: str,
                    n_polls=int(pdf["n_obs"].sum()))
         return pd.DataFrame([row])[[f.name for f in schema.fields]]
 
-    return merged.groupBy(*keys).applyInPandas(run, schema)
+    return merged.repartition(cpu_partitions(merged.sparkSession), *keys).groupBy(
+        *keys).applyInPandas(run, schema)

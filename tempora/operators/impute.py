@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tempora.session import ship_package
+from tempora.session import cpu_partitions, ship_package
 
 
 def fill_series_mean(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
@@ -131,4 +131,5 @@ def iterative_impute_cells(df: DataFrame, keys: list[str], ts: str, row_id: str,
                              "column_name": [cols[i] for i in c],
                              "imputed": filled[r, c], "rounds": np.int32(rounds)})
 
-    return df.select(*keys, ts, row_id, *cols).groupBy(*keys).applyInPandas(run, schema)
+    return df.select(*keys, ts, row_id, *cols).repartition(
+        cpu_partitions(df.sparkSession), *keys).groupBy(*keys).applyInPandas(run, schema)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tempora.session import ship_package
+from tempora.session import cpu_partitions, ship_package
 
 
 def _spectrum_rows(x: np.ndarray) -> dict:
@@ -45,7 +45,8 @@ def fft_spectrum(df: DataFrame, keys: list[str], ts: str, y: str) -> DataFrame:
             out[key] = pdf[key].iloc[0]
         return out[[f.name for f in schema.fields]]
 
-    return df.select(*keys, ts, F.col(y).cast("double").alias(y)).groupBy(*keys).applyInPandas(
+    return df.select(*keys, ts, F.col(y).cast("double").alias(y)).repartition(
+        cpu_partitions(df.sparkSession), *keys).groupBy(*keys).applyInPandas(
         run, schema)
 
 
@@ -84,7 +85,8 @@ def fourier_lowpass(df: DataFrame, keys: list[str], ts: str, y: str,
             return pd.DataFrame(columns=[f.name for f in schema.fields])
         return pd.concat(parts, ignore_index=True)
 
-    return df.select(*keys, ts, F.col(y).cast("double").alias(y)).groupBy(*keys).applyInPandas(
+    return df.select(*keys, ts, F.col(y).cast("double").alias(y)).repartition(
+        cpu_partitions(df.sparkSession), *keys).groupBy(*keys).applyInPandas(
         run, schema)
 
 
@@ -106,7 +108,8 @@ def lowpass_modulus(df: DataFrame, keys: list[str], ts: str, y: str, k: int = 50
             res[out] = np.abs(lowpass_values(x, k))
         return res
 
-    return df.select(*keys, ts, F.col(y).cast("double").alias(y)).groupBy(*keys).applyInPandas(
+    return df.select(*keys, ts, F.col(y).cast("double").alias(y)).repartition(
+        cpu_partitions(df.sparkSession), *keys).groupBy(*keys).applyInPandas(
         run, schema)
 
 

@@ -174,7 +174,7 @@ def coin_order_search(spark: SparkSession, data_dir: str, test_days: int = 714,
                 [("sarima", o.label(), o.p, o.d, o.q, o.trend) for o in SARIMA_GRID]
     grid = spark.createDataFrame(grid_rows, "family string, config string, p int, d int, q int, "
                                             "trend string").dropDuplicates(["config"])
-    work = eligible.crossJoin(F.broadcast(grid)).repartition("coin", "config")
+    work = eligible.crossJoin(F.broadcast(grid))
     fields = [T.StructField("rmse", T.DoubleType()), T.StructField("status", T.StringType())]
 
     def fn(kv, pdf):

@@ -92,3 +92,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, rel)
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def cpu_partitions(spark: SparkSession) -> int:
+    """Partition count for CPU-heavy grouped maps.
+
+    Adaptive execution merges shuffle partitions that are small in bytes,
+    which would put many expensive model fits into one task. Repartitioning
+    with an explicit count keeps the work spread; the count follows the
+    cluster's parallelism.
+    """
+    sc = spark.sparkContext
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(sc.defaultParallelism, min(shuffle, 4 * sc.defaultParallelism))
