@@ -15,9 +15,18 @@ METRICS = ["MAE", "MAPE", "MSE", "RMSE", "R2"]
 ASCENDING_METRICS = {"MAE", "MAPE", "MSE", "RMSE"}
 
 
+def _exact(share: float) -> Column:
+    return F.lit(str(share)).cast("decimal(12,9)")
+
+
 def test_count(n: Column, share: float = 0.2) -> Column:
-    """ceil(share * n) rows, the size of the test tail."""
-    return F.ceil(n * F.lit(share))
+    """ceil(share * n) rows, the size of the test tail, in exact decimal arithmetic."""
+    return F.ceil(n.cast("decimal(20,0)") * _exact(share)).cast("long")
+
+
+def floor_count(n: Column, share: float) -> Column:
+    """floor(share * n) in exact decimal arithmetic."""
+    return F.floor(n.cast("decimal(20,0)") * _exact(share)).cast("long")
 
 
 def chronological_split(df: DataFrame, keys: list[str], ts: str, share: float = 0.2,
@@ -37,7 +46,7 @@ def holdout_split(df: DataFrame, keys: list[str], ts: str, holdout: float = 0.05
     w = series_window(keys, ts)
     d = df.withColumn("_r", F.row_number().over(w)).withColumn(
         "_n", F.count(F.lit(1)).over(whole_series(keys)))
-    h = F.greatest(F.lit(1), F.floor(F.col("_n") * F.lit(holdout)))
+    h = F.greatest(F.lit(1).cast("long"), floor_count(F.col("_n"), holdout))
     m = F.col("_n") - h
     return d.withColumn(
         out, F.when(F.col("_r") > m, "holdout")

@@ -154,3 +154,76 @@ def coin_weekly_backtest(spark: SparkSession, data_dir: str, test_days: int = 71
         "step", F.lit(0).cast("int"))
     return by_step.unionByName(overall).select(
         "coin", "step", "rmse", F.lit(n_weeks).cast("int").alias("n_weeks"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, used by the tests
+# ---------------------------------------------------------------------------
+
+DIFFERENCE_SQL = """
+WITH c AS (SELECT coin, price_date, CAST(close AS DOUBLE) AS close FROM coin_prices)
+SELECT coin, price_date, CAST(1 AS INTEGER) AS lag, close,
+       close - lag(close, 1) OVER (PARTITION BY coin ORDER BY price_date) AS diff FROM c
+UNION ALL
+SELECT coin, price_date, CAST(7 AS INTEGER), close,
+       close - lag(close, 7) OVER (PARTITION BY coin ORDER BY price_date) FROM c"""
+
+LAG_PAIRS_SQL = """
+WITH c AS (SELECT coin, price_date, CAST(close AS DOUBLE) AS close,
+                  row_number() OVER (PARTITION BY coin ORDER BY price_date) AS r FROM coin_prices),
+k AS (SELECT unnest(range(1, 9)) AS k)
+SELECT a.coin, a.price_date, CAST(k.k AS INTEGER) AS k, a.close AS y_t, b.close AS y_tk
+FROM c a CROSS JOIN k JOIN c b ON b.coin = a.coin AND b.r = a.r + k.k"""
+
+LAST_N_ROWS_SQL = """
+SELECT coin, price_date, CAST(pos AS INTEGER) AS pos, close, volume, market_cap FROM (
+  SELECT *, row_number() OVER (PARTITION BY coin ORDER BY price_date DESC) AS pos FROM coin_prices)
+WHERE pos <= 30"""
+
+FILL_CONSTANT_SQL = """
+SELECT coin, price_date, close, coalesce(volume, CAST(0 AS FLOAT)) AS volume,
+       coalesce(market_cap, CAST(0 AS FLOAT)) AS market_cap FROM coin_prices"""
+
+COIN_WEEKLY_BACKTEST_SQL = """
+WITH c AS (SELECT coin, price_date, CAST(close AS DOUBLE) AS y,
+                  row_number() OVER (PARTITION BY coin ORDER BY price_date) AS r,
+                  count(*) OVER (PARTITION BY coin) AS n FROM coin_prices),
+t AS (SELECT a.coin, a.y, (a.r - (a.n - 714) - 1) % 7 + 1 AS step,
+             b.y AS forecast
+      FROM c a JOIN c b ON b.coin = a.coin
+        AND b.r = (a.n - 714) + ((a.r - (a.n - 714) - 1) // 7) * 7
+      WHERE a.n >= 721 AND a.r > a.n - 714)
+SELECT coin, CAST(step AS INTEGER) AS step, sqrt(avg(pow(y - forecast, 2))) AS rmse,
+       CAST(102 AS INTEGER) AS n_weeks FROM t GROUP BY ALL
+UNION ALL
+SELECT coin, CAST(0 AS INTEGER), sqrt(avg(pow(y - forecast, 2))), CAST(102 AS INTEGER) FROM t GROUP BY ALL"""
+
+ACF_SQL = """
+WITH c AS (SELECT coin, CAST(close AS DOUBLE) AS y,
+                  row_number() OVER (PARTITION BY coin ORDER BY price_date) AS r,
+                  avg(CAST(close AS DOUBLE)) OVER (PARTITION BY coin) AS m,
+                  count(*) OVER (PARTITION BY coin) AS n FROM coin_prices),
+k AS (SELECT unnest(range(0, 51)) AS lag),
+s AS (SELECT a.coin, k.lag, any_value(a.n) AS n, sum((a.y - a.m) * (b.y - b.m)) AS s
+      FROM c a CROSS JOIN k JOIN c b ON b.coin = a.coin AND b.r = a.r - k.lag GROUP BY ALL),
+r AS (SELECT coin, lag, n,
+             CASE WHEN lag = 0 THEN 1.0
+                  WHEN max(CASE WHEN lag = 0 THEN s END) OVER (PARTITION BY coin) > 0
+                  THEN s / max(CASE WHEN lag = 0 THEN s END) OVER (PARTITION BY coin) END AS acf
+      FROM s)
+SELECT coin, CAST(lag AS INTEGER) AS lag, acf,
+       CASE WHEN lag >= 1 THEN 1.96 * sqrt((1 + 2 * coalesce(sum(CASE WHEN lag >= 1 THEN acf * acf ELSE 0 END)
+            OVER (PARTITION BY coin ORDER BY lag ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) / n)
+       END AS band
+FROM r"""
+
+SEASONAL_DECOMPOSE_SQL = """
+WITH c AS (SELECT coin, price_date, CAST(close AS DOUBLE) AS y,
+                  row_number() OVER (PARTITION BY coin ORDER BY price_date) AS r,
+                  count(*) OVER (PARTITION BY coin) AS n FROM coin_prices),
+t AS (SELECT *, CASE WHEN r > 3 AND r <= n - 3 THEN avg(y) OVER (PARTITION BY coin ORDER BY price_date
+                     ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) END AS trend, (r - 1) % 7 AS phase FROM c),
+pm AS (SELECT coin, phase, avg(y - trend) AS pm FROM t GROUP BY ALL),
+ce AS (SELECT coin, avg(pm) AS cm FROM pm GROUP BY ALL)
+SELECT t.coin, t.price_date, t.y, t.trend, pm.pm - ce.cm AS seasonal, t.y - t.trend - (pm.pm - ce.cm) AS resid
+FROM t JOIN pm USING (coin, phase) JOIN ce USING (coin)"""

@@ -137,3 +137,45 @@ def page_forecast_submission(spark: SparkSession, data_dir: str,
     out_dir = out_dir or run_dir(spark, "page_forecast_submission")
     path = write_table(sub, f"{out_dir}/submission", fmt="csv")
     return spark.read.option("header", "true").schema("id string, visits double").csv(path)
+
+
+def auto_arima(spark: SparkSession, data_dir: str, d: int = 1, h: int = 7) -> DataFrame:
+    """Stepwise AIC search (p, q up to 3, d fixed) per page, with forecasts and intervals.
+
+    Days without a value are left out of each page's series; pages with too
+    few values yield a 'failed' row.
+    """
+    from tempora.operators import forecasting as fc
+
+    long = pg.page_views_long(wide(spark, data_dir)).select("page", "ts", "views")
+    out = fc.auto_forecast(long, ["page"], "ts", "views", d=d, max_p=3, max_q=3, h=h)
+    last = long.agg(F.max("ts").alias("_last"))
+    return out.crossJoin(F.broadcast(last)).withColumn(
+        "forecast_date", F.date_add("_last", F.coalesce(F.col("h"), F.lit(0)))).drop("_last")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, used by the tests
+# ---------------------------------------------------------------------------
+
+PAGE_KEY_PARSE_SQL = """
+WITH k AS (SELECT id, page AS key_page,
+                  regexp_matches(page, '^(.*)_([0-9]{4}-[0-9]{2}-[0-9]{2})$') AS ok FROM page_keys),
+p AS (SELECT id, CASE WHEN ok THEN regexp_extract(key_page, '^(.*)_([0-9]{4}-[0-9]{2}-[0-9]{2})$', 1) END AS page,
+             CASE WHEN ok THEN CAST(regexp_extract(key_page, '^(.*)_([0-9]{4}-[0-9]{2}-[0-9]{2})$', 2) AS DATE) END AS ts
+      FROM k)
+SELECT id, page, ts, page IN (SELECT page FROM page_views) AS in_panel FROM p"""
+
+VALUE_COUNTS_SQL = """
+WITH a AS (SELECT regexp_extract(page, '^(.*)_([^_]*)_([^_]*)_([^_]*)$', 2) AS host,
+                  regexp_extract(page, '^(.*)_([^_]*)_([^_]*)_([^_]*)$', 3) AS access,
+                  regexp_extract(page, '^(.*)_([^_]*)_([^_]*)_([^_]*)$', 4) AS agent,
+                  regexp_matches(page, '^(.*)_([^_]*)_([^_]*)_([^_]*)$') AS ok FROM page_views),
+v AS (SELECT 'language' AS attribute,
+             CASE WHEN ok AND ends_with(host, '.encyclo.example') THEN split_part(host, '.', 1) END AS value FROM a
+      UNION ALL SELECT 'access', CASE WHEN ok THEN access END FROM a
+      UNION ALL SELECT 'agent', CASE WHEN ok THEN agent END FROM a),
+c AS (SELECT attribute, value, count(*) AS count FROM v WHERE value IS NOT NULL GROUP BY ALL)
+SELECT attribute, value, count, count / sum(count) OVER (PARTITION BY attribute) AS share,
+       CAST(row_number() OVER (PARTITION BY attribute ORDER BY count DESC, value) AS INTEGER) AS rank
+FROM c"""

@@ -325,3 +325,272 @@ def rescore_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n"),
                                       F.sqrt(F.avg(e * e)).alias("rmse"),
                                       F.avg(F.abs(e)).alias("mae"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, used by the tests
+# ---------------------------------------------------------------------------
+
+PANEL_SQL = """
+panel AS (
+  SELECT system, district, product, sale_date,
+         CASE WHEN isnan(prod_sales) THEN NULL ELSE prod_sales END AS y,
+         prod_stock, loaded_at, rec_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY system, district, product, sale_date
+                                     ORDER BY loaded_at DESC, rec_id DESC) AS rn
+        FROM fuel_sales WHERE sale_date IS NOT NULL)
+  WHERE rn = 1)"""
+
+SALES_INGEST_SQL = f"""
+WITH {PANEL_SQL},
+loads AS (SELECT system, district, product, sale_date, count(DISTINCT rec_id) AS n_loads
+          FROM fuel_sales WHERE sale_date IS NOT NULL GROUP BY ALL)
+SELECT p.system, p.district, p.product, p.sale_date, p.y, p.prod_stock,
+       CAST(month(p.sale_date) AS INTEGER) AS month,
+       CAST(CASE WHEN isodow(p.sale_date) <= 5 THEN 1 ELSE 0 END AS INTEGER) AS weekday,
+       p.loaded_at, p.rec_id, l.n_loads
+FROM panel p JOIN loads l USING (system, district, product, sale_date)"""
+
+CHRONOLOGICAL_SPLIT_SQL = f"""
+WITH {PANEL_SQL},
+p AS (SELECT system, district, product, sale_date,
+             row_number() OVER (PARTITION BY system, district, product ORDER BY sale_date) AS r,
+             count(*) OVER (PARTITION BY system, district, product) AS n FROM panel)
+SELECT system, district, product, sale_date, CAST(r AS INTEGER) AS r,
+       CASE WHEN r > n - (n + 4) // 5 THEN 'test' ELSE 'train' END AS split FROM p"""
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH {PANEL_SQL},
+p AS (SELECT system, district, product, sale_date,
+             row_number() OVER (PARTITION BY system, district, product ORDER BY sale_date) AS r,
+             count(*) OVER (PARTITION BY system, district, product) AS n FROM panel),
+q AS (SELECT *, n - greatest(1, n // 20) AS m FROM p)
+SELECT system, district, product, sale_date,
+       CASE WHEN r > m THEN 'holdout' WHEN r > m - (m + 4) // 5 THEN 'test' ELSE 'train' END AS split
+FROM q"""
+
+FILL_FORWARD_BACKWARD_SQL = f"""
+WITH {PANEL_SQL}
+SELECT system, district, product, sale_date, y,
+  coalesce(last_value(y IGNORE NULLS) OVER (PARTITION BY system, district, product ORDER BY sale_date
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           first_value(y IGNORE NULLS) OVER (PARTITION BY system, district, product ORDER BY sale_date
+                                             ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS filled
+FROM panel"""
+
+LOG_TRANSFORM_SQL = f"""
+WITH {PANEL_SQL}
+SELECT system, district, product, sale_date, y,
+       CASE WHEN y > 0 THEN log10(y) END AS log10_y, CASE WHEN y > 0 THEN ln(y) END AS ln_y,
+       CASE WHEN y > 0 THEN pow(10, log10(y)) END AS back_y
+FROM panel"""
+
+CALENDAR_FEATURES_SQL = """
+SELECT sale_date, CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month,
+       CAST(day(sale_date) AS INTEGER) AS day,
+       CAST(CASE WHEN isodow(sale_date) <= 5 THEN 1 ELSE 0 END AS INTEGER) AS weekday,
+       CASE WHEN isodow(sale_date) <= 5 THEN 'Weekday' ELSE 'Weekend' END AS day_type,
+       CAST(10000 * year(sale_date) + 100 * month(sale_date) + day(sale_date) AS INTEGER) AS date_int
+FROM (SELECT DISTINCT sale_date FROM fuel_sales WHERE sale_date IS NOT NULL)"""
+
+ENCODE_CATEGORIES_SQL = """
+WITH v AS (SELECT DISTINCT 'system' AS column_name, system AS value FROM fuel_sales WHERE system IS NOT NULL
+           UNION SELECT DISTINCT 'district', district FROM fuel_sales WHERE district IS NOT NULL
+           UNION SELECT DISTINCT 'product', product FROM fuel_sales WHERE product IS NOT NULL)
+SELECT column_name, value,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS code
+FROM v"""
+
+DISTINCT_KEYS_SQL = """
+SELECT CAST(0 AS INTEGER) AS pos, 'ALL' AS value
+UNION ALL
+SELECT CAST(row_number() OVER (ORDER BY district) AS INTEGER), district
+FROM (SELECT DISTINCT district FROM fuel_sales WHERE district IS NOT NULL)"""
+
+DROP_SPARSE_COLUMNS_SQL = f"""
+WITH {PANEL_SQL},
+a AS (SELECT system, district, product, count(*) AS n, count(y) AS ny, count(prod_stock) AS ns
+      FROM panel GROUP BY ALL)
+SELECT system, district, product, 'y' AS column_name, ny / n AS fill_frac, ny / n >= 0.8 AS keep FROM a
+UNION ALL
+SELECT system, district, product, 'prod_stock', ns / n, ns / n >= 0.8 FROM a"""
+
+ELIGIBLE_SERIES_SQL = f"""
+WITH {PANEL_SQL}
+SELECT system, district, product, count(*) AS n_rows, count(y) AS n_target,
+       count(y) > 0 AND count(y) * 0.2 >= 5 AS eligible,
+       CASE WHEN count(y) = 0 THEN 'no_target' WHEN count(y) * 0.2 < 5 THEN 'too_short' END AS reason
+FROM panel GROUP BY ALL"""
+
+DESCRIBE_SERIES_SQL = f"""
+WITH {PANEL_SQL}
+SELECT system, district, product, count(y) AS count, avg(y) AS mean, stddev_samp(y) AS sd,
+       min(y) AS min, quantile_cont(y, 0.25) AS p25, quantile_cont(y, 0.5) AS p50,
+       quantile_cont(y, 0.75) AS p75, max(y) AS max
+FROM panel GROUP BY ALL"""
+
+REFERENCE_FORECASTS_SQL = f"""
+{PANEL_SQL},
+obs AS (SELECT system, district, product, sale_date, y FROM panel WHERE y IS NOT NULL),
+p AS (SELECT *,
+        row_number() OVER (PARTITION BY system, district, product ORDER BY sale_date) AS r,
+        count(*) OVER (PARTITION BY system, district, product) AS n,
+        lag(y, 1) OVER (PARTITION BY system, district, product ORDER BY sale_date) AS naive,
+        lag(y, 7) OVER (PARTITION BY system, district, product ORDER BY sale_date) AS seasonal7,
+        CASE WHEN count(y) OVER (PARTITION BY system, district, product ORDER BY sale_date
+                                 ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) = 7
+             THEN avg(y) OVER (PARTITION BY system, district, product ORDER BY sale_date
+                               ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) END AS ma7
+      FROM obs),
+t AS (SELECT * FROM p WHERE r > n - (n + 4) // 5),
+scored AS (
+  SELECT * FROM (
+    SELECT system, district, product, sale_date, y, naive AS naive_pred, 'naive' AS algorithm,
+           naive AS prediction FROM t
+    UNION ALL SELECT system, district, product, sale_date, y, naive, 'seasonal7', seasonal7 FROM t
+    UNION ALL SELECT system, district, product, sale_date, y, naive, 'ma7', ma7 FROM t)
+  WHERE prediction IS NOT NULL)"""
+
+POINT_METRICS_BODY = """
+SELECT system, district, product, algorithm, count(*) AS n,
+       count(*) FILTER (WHERE y = 0) AS n_zero,
+       avg(abs(y - prediction)) AS mae,
+       100 * avg(CASE WHEN y <> 0 THEN abs(y - prediction) / abs(y) END) AS mape,
+       avg(pow(y - prediction, 2)) AS mse, sqrt(avg(pow(y - prediction, 2))) AS rmse,
+       CASE WHEN var_pop(y) * count(*) > 0
+            THEN 1 - sum(pow(y - prediction, 2)) / (var_pop(y) * count(*)) END AS r2
+FROM scored GROUP BY ALL"""
+
+POINT_METRICS_SQL = f"WITH {REFERENCE_FORECASTS_SQL}{POINT_METRICS_BODY}"
+
+RELATIVE_METRICS_SQL = f"""
+WITH {REFERENCE_FORECASTS_SQL}
+SELECT system, district, product, algorithm, sqrt(avg(pow(y - prediction, 2))) AS rmse,
+       avg(CASE WHEN abs(y) + abs(prediction) = 0 THEN 0
+                ELSE 200 * abs(y - prediction) / (abs(y) + abs(prediction)) END) AS smape,
+       CASE WHEN sqrt(avg(CASE WHEN naive_pred IS NOT NULL THEN pow(y - naive_pred, 2) END)) <> 0
+            THEN sqrt(avg(CASE WHEN naive_pred IS NOT NULL THEN pow(y - prediction, 2) END))
+                 / sqrt(avg(CASE WHEN naive_pred IS NOT NULL THEN pow(y - naive_pred, 2) END)) END AS theil_u
+FROM scored GROUP BY ALL"""
+
+TOLERANCE_BAND_SQL = f"""
+WITH {REFERENCE_FORECASTS_SQL}
+SELECT system, district, product, algorithm, count(*) AS n,
+       avg(CASE WHEN prediction BETWEEN least(0.9 * y, 1.1 * y) AND greatest(0.9 * y, 1.1 * y)
+                THEN 1.0 ELSE 0.0 END) AS share_inside,
+       least(min(y), min(prediction)) AS y_lo, greatest(max(y), max(prediction)) AS y_hi
+FROM scored GROUP BY ALL"""
+
+BEST_MODEL_SQL = f"""
+WITH {REFERENCE_FORECASTS_SQL},
+m AS ({POINT_METRICS_BODY})
+SELECT system, district, product, algorithm, rmse AS metric_value,
+       CAST(row_number() OVER (PARTITION BY system, district, product
+                               ORDER BY rmse ASC NULLS LAST, algorithm) AS INTEGER) AS rank,
+       CAST(NULL AS BOOLEAN) AS passes
+FROM m"""
+
+BEST_PER_METRIC_SQL = f"""
+WITH {REFERENCE_FORECASTS_SQL},
+m AS ({POINT_METRICS_BODY}),
+l AS (SELECT system, district, product, algorithm, 'MAE' AS metric_name, mae AS v, mae AS s FROM m
+      UNION ALL SELECT system, district, product, algorithm, 'MAPE', mape, mape FROM m
+      UNION ALL SELECT system, district, product, algorithm, 'MSE', mse, mse FROM m
+      UNION ALL SELECT system, district, product, algorithm, 'RMSE', rmse, rmse FROM m
+      UNION ALL SELECT system, district, product, algorithm, 'R2', r2, -r2 FROM m)
+SELECT system, district, product, metric_name, algorithm, v AS metric_value FROM (
+  SELECT *, row_number() OVER (PARTITION BY system, district, product, metric_name
+                               ORDER BY s, algorithm) AS rk
+  FROM l WHERE v IS NOT NULL) WHERE rk = 1"""
+
+RESCORE_MODELS_SQL = """
+WITH firsts AS (
+  SELECT system, district, product, sale_date,
+         CASE WHEN isnan(prod_sales) THEN NULL ELSE prod_sales END AS y
+  FROM (SELECT *, row_number() OVER (PARTITION BY system, district, product, sale_date
+                                     ORDER BY loaded_at, rec_id) AS rn
+        FROM fuel_sales WHERE sale_date IS NOT NULL) WHERE rn = 1),
+cur AS (
+  SELECT system, district, product, sale_date,
+         CASE WHEN isnan(prod_sales) THEN NULL ELSE prod_sales END AS actual
+  FROM (SELECT *, row_number() OVER (PARTITION BY system, district, product, sale_date
+                                     ORDER BY loaded_at DESC, rec_id DESC) AS rn
+        FROM fuel_sales WHERE sale_date IS NOT NULL) WHERE rn = 1),
+pr AS (SELECT system, district, product, sale_date,
+              lag(y) OVER (PARTITION BY system, district, product ORDER BY sale_date) AS prediction
+       FROM firsts)
+SELECT system, district, product, count(*) AS n, sqrt(avg(pow(actual - prediction, 2))) AS rmse,
+       avg(abs(actual - prediction)) AS mae
+FROM pr JOIN cur USING (system, district, product, sale_date)
+WHERE actual IS NOT NULL AND prediction IS NOT NULL GROUP BY ALL"""
+
+MISSING_PCT_BY_KEY_SQL = f"""
+WITH {PANEL_SQL},
+b AS (SELECT system, district, product,
+             min(CASE WHEN y IS NOT NULL THEN date_trunc('month', sale_date) END) AS s,
+             max(date_trunc('month', sale_date)) AS e FROM panel GROUP BY ALL),
+j AS (SELECT p.*, date_trunc('month', p.sale_date) AS m, b.s, b.e
+      FROM panel p JOIN b USING (system, district, product)
+      WHERE b.s IS NOT NULL AND date_trunc('month', p.sale_date) >= b.s),
+a AS (SELECT system, district, product,
+             date_diff('month', any_value(s), any_value(e)) + 1 AS months_spanned,
+             count(DISTINCT CASE WHEN y IS NOT NULL THEN m END) AS fy,
+             count(DISTINCT CASE WHEN prod_stock IS NOT NULL THEN m END) AS fs
+      FROM j GROUP BY ALL)
+SELECT system, district, product, 'y' AS column_name, months_spanned, fy AS months_filled,
+       100 * (1 - fy / months_spanned) AS pct_missing FROM a
+UNION ALL
+SELECT system, district, product, 'prod_stock', months_spanned, fs, 100 * (1 - fs / months_spanned) FROM a"""
+
+NULLITY_CALENDAR_SQL = f"""
+WITH {PANEL_SQL},
+b AS (SELECT system, district, product, min(sale_date) AS a, max(sale_date) AS z FROM panel GROUP BY ALL),
+s AS (SELECT system, district, product, CAST(unnest(generate_series(a, z, INTERVAL 1 DAY)) AS DATE) AS ts
+      FROM b)
+SELECT s.system, s.district, s.product, s.ts,
+       coalesce(p.y IS NOT NULL, false) AS has_y, coalesce(p.prod_stock IS NOT NULL, false) AS has_stock,
+       (CASE WHEN p.y IS NOT NULL THEN 1.0 ELSE 0.0 END
+        + CASE WHEN p.prod_stock IS NOT NULL THEN 1.0 ELSE 0.0 END) / 2 AS completeness
+FROM s LEFT JOIN panel p ON p.system = s.system AND p.district = s.district
+  AND p.product = s.product AND p.sale_date = s.ts"""
+
+RESAMPLE_SQL = f"""
+WITH {PANEL_SQL},
+g AS (SELECT system, district, product, CAST(date_trunc('week', sale_date) AS DATE) AS period_start,
+             count(y) AS y_count, avg(y) AS y_mean,
+             arg_min(y, sale_date) FILTER (WHERE y IS NOT NULL) AS y_first
+      FROM panel GROUP BY ALL),
+b AS (SELECT system, district, product, min(period_start) AS a, max(period_start) AS z FROM g GROUP BY ALL),
+s AS (SELECT system, district, product,
+             CAST(unnest(generate_series(a, z, INTERVAL 7 DAY)) AS DATE) AS period_start FROM b)
+SELECT s.system, s.district, s.product, s.period_start, coalesce(g.y_count, 0) AS y_count,
+       g.y_mean, g.y_first
+FROM s LEFT JOIN g USING (system, district, product, period_start)"""
+
+BOX_STATS_SQL = f"""
+WITH {PANEL_SQL},
+v AS (SELECT product, CAST(month(sale_date) AS INTEGER) AS month,
+             CAST(CASE WHEN isodow(sale_date) <= 5 THEN 1 ELSE 0 END AS INTEGER) AS weekday, y
+      FROM panel WHERE y IS NOT NULL),
+q AS (SELECT product, month, weekday, count(*) AS n, quantile_cont(y, 0.25) AS q1,
+             quantile_cont(y, 0.5) AS median, quantile_cont(y, 0.75) AS q3 FROM v GROUP BY ALL)
+SELECT q.product, q.month, q.weekday, any_value(q.n) AS n, any_value(q.q1) AS q1,
+       any_value(q.median) AS median, any_value(q.q3) AS q3,
+       min(CASE WHEN v.y >= q.q1 - 1.5 * (q.q3 - q.q1) THEN v.y END) AS lower_whisker,
+       max(CASE WHEN v.y <= q.q3 + 1.5 * (q.q3 - q.q1) THEN v.y END) AS upper_whisker,
+       count(*) FILTER (WHERE v.y < q.q1 - 1.5 * (q.q3 - q.q1) OR v.y > q.q3 + 1.5 * (q.q3 - q.q1))
+         AS n_outliers
+FROM q JOIN v USING (product, month, weekday) GROUP BY q.product, q.month, q.weekday"""
+
+HISTOGRAM_SQL = f"""
+WITH {PANEL_SQL},
+v AS (SELECT product, y FROM panel WHERE y IS NOT NULL),
+r AS (SELECT product, min(y) AS lo, max(y) AS hi FROM v GROUP BY ALL),
+c AS (SELECT v.product,
+             CASE WHEN r.hi = r.lo THEN 1 ELSE least(CAST(floor((v.y - r.lo) / ((r.hi - r.lo) / 30)) AS BIGINT) + 1, 30) END AS bin,
+             count(*) AS cnt
+      FROM v JOIN r USING (product) GROUP BY ALL),
+s AS (SELECT product, lo, hi, unnest(range(1, 31)) AS bin FROM r)
+SELECT s.product, CAST(s.bin AS INTEGER) AS bin, s.lo + (s.bin - 1) * ((s.hi - s.lo) / 30) AS bin_lo,
+       s.lo + s.bin * ((s.hi - s.lo) / 30) AS bin_hi, coalesce(c.cnt, 0) AS count
+FROM s LEFT JOIN c ON c.product = s.product AND c.bin = s.bin"""

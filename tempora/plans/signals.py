@@ -33,3 +33,10 @@ def heart_signal_spectrum(spark: SparkSession, data_dir: str, length: int = 1000
 def wavelet_scalogram(spark: SparkSession, data_dir: str, length: int = 128) -> DataFrame:
     out = sp.wavelet_scalogram(signals(spark, data_dir), ["signal_id", "label"], "samples", length)
     return out.select("signal_id", "label", "scale", "b", "period_s", "magnitude")
+
+
+# Reference SQL (DuckDB) for signal_samples_long, used by the tests.
+SIGNAL_SAMPLES_LONG_SQL = """
+SELECT signal_id, label, CAST(pos AS INTEGER) AS pos, pos / 128.0 AS t, samples[pos + 1] AS value
+FROM (SELECT signal_id, label, samples,
+             unnest(range(0, least(1000, len(samples)))) AS pos FROM heart_signals)"""
