@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,32 +74,50 @@ def histogram(df: DataFrame, keys: list[str], y: str, bins: int = 30) -> DataFra
 def kernel_density(df: DataFrame, keys: list[str], y: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid with Scott's bandwidth sd * n^(-1/5).
 
-    Each value is spread over the fixed grid and summed per (group, grid
-    point): the grid size is a constant, and the sum aggregates partially on
-    the map side, so no group is ever gathered into one task.
+    Group statistics (n, deviation, range) come from one aggregate. Then
+    every partition adds up its own values' kernel contributions on the
+    fixed grid with NumPy (``mapInPandas``), emitting one partial sum per
+    (group, grid point); a final sum merges the partials. No group is ever
+    gathered into one task, so a group holding most of the rows is fine.
     """
-    vals = df.filter(F.col(y).isNotNull())
+    from tempora.session import ship_package
+
+    ship_package(df.sparkSession)
+    vals = df.filter(F.col(y).isNotNull()).select(*keys, F.col(y).cast("double").alias("_v"))
     st = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.stddev_samp(y).alias("_sd"),
-        F.min(y).alias("_lo"), F.max(y).alias("_hi"))
+        F.count(F.lit(1)).alias("_n"), F.stddev_samp("_v").alias("_sd"),
+        F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     st = st.withColumn("bandwidth", F.col("_sd") * F.pow(F.col("_n").cast("double"), -0.2)).filter(
         F.col("bandwidth").isNotNull() & (F.col("bandwidth") > 0))
+    joined = vals.join(st.select(*keys, "_lo", "_hi", "bandwidth"), keys)
+    key_fields = [f for f in df.schema.fields if f.name in keys]
+    schema = T.StructType(key_fields + [T.StructField("g", T.IntegerType()),
+                                        T.StructField("_s", T.DoubleType())])
+
+    def partial(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            for kv, grp in pdf.groupby(keys, sort=False, dropna=False):
+                kv = kv if isinstance(kv, tuple) else (kv,)
+                lo, hi, h = grp["_lo"].iloc[0], grp["_hi"].iloc[0], grp["bandwidth"].iloc[0]
+                grid = np.linspace(lo, hi, points)
+                v = grp["_v"].to_numpy()
+                acc = np.zeros(points)
+                for s in range(0, len(v), 4096):
+                    z = (grid[None, :] - v[s:s + 4096, None]) / h
+                    acc += np.exp(-0.5 * z * z).sum(axis=0)
+                out = pd.DataFrame({"g": np.arange(points, dtype=np.int32), "_s": acc})
+                for k, val in zip(keys, kv):
+                    out[k] = val
+                yield out[[f.name for f in schema.fields]]
+
+    sums = joined.mapInPandas(partial, schema).groupBy(*keys, "g").agg(F.sum("_s").alias("_s"))
     step = (F.col("_hi") - F.col("_lo")) / (points - 1)
-    grid = st.select(*keys, "_n", "bandwidth",
-                     F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("g"),
-                     "_lo", "_hi").withColumn("x", F.col("_lo") + F.col("g") * step)
-    grid = grid.withColumn("x", F.when(F.col("g") == points - 1, F.col("_hi")).otherwise(F.col("x")))
-    grid_arr = grid.groupBy(*keys).agg(
-        F.first("_n").alias("_n"), F.first("bandwidth").alias("bandwidth"),
-        F.sort_array(F.collect_list(F.struct("g", "x"))).alias("_grid"))
-    z = vals.select(*keys, F.col(y).alias("_v")).join(grid_arr, keys)
-    z = z.select(*keys, "_n", "bandwidth", "_v", F.explode("_grid").alias("p"))
-    k = F.exp(-F.pow((F.col("p.x") - F.col("_v")) / F.col("bandwidth"), 2) / 2)
-    dens = z.groupBy(*keys, F.col("p.g").alias("g"), F.col("p.x").alias("x")).agg(
-        F.sum(k).alias("_s"), F.first("_n").alias("_n"), F.first("bandwidth").alias("bandwidth"))
-    return dens.select(*keys, F.col("g").cast("int").alias("g"), "x", "bandwidth",
-                       (F.col("_s") / (F.col("_n") * F.col("bandwidth") * math.sqrt(2 * math.pi)))
-                       .alias("density"))
+    x = F.when(F.col("g") == points - 1, F.col("_hi")).otherwise(F.col("_lo") + F.col("g") * step)
+    return sums.join(st, keys).select(
+        *keys, F.col("g").cast("int").alias("g"), x.alias("x"), "bandwidth",
+        (F.col("_s") / (F.col("_n") * F.col("bandwidth") * math.sqrt(2 * math.pi))).alias("density"))
 
 
 # Rational approximation of the inverse standard normal CDF (Acklam), relative

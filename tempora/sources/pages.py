@@ -29,16 +29,22 @@ def column_date(name_col) -> F.Column:
 
 
 def page_views_long(wide: DataFrame) -> DataFrame:
-    """One row per page and day, with the page name split into its parts."""
+    """One row per page and day, with the page name split into its parts.
+
+    The name is parsed once per page on the wide table; the parts then ride
+    along as id columns of the unpivot, so no regular expression runs per
+    (page, day) row.
+    """
     days = date_columns(wide)
-    long = wide.unpivot(["page"], days, "_col", "views")
     parts = page_parts(F.col("page"))
+    ids = ["page", "topic", "host", "language", "access", "agent", "agent_class"]
+    parsed = wide.select(
+        "page", *[parts[k].alias(k) for k in ["topic", "host", "language", "access", "agent"]],
+        agent_class(parts["access"], parts["agent"]).alias("agent_class"), *days)
+    long = parsed.unpivot(ids, days, "_col", "views")
     return long.select(
         "page", column_date(F.col("_col")).alias("ts"), F.col("views").cast("double"),
-        parts["topic"].alias("topic"), parts["host"].alias("host"),
-        parts["language"].alias("language"), parts["access"].alias("access"),
-        parts["agent"].alias("agent"),
-        agent_class(parts["access"], parts["agent"]).alias("agent_class"))
+        "topic", "host", "language", "access", "agent", "agent_class")
 
 
 def page_attributes(wide: DataFrame) -> DataFrame:

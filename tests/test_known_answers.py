@@ -129,3 +129,21 @@ def test_ewma_matches_definition_on_random_gaps(spark):
                 den += w
         want.append(num / den if den else None)
     approx(got, want, 1e-9)
+
+
+def test_kernel_density_matches_direct_sum(spark):
+    import math
+
+    from tempora.operators.profile import kernel_density
+
+    vals = [1.0, 2.0, 2.5, 4.0, 7.0, 7.5, 9.0]
+    d = spark.createDataFrame([("p", v) for v in vals] + [("p", None)], "g string, y double")
+    out = kernel_density(d.repartition(3), ["g"], "y", points=5).orderBy("g").collect()
+    n = len(vals)
+    mean = sum(vals) / n
+    sd = math.sqrt(sum((v - mean) ** 2 for v in vals) / (n - 1))
+    h = sd * n ** -0.2
+    for r in out:
+        x = 1.0 + r["g"] * 2.0
+        want = sum(math.exp(-((x - v) / h) ** 2 / 2) for v in vals) / (n * h * math.sqrt(2 * math.pi))
+        assert abs(r["x"] - x) < 1e-12 and abs(r["density"] - want) < 1e-12
