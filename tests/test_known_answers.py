@@ -137,8 +137,8 @@ def test_kernel_density_matches_direct_sum(spark):
     from tempora.operators.profile import kernel_density
 
     vals = [1.0, 2.0, 2.5, 4.0, 7.0, 7.5, 9.0]
-    d = spark.createDataFrame([("p", v) for v in vals] + [("p", None)], "g string, y double")
-    out = kernel_density(d.repartition(3), ["g"], "y", points=5).orderBy("g").collect()
+    d = spark.createDataFrame([("p", v) for v in vals] + [("p", None)], "grp string, y double")
+    out = kernel_density(d.repartition(3), ["grp"], "y", points=5).orderBy("g").collect()
     n = len(vals)
     mean = sum(vals) / n
     sd = math.sqrt(sum((v - mean) ** 2 for v in vals) / (n - 1))
