@@ -33,7 +33,8 @@ def acf(df: DataFrame, keys: list[str], ts: str, y: str, max_lag: int = 50,
     d = (df.select(*keys, ts, F.col(y).cast("double").alias("_y"))
            .withColumn("_m", F.avg("_y").over(wk))
            .withColumn("_n", F.count(F.lit(1)).over(wk))
-           .withColumn("_e", F.col("_y") - F.col("_m")))
+           .withColumn("_const", F.min("_y").over(wk) == F.max("_y").over(wk))
+           .withColumn("_e", F.when(F.col("_const"), F.lit(0.0)).otherwise(F.col("_y") - F.col("_m"))))
     past = F.reverse(F.collect_list("_e").over(w.rowsBetween(-max_lag, 0)))
     d = d.withColumn("_past", past).select(
         *keys, "_n", "_e", F.posexplode("_past").alias("lag", "_prev"))
@@ -194,7 +195,7 @@ def kpss_statistic(y: np.ndarray) -> dict | None:
     for s in range(1, L + 1):
         s2 += 2.0 * (1.0 - s / (L + 1.0)) * float(e[s:] @ e[:-s])
     s2 /= n
-    if s2 <= 0 or not np.isfinite(s2) or np.allclose(e, 0):
+    if s2 <= 0 or not np.isfinite(s2) or np.ptp(y) == 0:
         return {"stat": None, "lags": L, "p_value": None, "stationary": None}
     stat = float(S @ S) / (n * n * s2)
     # KPSS (1992) level-test critical values: statistic -> p-value.
