@@ -4,8 +4,7 @@ Trailing means and deviations are native window frames. The exponentially
 weighted means are recursive, which a window frame cannot express without
 either an unbounded frame or overflowing weights, so they are computed by
 one grouped map per series (Arrow batches, pandas' compiled EWM). The
-grouped map leaves the data hash-partitioned on the series key, so the
-window stage that follows adds a sort but no second exchange.
+grouped map runs after the native windows and reuses their partitioning.
 """
 
 from __future__ import annotations
@@ -46,13 +45,16 @@ def ewma_columns(df: DataFrame, keys: list[str], ts: str, y: str,
 
 
 def indicator_table(panel: DataFrame, keys: list[str], ts: str, y: str = "y") -> DataFrame:
-    """The daily indicator table: rolling stats, moving averages, EWMAs, MACD, bands, ROC."""
+    """The daily indicator table: rolling stats, moving averages, EWMAs, MACD, bands, ROC.
+
+    The native windows run first (one exchange on the series key and one
+    sort); the EWMA grouped map then consumes that partitioning and order, so
+    the whole table costs a single shuffle.
+    """
     base = panel.select(*keys, ts, F.col(y).alias("y"))
-    d = ewma_columns(base, keys, ts, "y")
     w = series_window(keys, ts)
     ff = F.last("y", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    d = d.withColumn("_f", ff)
-    d = d.select(
+    d = base.withColumn("_f", ff).select(
         *keys, ts, "y",
         trailing_mean("y", keys, ts, 3).alias("mean_3"),
         trailing_std("y", keys, ts, 3).alias("sd_3"),
@@ -60,9 +62,9 @@ def indicator_table(panel: DataFrame, keys: list[str], ts: str, y: str = "y") ->
         trailing_mean("y", keys, ts, 21).alias("ma_21"),
         trailing_mean("y", keys, ts, 20).alias("ma_20"),
         trailing_std("y", keys, ts, 20).alias("sd_20"),
-        "ema_12", "ema_26", "ema_05",
         (F.try_divide(F.col("_f"), F.lag("_f", 1).over(w)) - 1).alias("roc"),
     )
+    d = ewma_columns(d, keys, ts, "y")
     return d.select(
         *keys, ts, "y", "mean_3", "sd_3", "ma_7", "ma_21", "ma_20", "sd_20",
         (F.col("ma_20") + 2 * F.col("sd_20")).alias("upper_bb"),
