@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tempora.functions.columns import PAGE_KEY_PATTERN, agent_class, page_parts
 from tempora.session import run_dir
-from tempora.sources.tables import read_table, write_table
+from tempora.sources.tables import read_table, write_and_read
 
 DATE_COLUMN = re.compile(r"^views_(\d{4})_(\d{2})_(\d{2})$")
 
@@ -70,6 +70,4 @@ def write_long_panel(spark: SparkSession, data_dir: str, out_dir: str | None = N
     long = page_views_long(read_table(spark, data_dir, "page_views"))
     # One shuffle on the date gives one file per date folder instead of one
     # per input split and date.
-    path = write_table(long.repartition("ts"), f"{out_dir}/panel", partition_by=["ts"])
-    return spark.read.parquet(path).select(
-        "page", "ts", "views", "topic", "host", "language", "access", "agent", "agent_class")
+    return write_and_read(long.repartition("ts"), f"{out_dir}/panel", partition_by=["ts"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tempora.functions.columns import nan_to_null, weekday_flag
 from tempora.session import run_dir
-from tempora.sources.tables import read_table, write_table
+from tempora.sources.tables import read_table, write_and_read, write_table
 
 SERIES = ["system", "district", "product"]
 CELL = SERIES + ["sale_date"]
@@ -78,5 +78,4 @@ def ingest_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out_dir = out_dir or run_dir(spark, "sales_ingest")
     raw = read_table(spark, data_dir, "fuel_sales")
     write_table(quarantine_rows(raw), f"{out_dir}/quarantine")
-    panel_path = write_table(build_sales_panel(raw), f"{out_dir}/panel", partition_by=["product"])
-    return spark.read.parquet(panel_path).select(*PANEL_COLUMNS)
+    return write_and_read(build_sales_panel(raw), f"{out_dir}/panel", partition_by=["product"])

@@ -138,3 +138,20 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     else:
         writer.format(fmt).save(path)
     return path
+
+
+def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                   fmt: str = "parquet") -> DataFrame:
+    """Write a result table and return it read back with the written schema.
+
+    Reading with the schema of the written DataFrame keeps partition columns
+    at their declared types (partition discovery would otherwise guess them),
+    and the returned DataFrame starts from the stored table, not from the
+    lineage that produced it.
+    """
+    schema = df.schema
+    write_table(df, path, fmt, partition_by)
+    reader = df.sparkSession.read.schema(schema)
+    if fmt == "csv":
+        reader = reader.option("header", "true")
+    return reader.format(fmt).load(path).select(*df.columns)
