@@ -36,14 +36,14 @@ def describe(df: DataFrame, keys: list[str], y: str) -> DataFrame:
 
 
 def box_stats(df: DataFrame, keys: list[str], y: str, whisker: float = 1.5) -> DataFrame:
-    """Quartiles, whiskers at 1.5 IQR and outlier counts per group."""
+    """Quartiles, whiskers at 1.5 IQR and outlier counts per group.
+
+    Quartiles come from ``exact_quantiles``, so a group holding most of the
+    rows never has to fit in one task.
+    """
     vals = df.filter(F.col(y).isNotNull())
-    q = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(y, 0.25).alias("q1"),
-        F.percentile(y, 0.5).alias("median"),
-        F.percentile(y, 0.75).alias("q3"),
-    )
+    q = exact_quantiles(vals, keys, y, [0.25, 0.5, 0.75]).select(
+        *keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     q = (q.withColumn("_lo", F.col("q1") - whisker * (F.col("q3") - F.col("q1")))
           .withColumn("_hi", F.col("q3") + whisker * (F.col("q3") - F.col("q1"))))
     joined = vals.join(q.select(*keys, "_lo", "_hi"), keys)
@@ -52,7 +52,8 @@ def box_stats(df: DataFrame, keys: list[str], y: str, whisker: float = 1.5) -> D
         F.max(F.when(F.col(y) <= F.col("_hi"), F.col(y))).alias("upper_whisker"),
         F.count_if((F.col(y) < F.col("_lo")) | (F.col(y) > F.col("_hi"))).alias("n_outliers"),
     )
-    return q.drop("_lo", "_hi").join(fences, keys)
+    return q.drop("_lo", "_hi").join(fences, keys).select(
+        *keys, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers")
 
 
 def histogram(df: DataFrame, keys: list[str], y: str, bins: int = 30) -> DataFrame:
@@ -259,3 +260,79 @@ def value_counts(df: DataFrame, attribute: str) -> DataFrame:
         F.col("count").desc(), F.col("value").asc()))
     return vals.select(F.lit(attribute).alias("attribute"), "value", F.col("count").cast("long"),
                        (F.col("count") / total).alias("share"), rank.cast("int").alias("rank"))
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], y: str, probs: list[float],
+                    buckets: int = 1024, finish_rows: int = 100_000,
+                    max_rounds: int = 12) -> DataFrame:
+    """Exact quantiles (linear interpolation at q*(n-1)) for groups of any size.
+
+    Each wanted order statistic keeps an interval of values known to contain
+    it. A round counts the interval's values in ``buckets`` equal-width
+    buckets per (group, target) with map-side partial aggregation and keeps
+    the bucket holding the wanted rank. Once an interval holds at most
+    ``finish_rows`` values (or a single distinct value) the statistic is read
+    off a window over that small interval. No task ever holds a whole group,
+    so one group with most of the rows is handled like any other. Returns
+    keys, n and one column ``q<i>`` per probability.
+    """
+    vals = df.filter(F.col(y).isNotNull()).select(*keys, F.col(y).cast("double").alias("_v"))
+    stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("_lo"),
+                                    F.max("_v").alias("_hi"))
+    ranks = []
+    for i, q in enumerate(probs):
+        pos = F.lit(float(q)) * (F.col("n") - 1)
+        k0 = F.floor(pos).cast("long")
+        ranks.append(F.struct(F.lit(i).alias("qi"), k0.alias("k"), F.lit(0).alias("side"),
+                              (pos - k0).alias("frac")))
+        ranks.append(F.struct(F.lit(i).alias("qi"), F.least(k0 + 1, F.col("n") - 1).alias("k"),
+                              F.lit(1).alias("side"), (pos - k0).alias("frac")))
+    targets = stats.select(*keys, "n", "_lo", "_hi", F.explode(F.array(*ranks)).alias("t")).select(
+        *keys, "n", "t.qi", "t.k", "t.side", "t.frac", "_lo", "_hi",
+        F.lit(0).cast("long").alias("_below"), F.col("n").alias("_inside"))
+    from tempora.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    done = None
+    for _ in range(max_rounds):
+        # the target table is tiny; checkpointing it keeps each round's plan flat
+        targets = targets.checkpoint()
+        settle = (F.col("_inside") <= finish_rows) | (F.col("_lo") == F.col("_hi"))
+        finished = targets.filter(settle)
+        done = finished if done is None else done.unionByName(finished)
+        open_ = targets.filter(~settle)
+        if open_.limit(1).count() == 0:
+            targets = None
+            break
+        width = (F.col("_hi") - F.col("_lo")) / buckets
+        inside = vals.join(open_, keys).filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+        b = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
+        counts = inside.groupBy(*keys, "qi", "side", b.alias("_b")).agg(
+            F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bl"), F.max("_v").alias("_bh"))
+        w = Window.partitionBy(*keys, "qi", "side").orderBy("_b")
+        counts = counts.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        joined = counts.join(open_.select(*keys, "n", "qi", "k", "side", "frac", "_below"),
+                             [*keys, "qi", "side"])
+        hit = joined.filter((F.col("k") - F.col("_below") < F.col("_cum"))
+                            & (F.col("k") - F.col("_below") >= F.col("_cum") - F.col("_c")))
+        targets = hit.select(*keys, "n", "qi", "k", "side", "frac", F.col("_bl").alias("_lo"),
+                             F.col("_bh").alias("_hi"),
+                             (F.col("_below") + F.col("_cum") - F.col("_c")).alias("_below"),
+                             F.col("_c").alias("_inside"))
+    if targets is not None:
+        done = done.unionByName(targets)
+    small = vals.join(done.select(*keys, "qi", "side", "_lo", "_hi"), keys).filter(
+        (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+    w = Window.partitionBy(*keys, "qi", "side").orderBy("_v")
+    small = small.withColumn("_r", F.row_number().over(w) - 1)
+    picked = small.join(done.select(*keys, "qi", "side", "k", "_below", "frac"), [*keys, "qi", "side"]).filter(
+        F.col("_r") == F.col("k") - F.col("_below"))
+    per_q = picked.groupBy(*keys, "qi").agg(
+        F.max(F.when(F.col("side") == 0, F.col("_v"))).alias("_x0"),
+        F.max(F.when(F.col("side") == 1, F.col("_v"))).alias("_x1"),
+        F.first("frac").alias("frac"))
+    per_q = per_q.withColumn("_q", F.col("_x0") + F.col("frac") * (F.col("_x1") - F.col("_x0")))
+    wide = per_q.groupBy(*keys).pivot("qi", list(range(len(probs)))).agg(F.first("_q"))
+    for i in range(len(probs)):
+        wide = wide.withColumnRenamed(str(i), f"q{i}")
+    return stats.select(*keys, "n").join(wide, keys)

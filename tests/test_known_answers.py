@@ -147,3 +147,22 @@ def test_kernel_density_matches_direct_sum(spark):
         x = 1.0 + r["g"] * 2.0
         want = sum(math.exp(-((x - v) / h) ** 2 / 2) for v in vals) / (n * h * math.sqrt(2 * math.pi))
         assert abs(r["x"] - x) < 1e-12 and abs(r["density"] - want) < 1e-12
+
+
+def test_exact_quantiles_with_refinement_and_a_hot_group(spark):
+    import random
+
+    from tempora.operators.profile import exact_quantiles
+
+    rnd = random.Random(11)
+    rows = [("hot", float(rnd.randint(0, 500))) for _ in range(3000)]  # many ties, one big group
+    rows += [("cold", rnd.uniform(-1, 1)) for _ in range(7)] + [("one", 4.0)]
+    d = spark.createDataFrame(rows, "grp string, y double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
+    got = {r["grp"]: r for r in exact_quantiles(d, ["grp"], "y", probs, buckets=8,
+                                                 finish_rows=20).collect()}
+    want = {r["grp"]: r for r in d.groupBy("grp").agg(
+        *[F.percentile("y", q).alias(f"q{i}") for i, q in enumerate(probs)]).collect()}
+    for g, r in want.items():
+        for i in range(len(probs)):
+            assert abs(got[g][f"q{i}"] - r[f"q{i}"]) < 1e-12, (g, i)
