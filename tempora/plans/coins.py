@@ -227,3 +227,11 @@ pm AS (SELECT coin, phase, avg(y - trend) AS pm FROM t GROUP BY ALL),
 ce AS (SELECT coin, avg(pm) AS cm FROM pm GROUP BY ALL)
 SELECT t.coin, t.price_date, t.y, t.trend, pm.pm - ce.cm AS seasonal, t.y - t.trend - (pm.pm - ce.cm) AS resid
 FROM t JOIN pm USING (coin, phase) JOIN ce USING (coin)"""
+
+SLIDING_WINDOWS_SQL = """
+SELECT coin, price_date, inputs, label FROM (
+  SELECT coin, price_date, CAST(close AS DOUBLE) AS label,
+         list(CAST(close AS DOUBLE)) OVER (PARTITION BY coin ORDER BY price_date
+                                           ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS inputs,
+         row_number() OVER (PARTITION BY coin ORDER BY price_date) AS r FROM coin_prices)
+WHERE r > 7"""

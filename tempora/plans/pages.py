@@ -179,3 +179,10 @@ c AS (SELECT attribute, value, count(*) AS count FROM v WHERE value IS NOT NULL
 SELECT attribute, value, count, count / sum(count) OVER (PARTITION BY attribute) AS share,
        CAST(row_number() OVER (PARTITION BY attribute ORDER BY count DESC, value) AS INTEGER) AS rank
 FROM c"""
+
+NULL_COUNTS_SQL = """
+WITH l AS (UNPIVOT page_views ON COLUMNS('^views_') INTO NAME col VALUE v)
+SELECT CAST(strptime(substr(col, 7), '%Y_%m_%d') AS DATE) AS ts,
+       count(*) FILTER (WHERE v IS NOT NULL AND NOT isnan(v)) AS present,
+       (SELECT count(*) FROM page_views) - count(*) FILTER (WHERE v IS NOT NULL AND NOT isnan(v)) AS missing
+FROM l GROUP BY col"""

@@ -594,3 +594,71 @@ s AS (SELECT product, lo, hi, unnest(range(1, 31)) AS bin FROM r)
 SELECT s.product, CAST(s.bin AS INTEGER) AS bin, s.lo + (s.bin - 1) * ((s.hi - s.lo) / 30) AS bin_lo,
        s.lo + s.bin * ((s.hi - s.lo) / 30) AS bin_hi, coalesce(c.cnt, 0) AS count
 FROM s LEFT JOIN c ON c.product = s.product AND c.bin = s.bin"""
+
+INTERPOLATE_LINEAR_SQL = f"""
+WITH {PANEL_SQL},
+p AS (SELECT system, district, product, sale_date, y,
+             row_number() OVER (PARTITION BY system, district, product ORDER BY sale_date) AS r FROM panel),
+q AS (SELECT *,
+        last_value(CASE WHEN y IS NOT NULL THEN r END IGNORE NULLS) OVER (PARTITION BY system, district, product
+            ORDER BY sale_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pa,
+        last_value(y IGNORE NULLS) OVER (PARTITION BY system, district, product
+            ORDER BY sale_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS va,
+        first_value(CASE WHEN y IS NOT NULL THEN r END IGNORE NULLS) OVER (PARTITION BY system, district, product
+            ORDER BY sale_date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS pb,
+        first_value(y IGNORE NULLS) OVER (PARTITION BY system, district, product
+            ORDER BY sale_date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS vb
+      FROM p),
+f AS (SELECT *, CASE WHEN y IS NOT NULL THEN y
+                     WHEN pa IS NOT NULL AND pb IS NOT NULL THEN va + (vb - va) * (r - pa) / (pb - pa)
+                     WHEN pa IS NOT NULL THEN va END AS interp_forward FROM q)
+SELECT system, district, product, sale_date, y, interp_forward, coalesce(interp_forward, vb) AS interp_both
+FROM f"""
+
+MINMAX_SCALE_SQL = f"""
+WITH {PANEL_SQL},
+p AS (SELECT system, district, product, sale_date, y,
+             row_number() OVER (PARTITION BY system, district, product ORDER BY sale_date) AS r,
+             count(*) OVER (PARTITION BY system, district, product) AS n FROM panel),
+s AS (SELECT *, CASE WHEN r > n - (n + 4) // 5 THEN 'test' ELSE 'train' END AS split FROM p),
+b AS (SELECT *, min(CASE WHEN split = 'train' THEN y END) OVER (PARTITION BY system, district, product) AS lo,
+                max(CASE WHEN split = 'train' THEN y END) OVER (PARTITION BY system, district, product) AS hi
+      FROM s)
+SELECT system, district, product, sale_date, split, y,
+       CASE WHEN y IS NULL OR lo IS NULL THEN NULL WHEN hi = lo THEN 0.0 ELSE (y - lo) / (hi - lo) END AS scaled
+FROM b"""
+
+RESIDUAL_DIAGNOSTICS_SQL = f"""
+WITH {REFERENCE_FORECASTS_SQL},
+e AS (SELECT system, district, product, algorithm, sale_date, y - prediction AS e FROM scored),
+m AS (SELECT *, avg(e) OVER (PARTITION BY system, district, product, algorithm) AS mu,
+             lag(e) OVER (PARTITION BY system, district, product, algorithm ORDER BY sale_date) AS pe FROM e)
+SELECT system, district, product, algorithm, count(*) AS n, avg(e) AS mean, stddev_samp(e) AS sd,
+       min(e) AS min, quantile_cont(e, 0.25) AS p25, quantile_cont(e, 0.5) AS p50,
+       quantile_cont(e, 0.75) AS p75, max(e) AS max,
+       CASE WHEN sum((e - mu) * (e - mu)) <> 0 AND count(*) >= 2
+            THEN sum((e - mu) * (pe - mu)) / sum((e - mu) * (e - mu)) END AS acf1
+FROM m GROUP BY ALL"""
+
+RESULTS_TABLE_SQL = f"""
+WITH {REFERENCE_FORECASTS_SQL},
+m AS ({POINT_METRICS_BODY}),
+l AS (SELECT system, district, product, algorithm, 'MAE' AS metric_name, mae AS metric_value FROM m
+      UNION ALL SELECT system, district, product, algorithm, 'MAPE', mape FROM m
+      UNION ALL SELECT system, district, product, algorithm, 'MSE', mse FROM m
+      UNION ALL SELECT system, district, product, algorithm, 'RMSE', rmse FROM m
+      UNION ALL SELECT system, district, product, algorithm, 'R2', r2 FROM m),
+s AS (SELECT system, district, product, min(sale_date) AS first_date, max(sale_date) AS last_date,
+             count(*) AS n_records FROM obs GROUP BY ALL)
+SELECT l.algorithm, l.system, l.district, l.product, s.first_date, s.last_date, s.n_records,
+       l.metric_name, l.metric_value
+FROM l JOIN s USING (system, district, product)"""
+
+REPRESENTATIVE_SERIES_SQL = f"""
+WITH {REFERENCE_FORECASTS_SQL},
+m AS ({POINT_METRICS_BODY}),
+r AS (SELECT system, district, product, rmse,
+             row_number() OVER (ORDER BY rmse, system, district, product) - 1 AS rank,
+             count(*) OVER () AS big_n FROM m WHERE algorithm = 'naive')
+SELECT system, district, product, rank, rmse FROM r
+WHERE big_n <= 20 OR rank IN (SELECT CAST(floor(i * (big_n - 1) / 19) AS BIGINT) FROM range(0, 20) t(i))"""
