@@ -146,3 +146,25 @@ def test_forest_learns_signal_and_round_trips():
 def test_fuzzy_sets_nearest_centre_ties_low():
     s = fc.fuzzy_sets(np.array([0.0, 0.5, 0.51, 1.0, 2.0, -1.0]), 0.0, 2.0, 3)
     assert s.tolist() == [0, 0, 1, 1, 2, 0]
+
+
+def test_recurrent_cell_gradients_match_numerical_derivatives():
+    from tempora.operators import neural as nn
+
+    rng = np.random.default_rng(12)
+    W = nn.init_rnn(3, 4, 2, 1)
+    x, y = rng.normal(size=(5, 18)), rng.normal(size=(5, 2))
+    grads, _ = nn._rnn_grads(W, x, y, 6, 0.0, None)
+
+    def loss(ws):
+        return float(np.sum((nn.rnn_forward(ws, x, 6)[2] - y) ** 2)) / 5
+
+    for i in range(len(W)):
+        it = np.nditer(W[i], flags=["multi_index"])
+        for _ in it:
+            j = it.multi_index
+            up = [w.copy() for w in W]
+            dn = [w.copy() for w in W]
+            up[i][j] += 1e-6
+            dn[i][j] -= 1e-6
+            assert abs((loss(up) - loss(dn)) / 2e-6 - grads[i][j]) < 1e-6
