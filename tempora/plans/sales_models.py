@@ -419,8 +419,13 @@ def sales_predict(spark: SparkSession, data_dir: str, models_path: str | None =
     return spark.read.parquet(path).select(*CELL, "prediction", "metric_value")
 
 
-def learning_curve(spark: SparkSession, data_dir: str, rounds: int = 100) -> DataFrame:
-    """Training and validation RMSE of boosted trees per series and boosting round."""
+def learning_curve(spark: SparkSession, data_dir: str, rounds: int = 100,
+                   epochs: int = 15) -> DataFrame:
+    """Training and validation RMSE by boosting round (per series) and by epoch (pooled network).
+
+    Boosted-tree rows carry their series key; the pooled recurrent network's
+    rows (scaled units, validation on the test windows) have null keys.
+    """
     frame, xcols = model_frame(spark, data_dir)
     fields = [T.StructField("model", T.StringType()), T.StructField("round", T.IntegerType()),
               T.StructField("train_rmse", T.DoubleType()), T.StructField("valid_rmse", T.DoubleType())]
@@ -436,4 +441,16 @@ def learning_curve(spark: SparkSession, data_dir: str, rounds: int = 100) -> Dat
         return pd.DataFrame({"model": "boosted_trees", "round": h[:, 0].astype(np.int32),
                              "train_rmse": h[:, 1], "valid_rmse": h[:, 2]})
 
-    return fc.grouped(frame, SERIES, "sale_date", ["split", "y", *xcols], fn, fields)
+    trees = fc.grouped(frame, SERIES, "sale_date", ["split", "y", *xcols], fn, fields)
+    from tempora.operators import neural as nn
+    from tempora.plans.networks import STEPS, sales_windows
+
+    win = sales_windows(spark, data_dir)
+    _w, hist = nn.train(win.filter(F.col("split") == "train"), STEPS, 1, n_hidden=32, rounds=epochs,
+                        kind="rnn", steps=STEPS, valid=win.filter(F.col("split") == "test"))
+    net = spark.createDataFrame(
+        [(None, None, None, "network", int(r), float(a), None if b != b else float(b)) for r, a, b in hist],
+        "system string, district string, product string, model string, round int, "
+        "train_rmse double, valid_rmse double")
+    return trees.unionByName(net)
+
