@@ -1,4 +1,4 @@
-"""Splits, point forecasts of reference methods, and forecast scoring.
+"""Splits, point forecasts of baseline methods, and forecast scoring.
 
 Scores are one grouped aggregation per (series, algorithm); the inputs are
 the scored rows, so partial aggregation runs before the exchange.
@@ -54,12 +54,12 @@ def holdout_split(df: DataFrame, keys: list[str], ts: str, holdout: float = 0.05
     ).drop("_r", "_n")
 
 
-REFERENCE_METHODS = ["naive", "seasonal7", "ma7"]
+BASELINE_METHODS = ["naive", "seasonal7", "ma7"]
 
 
-def reference_forecasts(panel: DataFrame, keys: list[str], ts: str, y: str = "y",
+def baseline_forecasts(panel: DataFrame, keys: list[str], ts: str, y: str = "y",
                         share: float = 0.2) -> DataFrame:
-    """One-step forecasts of three reference methods on each series' test tail.
+    """One-step forecasts of three baseline methods on each series' test tail.
 
     Rows with a null target are left out first; on what remains the last
     ceil(share*n) rows are test. 'naive' predicts the previous value,
@@ -79,7 +79,7 @@ def reference_forecasts(panel: DataFrame, keys: list[str], ts: str, y: str = "y"
         *keys, ts, "r", "y", F.col("naive").alias("naive_pred"),
         F.explode(F.array(*[
             F.struct(F.lit(m).alias("algorithm"), F.col(m).alias("prediction"))
-            for m in REFERENCE_METHODS])).alias("f"))
+            for m in BASELINE_METHODS])).alias("f"))
     return (long.select(*keys, ts, "r", "y", "naive_pred", "f.algorithm", "f.prediction")
                 .filter(F.col("prediction").isNotNull()))
 

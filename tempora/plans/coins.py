@@ -157,7 +157,7 @@ def coin_weekly_backtest(spark: SparkSession, data_dir: str, test_days: int = 71
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above, used by the tests
+# DuckDB statements of the results of the jobs above, used by the tests
 # ---------------------------------------------------------------------------
 
 DIFFERENCE_SQL = """

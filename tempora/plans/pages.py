@@ -155,7 +155,7 @@ def auto_arima(spark: SparkSession, data_dir: str, d: int = 1, h: int = 7) -> Da
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above, used by the tests
+# DuckDB statements of the results of the jobs above, used by the tests
 # ---------------------------------------------------------------------------
 
 PAGE_KEY_PARSE_SQL = """

@@ -212,29 +212,29 @@ def nullity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Scores of the reference forecasts
+# Scores of the baseline forecasts
 # ---------------------------------------------------------------------------
 
-def reference_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """naive, seasonal7 and ma7 forecasts on each series' test tail."""
-    return ev.reference_forecasts(sales_panel(spark, data_dir), SERIES, "sale_date")
+    return ev.baseline_forecasts(sales_panel(spark, data_dir), SERIES, "sale_date")
 
 
 def point_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.point_metrics(reference_forecasts(spark, data_dir), [*SERIES, "algorithm"])
+    return ev.point_metrics(baseline_forecasts(spark, data_dir), [*SERIES, "algorithm"])
 
 
 def relative_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.relative_metrics(reference_forecasts(spark, data_dir), [*SERIES, "algorithm"])
+    return ev.relative_metrics(baseline_forecasts(spark, data_dir), [*SERIES, "algorithm"])
 
 
 def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.residual_summary(reference_forecasts(spark, data_dir), [*SERIES, "algorithm"],
+    return ev.residual_summary(baseline_forecasts(spark, data_dir), [*SERIES, "algorithm"],
                                "sale_date")
 
 
 def tolerance_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.tolerance_band(reference_forecasts(spark, data_dir), [*SERIES, "algorithm"])
+    return ev.tolerance_band(baseline_forecasts(spark, data_dir), [*SERIES, "algorithm"])
 
 
 def _series_span(panel: DataFrame) -> DataFrame:
@@ -244,7 +244,7 @@ def _series_span(panel: DataFrame) -> DataFrame:
 
 
 def results_frame(panel: DataFrame) -> DataFrame:
-    fc = ev.reference_forecasts(panel, SERIES, "sale_date")
+    fc = ev.baseline_forecasts(panel, SERIES, "sale_date")
     long = ev.metrics_long(ev.point_metrics(fc, [*SERIES, "algorithm"]), [*SERIES, "algorithm"])
     return long.join(_series_span(panel), SERIES).select(
         "algorithm", *SERIES, "first_date", "last_date", "n_records", "metric_name", "metric_value")
@@ -258,7 +258,7 @@ def results_table(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def _scores_for(panel: DataFrame, metric: str) -> DataFrame:
-    fc = ev.reference_forecasts(panel, SERIES, "sale_date")
+    fc = ev.baseline_forecasts(panel, SERIES, "sale_date")
     long = ev.metrics_long(ev.point_metrics(fc, [*SERIES, "algorithm"]), [*SERIES, "algorithm"])
     return long.filter(F.col("metric_name") == metric).select(*SERIES, "algorithm", "metric_value")
 
@@ -272,7 +272,7 @@ def best_model(spark: SparkSession, data_dir: str, metric: str = "RMSE",
 
 def best_per_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = sales_panel(spark, data_dir)
-    fc = ev.reference_forecasts(panel, SERIES, "sale_date")
+    fc = ev.baseline_forecasts(panel, SERIES, "sale_date")
     long = ev.metrics_long(ev.point_metrics(fc, [*SERIES, "algorithm"]), [*SERIES, "algorithm"])
     return ev.best_per_metric(long, SERIES)
 
@@ -280,7 +280,7 @@ def best_per_metric(spark: SparkSession, data_dir: str) -> DataFrame:
 def algorithm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of each metric by algorithm across series, and each algorithm's wins."""
     panel = sales_panel(spark, data_dir)
-    fc = ev.reference_forecasts(panel, SERIES, "sale_date")
+    fc = ev.baseline_forecasts(panel, SERIES, "sale_date")
     long = ev.metrics_long(ev.point_metrics(fc, [*SERIES, "algorithm"]), [*SERIES, "algorithm"])
     dist = long.filter(F.col("metric_value").isNotNull()).groupBy("algorithm", "metric_name").agg(
         F.count(F.lit(1)).alias("n_series"),
@@ -328,7 +328,7 @@ def rescore_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above, used by the tests
+# DuckDB statements of the results of the jobs above, used by the tests
 # ---------------------------------------------------------------------------
 
 PANEL_SQL = """
@@ -429,7 +429,7 @@ SELECT system, district, product, count(y) AS count, avg(y) AS mean, stddev_samp
        quantile_cont(y, 0.75) AS p75, max(y) AS max
 FROM panel GROUP BY ALL"""
 
-REFERENCE_FORECASTS_SQL = f"""
+BASELINE_FORECASTS_SQL = f"""
 {PANEL_SQL},
 obs AS (SELECT system, district, product, sale_date, y FROM panel WHERE y IS NOT NULL),
 p AS (SELECT *,
@@ -461,10 +461,10 @@ SELECT system, district, product, algorithm, count(*) AS n,
             THEN 1 - sum(pow(y - prediction, 2)) / (var_pop(y) * count(*)) END AS r2
 FROM scored GROUP BY ALL"""
 
-POINT_METRICS_SQL = f"WITH {REFERENCE_FORECASTS_SQL}{POINT_METRICS_BODY}"
+POINT_METRICS_SQL = f"WITH {BASELINE_FORECASTS_SQL}{POINT_METRICS_BODY}"
 
 RELATIVE_METRICS_SQL = f"""
-WITH {REFERENCE_FORECASTS_SQL}
+WITH {BASELINE_FORECASTS_SQL}
 SELECT system, district, product, algorithm, sqrt(avg(pow(y - prediction, 2))) AS rmse,
        avg(CASE WHEN abs(y) + abs(prediction) = 0 THEN 0
                 ELSE 200 * abs(y - prediction) / (abs(y) + abs(prediction)) END) AS smape,
@@ -474,7 +474,7 @@ SELECT system, district, product, algorithm, sqrt(avg(pow(y - prediction, 2))) A
 FROM scored GROUP BY ALL"""
 
 TOLERANCE_BAND_SQL = f"""
-WITH {REFERENCE_FORECASTS_SQL}
+WITH {BASELINE_FORECASTS_SQL}
 SELECT system, district, product, algorithm, count(*) AS n,
        avg(CASE WHEN prediction BETWEEN least(0.9 * y, 1.1 * y) AND greatest(0.9 * y, 1.1 * y)
                 THEN 1.0 ELSE 0.0 END) AS share_inside,
@@ -482,7 +482,7 @@ SELECT system, district, product, algorithm, count(*) AS n,
 FROM scored GROUP BY ALL"""
 
 BEST_MODEL_SQL = f"""
-WITH {REFERENCE_FORECASTS_SQL},
+WITH {BASELINE_FORECASTS_SQL},
 m AS ({POINT_METRICS_BODY})
 SELECT system, district, product, algorithm, rmse AS metric_value,
        CAST(row_number() OVER (PARTITION BY system, district, product
@@ -491,7 +491,7 @@ SELECT system, district, product, algorithm, rmse AS metric_value,
 FROM m"""
 
 BEST_PER_METRIC_SQL = f"""
-WITH {REFERENCE_FORECASTS_SQL},
+WITH {BASELINE_FORECASTS_SQL},
 m AS ({POINT_METRICS_BODY}),
 l AS (SELECT system, district, product, algorithm, 'MAE' AS metric_name, mae AS v, mae AS s FROM m
       UNION ALL SELECT system, district, product, algorithm, 'MAPE', mape, mape FROM m
@@ -629,7 +629,7 @@ SELECT system, district, product, sale_date, split, y,
 FROM b"""
 
 RESIDUAL_DIAGNOSTICS_SQL = f"""
-WITH {REFERENCE_FORECASTS_SQL},
+WITH {BASELINE_FORECASTS_SQL},
 e AS (SELECT system, district, product, algorithm, sale_date, y - prediction AS e FROM scored),
 m AS (SELECT *, avg(e) OVER (PARTITION BY system, district, product, algorithm) AS mu,
              lag(e) OVER (PARTITION BY system, district, product, algorithm ORDER BY sale_date) AS pe FROM e)
@@ -641,7 +641,7 @@ SELECT system, district, product, algorithm, count(*) AS n, avg(e) AS mean, stdd
 FROM m GROUP BY ALL"""
 
 RESULTS_TABLE_SQL = f"""
-WITH {REFERENCE_FORECASTS_SQL},
+WITH {BASELINE_FORECASTS_SQL},
 m AS ({POINT_METRICS_BODY}),
 l AS (SELECT system, district, product, algorithm, 'MAE' AS metric_name, mae AS metric_value FROM m
       UNION ALL SELECT system, district, product, algorithm, 'MAPE', mape FROM m
@@ -655,7 +655,7 @@ SELECT l.algorithm, l.system, l.district, l.product, s.first_date, s.last_date,
 FROM l JOIN s USING (system, district, product)"""
 
 REPRESENTATIVE_SERIES_SQL = f"""
-WITH {REFERENCE_FORECASTS_SQL},
+WITH {BASELINE_FORECASTS_SQL},
 m AS ({POINT_METRICS_BODY}),
 r AS (SELECT system, district, product, rmse,
              row_number() OVER (ORDER BY rmse, system, district, product) - 1 AS rank,

@@ -35,7 +35,7 @@ def wavelet_scalogram(spark: SparkSession, data_dir: str, length: int = 128) ->
     return out.select("signal_id", "label", "scale", "b", "period_s", "magnitude")
 
 
-# Reference SQL (DuckDB) for signal_samples_long, used by the tests.
+# DuckDB statement of the result of signal_samples_long, used by the tests.
 SIGNAL_SAMPLES_LONG_SQL = """
 SELECT signal_id, label, CAST(pos AS INTEGER) AS pos, pos / 128.0 AS t, samples[pos + 1] AS value
 FROM (SELECT signal_id, label, samples,
