@@ -454,3 +454,34 @@ def learning_curve(spark: SparkSession, data_dir: str, rounds: int = 100,
         "train_rmse double, valid_rmse double")
     return trees.unionByName(net)
 
+
+
+def pooled_random_forest(spark: SparkSession, data_dir: str, n_trees: int = 100,
+                         max_depth: int = 8) -> DataFrame:
+    """One MLlib random forest trained on all series at once (the pooled scope).
+
+    The series key enters as an indexed categorical feature beside the lagged
+    predictive features, so the forest is fitted by MLlib's distributed
+    trainer rather than one task per series. Rows with a missing lagged
+    feature (each series' first row) are left out. Predictions for every
+    test and holdout row.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
+
+    frame, xcols = model_frame(spark, data_dir)
+    rows = frame.dropna(subset=xcols).withColumn(
+        "series_key", F.concat_ws("\u0001", *SERIES))
+    n_series = rows.select("series_key").distinct().count()
+    pipe = Pipeline(stages=[
+        StringIndexer(inputCol="series_key", outputCol="series_ix", handleInvalid="keep",
+                      stringOrderType="alphabetAsc"),
+        VectorAssembler(inputCols=["series_ix", *xcols], outputCol="features"),
+        RandomForestRegressor(labelCol="y", featuresCol="features", numTrees=n_trees,
+                              maxDepth=max_depth, seed=FOREST_SEED,
+                              maxBins=max(32, n_series + 1)),
+    ])
+    model = pipe.fit(rows.filter(F.col("split") == "train"))
+    scored = model.transform(rows.filter(F.col("split") != "train"))
+    return scored.select(*CELL, "split", "y", "prediction")

@@ -168,3 +168,14 @@ def test_recurrent_cell_gradients_match_numerical_derivatives():
             up[i][j] += 1e-6
             dn[i][j] -= 1e-6
             assert abs((loss(up) - loss(dn)) / 2e-6 - grads[i][j]) < 1e-6
+
+
+def test_pooled_forest_predicts_every_scored_row(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from tempora.plans import sales_models
+
+    out = sales_models.pooled_random_forest(spark, small_dir, n_trees=10, max_depth=4)
+    frame, xcols = sales_models.model_frame(spark, small_dir)
+    want = frame.dropna(subset=xcols).filter(F.col("split") != "train").count()
+    assert out.count() == want and out.filter(F.col("prediction").isNull()).count() == 0
