@@ -90,18 +90,22 @@ def grow_tree(B: np.ndarray, y: np.ndarray, n_bins: list[int], max_depth: int =
     n, p = B.shape
     w = np.ones(n) if weights is None else np.asarray(weights, dtype=float)
     wy = w * y
-    feat, thr, left, right = [-1], [-1], [-1], [-1]
+    cap = 2 ** (max_depth + 1)
+    feat = np.full(cap, -1, dtype=np.int64)
+    thr = np.full(cap, -1, dtype=np.int64)
+    left = np.full(cap, -1, dtype=np.int64)
+    right = np.full(cap, -1, dtype=np.int64)
+    val = np.zeros(cap)
     tot_w, tot_s = w.sum(), wy.sum()
-    val = [float(tot_s / tot_w) if tot_w > 0 else 0.0]
-    level_nodes = np.array([0])              # global ids of the nodes being split
+    val[0] = tot_s / tot_w if tot_w > 0 else 0.0
+    used = 1
+    level_nodes = np.array([0])              # ids of the nodes being split
     row_node = np.zeros(n, dtype=np.int64)   # position of each row's node in level_nodes
     active = w > 0
     for _depth in range(max_depth):
         k = len(level_nodes)
-        if k == 0:
-            break
         rows = np.nonzero(active)[0]
-        if len(rows) == 0:
+        if k == 0 or len(rows) == 0:
             break
         rn = row_node[rows]
         node_s = np.bincount(rn, weights=wy[rows], minlength=k)
@@ -113,6 +117,8 @@ def grow_tree(B: np.ndarray, y: np.ndarray, n_bins: list[int], max_depth: int =
             parent = np.where(node_c > 0, node_s * node_s / node_c, 0.0)
             for j in range(p):
                 nb = n_bins[j]
+                if nb < 2:
+                    continue
                 comb = rn * nb + B[rows, j]
                 s = np.bincount(comb, weights=wy[rows], minlength=k * nb).reshape(k, nb)
                 c = np.bincount(comb, weights=w[rows], minlength=k * nb).reshape(k, nb)
@@ -121,51 +127,47 @@ def grow_tree(B: np.ndarray, y: np.ndarray, n_bins: list[int], max_depth: int =
                 ok = (cc >= min_leaf) & (rc >= min_leaf)
                 gain = cs * cs / cc + (node_s[:, None] - cs) ** 2 / rc - parent[:, None]
                 gain = np.where(ok, gain, -np.inf)
-                if gain.shape[1] == 0:
-                    continue
                 t = np.argmax(gain, axis=1)
                 g = gain[np.arange(k), t]
                 better = g > best_gain + 1e-12
                 best_gain = np.where(better, g, best_gain)
                 best_feat = np.where(better, j, best_feat)
                 best_thr = np.where(better, t, best_thr)
-        split = best_feat >= 0
-        if not split.any():
+        split = np.nonzero(best_feat >= 0)[0]
+        m = len(split)
+        if m == 0:
             break
+        nodes = level_nodes[split]
+        feat[nodes] = best_feat[split]
+        thr[nodes] = best_thr[split]
+        left_ids = used + 2 * np.arange(m)
+        left[nodes] = left_ids
+        right[nodes] = left_ids + 1
+        used += 2 * m
+        if gains is not None:
+            np.add.at(gains, best_feat[split], best_gain[split])
         child_pos = np.full((k, 2), -1)
-        next_nodes = []
-        for i in np.nonzero(split)[0]:
-            node = int(level_nodes[i])
-            j = int(best_feat[i])
-            if gains is not None:
-                gains[j] += best_gain[i]
-            feat[node], thr[node] = j, int(best_thr[i])
-            for side in (0, 1):
-                feat.append(-1); thr.append(-1); left.append(-1); right.append(-1); val.append(0.0)
-                cid = len(val) - 1
-                if side == 0:
-                    left[node] = cid
-                else:
-                    right[node] = cid
-                child_pos[i, side] = len(next_nodes)
-                next_nodes.append(cid)
+        child_pos[split, 0] = 2 * np.arange(m)
+        child_pos[split, 1] = 2 * np.arange(m) + 1
+        next_nodes = np.empty(2 * m, dtype=np.int64)
+        next_nodes[0::2] = left_ids
+        next_nodes[1::2] = left_ids + 1
         # move rows to children; rows of unsplit nodes leave the active set
-        rsplit = split[rn]
+        rsplit = best_feat[rn] >= 0
         go_right = np.zeros(len(rows), dtype=np.int64)
         sel = np.nonzero(rsplit)[0]
         go_right[sel] = (B[rows[sel], best_feat[rn[sel]]] > best_thr[rn[sel]]).astype(np.int64)
         new_pos = np.where(rsplit, child_pos[rn, go_right], -1)
         active[rows[~rsplit]] = False
         row_node[rows[rsplit]] = new_pos[rsplit]
-        level_nodes = np.asarray(next_nodes)
         rows2 = rows[rsplit]
-        cs_ = np.bincount(new_pos[rsplit], weights=wy[rows2], minlength=len(next_nodes))
-        cc_ = np.bincount(new_pos[rsplit], weights=w[rows2], minlength=len(next_nodes))
-        for pos, cid in enumerate(next_nodes):
-            val[cid] = float(cs_[pos] / cc_[pos]) if cc_[pos] > 0 else 0.0
-    return Tree(np.asarray(feat, dtype=np.int64), np.asarray(thr, dtype=np.int64),
-                np.asarray(left, dtype=np.int64), np.asarray(right, dtype=np.int64),
-                np.asarray(val, dtype=float))
+        cs_ = np.bincount(new_pos[rsplit], weights=wy[rows2], minlength=2 * m)
+        cc_ = np.bincount(new_pos[rsplit], weights=w[rows2], minlength=2 * m)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            val[next_nodes] = np.where(cc_ > 0, cs_ / cc_, 0.0)
+        level_nodes = next_nodes
+    return Tree(feat[:used].copy(), thr[:used].copy(), left[:used].copy(), right[:used].copy(),
+                val[:used].copy())
 
 
 @dataclass
