@@ -257,3 +257,14 @@ def backtest_store(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     append_scores(batch, store, 2)
     return read_scores(spark, store, "diff", "rmse_naive", True).select(
         "tag", "measure", "transformed", "coin", "append_no", "value")
+
+
+# DuckDB statement of the result of backtest_store, used by the tests
+BACKTEST_STORE_SQL = """
+WITH c AS (SELECT coin, price_date, CAST(close AS DOUBLE) AS y, count(*) OVER (PARTITION BY coin) AS n
+           FROM coin_prices),
+d AS (SELECT *, y - lag(y) OVER (PARTITION BY coin ORDER BY price_date) AS d1 FROM c),
+e AS (SELECT *, d1 - lag(d1) OVER (PARTITION BY coin ORDER BY price_date) AS d2 FROM d),
+s AS (SELECT coin, sqrt(avg(d2 * d2)) AS value FROM e WHERE n >= 3 GROUP BY coin)
+SELECT 'diff' AS tag, 'rmse_naive' AS measure, true AS transformed, coin, CAST(a AS INTEGER) AS append_no, value
+FROM s CROSS JOIN (VALUES (1), (2)) t(a)"""

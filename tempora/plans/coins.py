@@ -235,3 +235,52 @@ SELECT coin, price_date, inputs, label FROM (
                                            ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS inputs,
          row_number() OVER (PARTITION BY coin ORDER BY price_date) AS r FROM coin_prices)
 WHERE r > 7"""
+
+INVERSE_DIFFERENCE_SQL = """
+SELECT coin, price_date, CAST(k AS INTEGER) AS k, CAST(close AS DOUBLE) AS rebuilt
+FROM coin_prices CROSS JOIN (VALUES (1), (7)) t(k)"""
+
+DETREND_SQL = """
+WITH c AS (SELECT coin, price_date, CAST(close AS DOUBLE) AS y,
+                  row_number() OVER (PARTITION BY coin ORDER BY price_date) AS r,
+                  count(*) OVER (PARTITION BY coin) AS n FROM coin_prices),
+t AS (SELECT *, CASE WHEN r > 3 AND r <= n - 3 THEN avg(y) OVER (PARTITION BY coin ORDER BY price_date
+                     ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) END AS trend FROM c WHERE n >= 13),
+e AS (SELECT coin,
+             regr_slope(CASE WHEN r BETWEEN 4 AND 10 THEN trend END, CASE WHEN r BETWEEN 4 AND 10 THEN r END) AS bl,
+             regr_intercept(CASE WHEN r BETWEEN 4 AND 10 THEN trend END, CASE WHEN r BETWEEN 4 AND 10 THEN r END) AS al,
+             regr_slope(CASE WHEN r BETWEEN n - 9 AND n - 3 THEN trend END,
+                        CASE WHEN r BETWEEN n - 9 AND n - 3 THEN r END) AS br,
+             regr_intercept(CASE WHEN r BETWEEN n - 9 AND n - 3 THEN trend END,
+                            CASE WHEN r BETWEEN n - 9 AND n - 3 THEN r END) AS ar
+      FROM t GROUP BY coin),
+x AS (SELECT t.coin, t.price_date, t.y,
+             CASE WHEN t.trend IS NOT NULL THEN t.trend WHEN t.r <= 3 THEN e.al + e.bl * t.r
+                  ELSE e.ar + e.br * t.r END AS trend_ext
+      FROM t JOIN e USING (coin))
+SELECT coin, price_date, trend_ext, y - trend_ext AS detrended FROM x"""
+
+DIFFERENCING_SCAN_SQL = """
+WITH c AS (SELECT coin, price_date, CAST(close AS DOUBLE) AS y FROM coin_prices),
+z0 AS (SELECT coin, price_date, d.diff_lag,
+              CASE WHEN d.diff_lag = 0 THEN y
+                   ELSE y - lag(y, 1) OVER (PARTITION BY coin, d.diff_lag ORDER BY price_date) END AS z1
+       FROM c CROSS JOIN (VALUES (0)) d(diff_lag)),
+zz AS (SELECT coin, price_date, d.diff_lag,
+              y - CASE d.diff_lag WHEN 1 THEN lag(y, 1) OVER w WHEN 2 THEN lag(y, 2) OVER w
+                                  WHEN 3 THEN lag(y, 3) OVER w WHEN 4 THEN lag(y, 4) OVER w END AS z
+       FROM c CROSS JOIN (VALUES (1), (2), (3), (4)) d(diff_lag)
+       WINDOW w AS (PARTITION BY coin, d.diff_lag ORDER BY price_date)),
+z AS (SELECT coin, price_date, diff_lag, z1 AS z FROM z0 UNION ALL SELECT * FROM zz),
+s AS (SELECT *, row_number() OVER (PARTITION BY coin, diff_lag ORDER BY price_date) AS r,
+             avg(z) OVER (PARTITION BY coin, diff_lag) AS m, count(*) OVER (PARTITION BY coin, diff_lag) AS n,
+             min(z) OVER (PARTITION BY coin, diff_lag) = max(z) OVER (PARTITION BY coin, diff_lag) AS const
+      FROM z WHERE z IS NOT NULL),
+p AS (SELECT a.coin, a.diff_lag, k.k, sum((a.z - a.m) * (b.z - b.m)) AS num, any_value(a.const) AS const
+      FROM s a CROSS JOIN (SELECT unnest(range(1, 21)) AS k) k
+      JOIN s b ON b.coin = a.coin AND b.diff_lag = a.diff_lag AND b.r = a.r - k.k GROUP BY ALL),
+d0 AS (SELECT coin, diff_lag, sum((z - m) * (z - m)) AS den, any_value(n) AS n FROM s GROUP BY ALL)
+SELECT p.coin, CAST(p.diff_lag AS INTEGER) AS diff_lag, CAST(p.k AS INTEGER) AS k,
+       CASE WHEN NOT p.const AND d0.den > 0 THEN p.num / d0.den END AS acf,
+       CASE WHEN p.const THEN 0.0 ELSE sqrt(d0.den / d0.n) END AS sd
+FROM p JOIN d0 USING (coin, diff_lag)"""

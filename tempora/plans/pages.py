@@ -186,3 +186,29 @@ SELECT CAST(strptime(substr(col, 7), '%Y_%m_%d') AS DATE) AS ts,
        count(*) FILTER (WHERE v IS NOT NULL AND NOT isnan(v)) AS present,
        (SELECT count(*) FROM page_views) - count(*) FILTER (WHERE v IS NOT NULL AND NOT isnan(v)) AS missing
 FROM l GROUP BY col"""
+
+PAGE_LANGUAGE_TOTALS_SQL = """
+WITH a AS (SELECT page, regexp_matches(page, '^(.*)_([^_]*)_([^_]*)_([^_]*)$') AS ok,
+                  regexp_extract(page, '^(.*)_([^_]*)_([^_]*)_([^_]*)$', 2) AS host,
+                  regexp_extract(page, '^(.*)_([^_]*)_([^_]*)_([^_]*)$', 3) AS access,
+                  regexp_extract(page, '^(.*)_([^_]*)_([^_]*)_([^_]*)$', 4) AS agent FROM page_views),
+c AS (SELECT page,
+             coalesce(CASE WHEN ok AND ends_with(host, '.encyclo.example') THEN split_part(host, '.', 1) END,
+                      'other') AS language,
+             CASE WHEN ok AND contains(agent, 'spider') THEN 'spider'
+                  WHEN ok AND contains(access, 'desktop') THEN 'desktop'
+                  WHEN ok AND contains(access, 'mobile') THEN 'mobile_web' ELSE 'all_access' END AS agent_class
+      FROM a),
+g AS (SELECT language, agent_class, count(*) AS pages FROM c GROUP BY ALL),
+d AS (SELECT CAST(strptime(substr(column_name, 7), '%Y_%m_%d') AS DATE) AS ts
+      FROM information_schema.columns WHERE table_name = 'page_views' AND column_name LIKE 'views_%'),
+l AS (UNPIVOT page_views ON COLUMNS('^views_') INTO NAME col VALUE v),
+v AS (SELECT c.language, c.agent_class, CAST(strptime(substr(l.col, 7), '%Y_%m_%d') AS DATE) AS ts,
+             sum(l.v) AS total_views, count(l.v) AS active_pages
+      FROM l JOIN c USING (page) GROUP BY ALL)
+SELECT g.language, g.agent_class, d.ts, coalesce(v.total_views, 0.0) AS total_views,
+       coalesce(v.active_pages, 0) AS active_pages, g.pages
+FROM g CROSS JOIN d LEFT JOIN v ON v.language = g.language AND v.agent_class = g.agent_class AND v.ts = d.ts"""
+
+SELECT_BY_PATTERN_SQL = """
+SELECT page, COLUMNS('^views_2016_03_[0-9]{2}$') FROM page_views"""

@@ -662,3 +662,49 @@ r AS (SELECT system, district, product, rmse,
              count(*) OVER () AS big_n FROM m WHERE algorithm = 'naive')
 SELECT system, district, product, rank, rmse FROM r
 WHERE big_n <= 20 OR rank IN (SELECT CAST(floor(i * (big_n - 1) / 19) AS BIGINT) FROM range(0, 20) t(i))"""
+
+KERNEL_DENSITY_SQL = f"""
+WITH {PANEL_SQL},
+v AS (SELECT product, y FROM panel WHERE y IS NOT NULL),
+st AS (SELECT product, count(*) AS n, stddev_samp(y) * pow(count(*), -0.2) AS h, min(y) AS lo, max(y) AS hi
+       FROM v GROUP BY ALL HAVING stddev_samp(y) * pow(count(*), -0.2) > 0),
+g AS (SELECT product, n, h, lo, hi, unnest(range(0, 200)) AS g FROM st),
+gx AS (SELECT *, CASE WHEN g = 199 THEN hi ELSE lo + g * (hi - lo) / 199 END AS x FROM g)
+SELECT gx.product, CAST(gx.g AS INTEGER) AS g, gx.x, gx.h AS bandwidth,
+       sum(exp(-0.5 * pow((gx.x - v.y) / gx.h, 2))) / (gx.n * gx.h * sqrt(2 * pi())) AS density
+FROM gx JOIN v USING (product) GROUP BY gx.product, gx.g, gx.x, gx.h, gx.n"""
+
+ALGORITHM_SUMMARY_SQL = f"""
+WITH {BASELINE_FORECASTS_SQL},
+m AS ({POINT_METRICS_BODY}),
+l AS (SELECT system, district, product, algorithm, 'MAE' AS metric_name, mae AS v FROM m
+      UNION ALL SELECT system, district, product, algorithm, 'MAPE', mape FROM m
+      UNION ALL SELECT system, district, product, algorithm, 'MSE', mse FROM m
+      UNION ALL SELECT system, district, product, algorithm, 'RMSE', rmse FROM m
+      UNION ALL SELECT system, district, product, algorithm, 'R2', r2 FROM m),
+d AS (SELECT algorithm, metric_name, count(*) AS n_series, quantile_cont(v, 0.25) AS q1,
+             quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+      FROM l WHERE v IS NOT NULL GROUP BY ALL),
+r AS (SELECT system, district, product, algorithm,
+             row_number() OVER (PARTITION BY system, district, product ORDER BY rmse ASC NULLS LAST,
+                                algorithm) AS rk FROM m),
+w AS (SELECT algorithm, count(*) AS wins FROM r WHERE rk = 1 GROUP BY ALL),
+tot AS (SELECT count(*) AS total FROM r WHERE rk = 1)
+SELECT d.algorithm, d.metric_name, d.n_series, d.q1, d.median, d.q3, coalesce(w.wins, 0) AS wins,
+       coalesce(w.wins, 0) / tot.total AS win_share
+FROM d LEFT JOIN w USING (algorithm) CROSS JOIN tot"""
+
+NULLITY_CORRELATION_SQL = """
+WITH i AS (SELECT CAST(rec_id IS NULL AS DOUBLE) AS rec_id, CAST(system IS NULL AS DOUBLE) AS system,
+                  CAST(sale_date IS NULL AS DOUBLE) AS sale_date, CAST(district IS NULL AS DOUBLE) AS district,
+                  CAST(product IS NULL AS DOUBLE) AS product, CAST(month IS NULL AS DOUBLE) AS month,
+                  CAST(prod_sales IS NULL OR isnan(prod_sales) AS DOUBLE) AS prod_sales,
+                  CAST(prod_stock IS NULL OR isnan(prod_stock) AS DOUBLE) AS prod_stock,
+                  CAST(loaded_at IS NULL AS DOUBLE) AS loaded_at FROM fuel_sales),
+l AS (UNPIVOT (SELECT row_number() OVER () AS rid, * FROM i) ON COLUMNS(* EXCLUDE (rid))
+      INTO NAME col VALUE v),
+k AS (SELECT col FROM l GROUP BY col HAVING min(v) <> max(v))
+SELECT a.col AS col_a, b.col AS col_b, covar_pop(a.v, b.v) / (stddev_pop(a.v) * stddev_pop(b.v)) AS corr
+FROM l a JOIN l b ON a.rid = b.rid AND a.col < b.col
+WHERE a.col IN (SELECT col FROM k) AND b.col IN (SELECT col FROM k)
+GROUP BY a.col, b.col"""

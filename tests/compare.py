@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 import os
 
@@ -19,12 +20,16 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return pd.DataFrame(cur.fetchall(), columns=cols)
 
 
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (np.floating,)):
@@ -35,7 +40,9 @@ def _norm(v):
         return bool(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
-    if isinstance(v, (list, np.ndarray)):
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        return _norm(v.item())
+    if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if v is pd.NaT or v is pd.NA:
         return None
