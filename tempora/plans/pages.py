@@ -212,3 +212,21 @@ FROM g CROSS JOIN d LEFT JOIN v ON v.language = g.language AND v.agent_class = g
 
 SELECT_BY_PATTERN_SQL = """
 SELECT page, COLUMNS('^views_2016_03_[0-9]{2}$') FROM page_views"""
+
+# Long panel with missing cells kept: missing views travel through the unpivot
+# as NaN and come back as NULL.
+PAGE_LONG_SQL = """
+l AS (SELECT page, CAST(strptime(substr(col, 7), '%Y_%m_%d') AS DATE) AS ts,
+             CASE WHEN isnan(v) THEN NULL ELSE v END AS views
+      FROM (UNPIVOT (SELECT page, COALESCE(COLUMNS('^views_'), 'NaN'::DOUBLE) FROM page_views)
+            ON COLUMNS('^views_') INTO NAME col VALUE v))"""
+
+MOVING_AVERAGE_BANDS_SQL = f"""
+WITH {PAGE_LONG_SQL},
+m AS (SELECT *, row_number() OVER (PARTITION BY page ORDER BY ts) AS r,
+             CASE WHEN count(views) OVER (PARTITION BY page ORDER BY ts ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) = 7
+                  THEN avg(views) OVER (PARTITION BY page ORDER BY ts ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+             END AS ma FROM l),
+e AS (SELECT *, CASE WHEN r > 7 THEN views - ma END AS e FROM m),
+s AS (SELECT *, avg(abs(e)) OVER (PARTITION BY page) AS mae, stddev_pop(e) OVER (PARTITION BY page) AS sig FROM e)
+SELECT page, ts, views, ma, ma - (mae + 1.96 * sig) AS lower, ma + (mae + 1.96 * sig) AS upper FROM s"""
