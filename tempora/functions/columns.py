@@ -89,3 +89,23 @@ def agent_class(access: Column, agent: Column) -> Column:
             .when(access.contains("desktop"), F.lit("desktop"))
             .when(access.contains("mobile"), F.lit("mobile_web"))
             .otherwise(F.lit("all_access")))
+
+
+def momentum_difference(c: Column | str, lagged: Column) -> Column:
+    """Momentum as a difference, y[t] - y[t-k]; ``lagged`` is y[t-k] (a ``lag`` column)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return c - lagged
+
+
+def coerce(c: Column | str, type_name: str, date_format: str | None = None) -> Column:
+    """Parse text into a number or date; values that do not parse become null.
+
+    NaN in floating results also becomes null.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    if type_name == "date":
+        return F.try_to_date(c, F.lit(date_format)) if date_format else c.try_cast("date")
+    if type_name == "timestamp":
+        return F.try_to_timestamp(c, F.lit(date_format)) if date_format else c.try_cast("timestamp")
+    out = c.try_cast(type_name)
+    return nan_to_null(out) if type_name in ("double", "float") else out

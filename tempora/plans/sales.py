@@ -708,3 +708,16 @@ SELECT a.col AS col_a, b.col AS col_b, covar_pop(a.v, b.v) / (stddev_pop(a.v) *
 FROM l a JOIN l b ON a.rid = b.rid AND a.col < b.col
 WHERE a.col IN (SELECT col FROM k) AND b.col IN (SELECT col FROM k)
 GROUP BY a.col, b.col"""
+
+
+def one_hot_codes(df: DataFrame, column: str, prefix: str | None = None) -> DataFrame:
+    """One 0/1 column per distinct value of ``column`` (alphabetical), all levels kept.
+
+    The distinct values are gathered first (a key column has few values
+    compared with rows); the indicator columns are native expressions.
+    """
+    values = [r[0] for r in df.select(column).filter(F.col(column).isNotNull()).distinct()
+              .orderBy(column).collect()]
+    prefix = prefix or column
+    return df.select("*", *[(F.col(column) == v).cast("int").alias(f"{prefix}_{i}")
+                            for i, v in enumerate(values)])
