@@ -128,8 +128,12 @@ def scan_csv_tree(spark: SparkSession, root: str, schema: T.StructType,
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
-                partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
-    """Write a result table (Parquet by default, CSV with a header on request)."""
+                partition_by: list[str] | None = None, mode: str = "errorifexists") -> str:
+    """Write a result table (Parquet by default, CSV with a header on request).
+
+    By default the write fails when ``path`` exists, so existing data is
+    never replaced; ``mode="append"`` adds to a table.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
