@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tempora.operators import arima as ar
 from tempora.operators import forecasting as fc
+from tempora.operators.attach import with_settings
 from tempora.operators.windows import series_window, whole_series
 from tempora.plans.coins import KEYS, TS, closes
 from tempora.session import run_dir
@@ -158,12 +159,16 @@ def order_search_scores(y: np.ndarray, order: ar.Order, test_days: int = 714,
     return math.sqrt(float(np.mean(e * e)))
 
 
+GRID_TYPES = {"family": "string", "config": "string", "p": "int", "d": "int", "q": "int",
+              "trend": "string"}
+
+
 def coin_order_search(spark: SparkSession, data_dir: str, test_days: int = 714,
                       top: int = 3) -> DataFrame:
     """Grid-search ARIMA and seasonal ARIMA orders by weekly walk-forward RMSE; keep the best 3.
 
-    Configurations become rows (a broadcast grid crossed with the eligible
-    coins) and each (coin, configuration) is one grouped-map task, so the
+    Configurations become rows (each eligible coin's rows are copied once per
+    configuration of a literal grid) and each (coin, configuration) is one grouped-map task, so the
     search spreads over the cluster. A configuration that fails to fit is
     dropped, as in the original search.
     """
@@ -172,9 +177,12 @@ def coin_order_search(spark: SparkSession, data_dir: str, test_days: int = 714,
     eligible = c.join(n.filter(F.col("_n") >= test_days + 7 * 20), "coin")
     grid_rows = [("arima", o.label(), o.p, o.d, o.q, o.trend) for o in ARIMA_GRID] + \
                 [("sarima", o.label(), o.p, o.d, o.q, o.trend) for o in SARIMA_GRID]
-    grid = spark.createDataFrame(grid_rows, "family string, config string, p int, d int, q int, "
-                                            "trend string").dropDuplicates(["config"])
-    work = eligible.crossJoin(F.broadcast(grid))
+    grid, seen = [], set()
+    for row in grid_rows:
+        if row[1] not in seen:
+            seen.add(row[1])
+            grid.append(dict(zip(GRID_TYPES, row)))
+    work = with_settings(eligible, GRID_TYPES, grid)
     fields = [T.StructField("rmse", T.DoubleType()), T.StructField("status", T.StringType())]
 
     def fn(kv, pdf):

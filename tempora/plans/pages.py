@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.operators import profile as pr
+from tempora.operators.attach import scalar_struct, with_settings
 from tempora.operators.windows import series_window, trailing_mean, whole_series
 from tempora.session import run_dir
 from tempora.sources import pages as pg
@@ -80,8 +81,7 @@ def exponential_smoothing_long(long: DataFrame, keys: list[str], ts: str, y: str
     w = series_window(keys, ts)
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     d = long.withColumn("_j", F.count(y).over(run) - 1)
-    d = d.crossJoin(F.broadcast(long.sparkSession.createDataFrame(
-        [(float(a),) for a in alphas], "alpha double")))
+    d = with_settings(d, {"alpha": "double"}, [{"alpha": float(a)} for a in alphas])
     wa = Window.partitionBy(*keys, "alpha").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
     q = 1 - F.col("alpha")
     first = F.first(F.col(y), ignorenulls=True).over(wa)
@@ -117,9 +117,8 @@ def moving_average_bands(spark: SparkSession, data_dir: str, window: int = 7,
 
 def median_forecast(long: DataFrame, days: int = 56) -> DataFrame:
     """Per page, the median of its non-null views over the last ``days`` days (0 if none)."""
-    last = long.agg(F.max("ts").alias("_end"))
-    recent = long.crossJoin(last).filter(
-        (F.col("ts") > F.date_sub(F.col("_end"), days)) & F.col("views").isNotNull())
+    end = scalar_struct(long.agg(F.max("ts").alias("end")))["end"]
+    recent = long.filter((F.col("ts") > F.date_sub(end, days)) & F.col("views").isNotNull())
     med = recent.groupBy("page").agg(F.percentile("views", 0.5).alias("visits"))
     pages = long.select("page").distinct()
     return pages.join(med, "page", "left").select(
@@ -149,9 +148,8 @@ def auto_arima(spark: SparkSession, data_dir: str, d: int = 1, h: int = 7) -> Da
 
     long = pg.page_views_long(wide(spark, data_dir)).select("page", "ts", "views")
     out = fc.auto_forecast(long, ["page"], "ts", "views", d=d, max_p=3, max_q=3, h=h)
-    last = long.agg(F.max("ts").alias("_last"))
-    return out.crossJoin(F.broadcast(last)).withColumn(
-        "forecast_date", F.date_add("_last", F.coalesce(F.col("h"), F.lit(0)))).drop("_last")
+    last = scalar_struct(long.agg(F.max("ts").alias("last")))["last"]
+    return out.withColumn("forecast_date", F.date_add(last, F.coalesce(F.col("h"), F.lit(0))))
 
 
 # ---------------------------------------------------------------------------

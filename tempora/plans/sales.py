@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tempora.functions.columns import date_to_int, day_type, ln_pos, log10_pos, weekday_flag
 from tempora.operators import evaluate as ev
 from tempora.operators import profile as pr
+from tempora.operators.attach import with_scalars
 from tempora.operators.windows import (fill_forward_backward as ffill_bfill, interpolate_linear
                                        as interp, series_window, whole_series)
 from tempora.session import run_dir
@@ -291,7 +292,7 @@ def algorithm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     winners = ranked.filter(F.col("rank") == 1)
     wins = winners.groupBy("algorithm").agg(F.count(F.lit(1)).alias("wins"))
     n_won = winners.agg(F.count(F.lit(1)).alias("_total"))
-    out = dist.join(wins, "algorithm", "left").crossJoin(n_won)
+    out = with_scalars(dist.join(wins, "algorithm", "left"), n_won)
     return out.select("algorithm", "metric_name", F.col("n_series").cast("long"), "q1", "median",
                       "q3", F.coalesce(F.col("wins"), F.lit(0)).cast("long").alias("wins"),
                       F.try_divide(F.coalesce(F.col("wins"), F.lit(0)).cast("double"),

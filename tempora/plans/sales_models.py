@@ -21,6 +21,7 @@ from tempora.operators import arima as ar
 from tempora.operators import evaluate as ev
 from tempora.operators import forecasting as fc
 from tempora.operators import trees as tr
+from tempora.operators.attach import with_settings
 from tempora.operators.indicators import indicator_table
 from tempora.operators.windows import series_window, whole_series
 from tempora.plans.sales import eligibility
@@ -149,16 +150,17 @@ def _cv_r2(X: np.ndarray, y: np.ndarray, depth: int, rounds: int, folds: int = 6
 def tune_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid-search depth, leaf budget and rounds per series by 6-fold R2, then refit the best.
 
-    Candidates are broadcast rows crossed with the series' training rows, so
-    every (series, candidate) is its own task. The leaf budget caps depth at
+    Each training row is copied once per candidate (a literal grid, no join),
+    so every (series, candidate) is its own task. The leaf budget caps depth at
     ceil(log2 leaves).
     """
     frame, xcols = model_frame(spark, data_dir)
-    grid = spark.createDataFrame(
-        [(i, d, leaves, n, min(d, math.ceil(math.log2(leaves)))) for i, (d, leaves, n)
-         in enumerate(TUNE_GRID)], "cand int, max_depth int, num_leaves int, n_estimators int, eff_depth int")
+    grid = [{"cand": i, "max_depth": d, "num_leaves": leaves, "n_estimators": n,
+             "eff_depth": min(d, math.ceil(math.log2(leaves)))}
+            for i, (d, leaves, n) in enumerate(TUNE_GRID)]
     train = frame.filter(F.col("split") == "train")
-    work = train.crossJoin(F.broadcast(grid))
+    work = with_settings(train, {"cand": "int", "max_depth": "int", "num_leaves": "int",
+                                 "n_estimators": "int", "eff_depth": "int"}, grid)
     fields = [T.StructField("max_depth", T.IntegerType()), T.StructField("num_leaves", T.IntegerType()),
               T.StructField("n_estimators", T.IntegerType()), T.StructField("cv_r2", T.DoubleType())]
 
@@ -282,8 +284,7 @@ STAGE_FIELDS = [T.StructField("kind", T.StringType()), T.StructField("sale_date"
 
 def train_stage(frame: DataFrame, xcols: list[str], algorithms: list[str]) -> DataFrame:
     """One task per (series, algorithm): predictions for every row plus one model row."""
-    algos = frame.sparkSession.createDataFrame([(a,) for a in algorithms], "algorithm string")
-    work = frame.crossJoin(F.broadcast(algos))
+    work = with_settings(frame, {"algorithm": "string"}, [{"algorithm": a} for a in algorithms])
 
     def fn(kv, pdf):
         start = time.time()
