@@ -448,7 +448,7 @@ def learning_curve(spark: SparkSession, data_dir: str, rounds: int = 100,
 
     win = sales_windows(spark, data_dir)
     _w, hist = nn.train(win.filter(F.col("split") == "train"), STEPS, 1, n_hidden=32, rounds=epochs,
-                        kind="rnn", steps=STEPS, valid=win.filter(F.col("split") == "test"))
+                        kind="lstm", steps=STEPS, valid=win.filter(F.col("split") == "test"))
     net = spark.createDataFrame(
         [(None, None, None, "network", int(r), float(a), None if b != b else float(b)) for r, a, b in hist],
         "system string, district string, product string, model string, round int, "
