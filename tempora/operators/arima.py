@@ -9,8 +9,14 @@ and configuration), so they stay small and dependency-free:
   (OLS on lags). Models with moving-average terms use the two-stage
   Hannan-Rissanen regression: a long autoregression supplies residual
   estimates, then the series is regressed on its own lags and lagged
-  residuals. Seasonal AR and MA terms enter as additional lags m, 2m, ...
-  (additive subset lags, not the multiplicative product polynomial).
+  residuals.
+- Seasonal models are multiplicative, phi(B) Phi(B^m) w_t = c + theta(B)
+  Theta(B^m) e_t. Their second stage is bilinear in the two polynomial pairs
+  and is solved by alternating least squares: with the seasonal pair fixed
+  the non-seasonal pair is a linear regression on the seasonally filtered
+  series, and the other way round. Each step lowers the same sum of squares.
+  The fitted model keeps the expanded product polynomials, so residuals,
+  forecasts and psi-weights treat both forms alike.
 - Trend: 'n' none, 'c' constant, 't' linear time, 'ct' both, on the
   differenced series.
 - Intervals: forecast standard errors from the psi-weights of the full
@@ -73,7 +79,10 @@ class Fit:
     extra: dict = field(default_factory=dict)
 
     def n_params(self) -> int:
-        return len(self.ar) + len(self.ma) + ("c" in self.order.trend) + ("t" in self.order.trend)
+        o = self.order
+        if "structural" in self.extra:
+            return o.p + o.q + o.sp + o.sq + ("c" in o.trend) + ("t" in o.trend)
+        return len(self.ar) + len(self.ma) + ("c" in o.trend) + ("t" in o.trend)
 
 
 def difference(y: np.ndarray, d: int, sd: int = 0, m: int = 0) -> np.ndarray:
@@ -136,6 +145,8 @@ def fit(y: np.ndarray, order: Order) -> Fit:
     if not np.all(np.isfinite(y)):
         raise ValueError("series has missing values")
     w = difference(y, order.d, order.sd, order.m)
+    if order.m > 1 and (order.sp or order.sq):
+        return _fit_seasonal(y, w, order)
     ar_l, ma_l = order.ar_lags(), order.ma_lags()
     n = len(w)
     k_trend = ("c" in order.trend) + ("t" in order.trend)
@@ -144,11 +155,7 @@ def fit(y: np.ndarray, order: Order) -> Fit:
         start0 = long_p
         if n - start0 < long_p + 5:
             raise ValueError("series too short for the moving-average stage")
-        X0 = np.column_stack(_trend_cols(n, start0, "c") + [_lagmat(w, list(range(1, long_p + 1)),
-                                                                    start0)])
-        b0, *_ = np.linalg.lstsq(X0, w[start0:], rcond=None)
-        ehat = np.zeros(n)
-        ehat[start0:] = w[start0:] - X0 @ b0
+        ehat = _long_ar_residuals(w, long_p)
         start = start0 + max(ma_l + ar_l + [0])
     else:
         ehat = None
@@ -178,6 +185,13 @@ def fit(y: np.ndarray, order: Order) -> Fit:
     ar = {k: float(beta[i + j]) for j, k in enumerate(ar_l)}
     i += len(ar_l)
     ma = {k: float(beta[i + j]) for j, k in enumerate(ma_l)}
+    return _finish(y, w, order, ar, ma, const, slope, n_coef)
+
+
+def _finish(y: np.ndarray, w: np.ndarray, order: Order, ar: dict[int, float],
+            ma: dict[int, float], const: float, slope: float, n_coef: int,
+            extra: dict | None = None) -> Fit:
+    """Residuals, innovation variance and information criteria of estimated coefficients."""
     resid = _residuals(w, ar, ma, const, slope)
     valid = resid[np.isfinite(resid)]
     nobs = len(valid)
@@ -189,7 +203,113 @@ def fit(y: np.ndarray, order: Order) -> Fit:
     k = n_coef + 1
     aic = -2 * loglik + 2 * k
     bic = -2 * loglik + k * math.log(max(nobs, 1))
-    return Fit(order, ar, ma, const, slope, sigma2, loglik, aic, bic, nobs, w, resid, y)
+    return Fit(order, ar, ma, const, slope, sigma2, loglik, aic, bic, nobs, w, resid, y,
+               extra or {})
+
+
+def _long_ar_residuals(w: np.ndarray, long_p: int) -> np.ndarray:
+    """First Hannan-Rissanen stage: residuals of a long autoregression (zero before it starts)."""
+    n = len(w)
+    X0 = np.column_stack(_trend_cols(n, long_p, "c") + [_lagmat(w, list(range(1, long_p + 1)),
+                                                                long_p)])
+    b0, *_ = np.linalg.lstsq(X0, w[long_p:], rcond=None)
+    ehat = np.zeros(n)
+    ehat[long_p:] = w[long_p:] - X0 @ b0
+    return ehat
+
+
+def _apply_lags(x: np.ndarray, coefs: np.ndarray, step: int, sign: float) -> np.ndarray:
+    """x_t + sign * sum_j coefs_j x_{t-(j+1)step}; rows lacking a lag keep only what exists."""
+    out = x.copy()
+    for j, c in enumerate(coefs):
+        k = (j + 1) * step
+        if k < len(x):
+            out[k:] += sign * c * x[:-k]
+    return out
+
+
+def _expand(coefs: np.ndarray, seasonal: np.ndarray, m: int, sign: float) -> dict[int, float]:
+    """Lag coefficients of the product (1 + sign*sum a_i B^i)(1 + sign*sum A_j B^jm)."""
+    a = np.zeros(len(coefs) + 1)
+    a[0], a[1:] = 1.0, sign * coefs
+    b = np.zeros(len(seasonal) * m + 1)
+    b[0] = 1.0
+    for j, c in enumerate(seasonal):
+        b[(j + 1) * m] = sign * c
+    prod = np.convolve(a, b)
+    return {k: float(sign * prod[k]) for k in range(1, len(prod)) if prod[k] != 0.0}
+
+
+def _fit_seasonal(y: np.ndarray, w: np.ndarray, order: Order, max_iter: int = 50,
+                  tol: float = 1e-10) -> Fit:
+    """Multiplicative seasonal ARIMA by Hannan-Rissanen with an alternating second stage."""
+    o, m, n = order, order.m, len(w)
+    span_ar, span_ma = o.p + o.sp * m, o.q + o.sq * m
+    if span_ma:
+        long_p = min(max(span_ar, span_ma, 4) * 2, max(1, n // 4))
+        if n - long_p < long_p + 5:
+            raise ValueError("series too short for the moving-average stage")
+        ehat = _long_ar_residuals(w, long_p)
+        start = long_p + max(span_ar, span_ma)
+    else:
+        ehat = np.zeros(n)
+        start = span_ar
+    k_trend = ("c" in o.trend) + ("t" in o.trend)
+    n_coef = o.p + o.q + o.sp + o.sq + k_trend
+    if n - start <= n_coef + 1:
+        raise ValueError(f"series of {len(y)} rows too short for {o.label()}")
+    trend = _trend_cols(n, start, o.trend)
+    phi, theta = np.zeros(o.p), np.zeros(o.q)
+    sphi, stheta = np.zeros(o.sp), np.zeros(o.sq)
+    const = slope = 0.0
+
+    def solve(x_ar: np.ndarray, x_ma: np.ndarray, n_ar: int, n_ma: int, step: int):
+        cols = list(trend)
+        cols += [x_ar[start - i * step:n - i * step] for i in range(1, n_ar + 1)]
+        cols += [x_ma[start - j * step:n - j * step] for j in range(1, n_ma + 1)]
+        target = x_ar[start:] - x_ma[start:]
+        if not cols:
+            return np.empty(0), float(target @ target)
+        X = np.column_stack(cols)
+        beta, _res, rank, _sv = np.linalg.lstsq(X, target, rcond=None)
+        if rank < X.shape[1]:
+            raise ValueError("collinear design")
+        e = target - X @ beta
+        return beta, float(e @ e)
+
+    def split(beta: np.ndarray, n_ar: int):
+        i, c, t = 0, 0.0, 0.0
+        if "c" in o.trend:
+            c = float(beta[i]); i += 1
+        if "t" in o.trend:
+            t = float(beta[i]); i += 1
+        return c, t, beta[i:i + n_ar], beta[i + n_ar:]
+
+    last = math.inf
+    for _ in range(max_iter):
+        # non-seasonal pair on the seasonally filtered series and residuals
+        v, r = _apply_lags(w, sphi, m, -1.0), _apply_lags(ehat, stheta, m, 1.0)
+        beta, _sse = solve(v, r, o.p, o.q, 1)
+        const, slope, phi, theta = split(beta, o.p)
+        # seasonal pair on the non-seasonally filtered series and residuals
+        s_, u = _apply_lags(w, phi, 1, -1.0), _apply_lags(ehat, theta, 1, 1.0)
+        beta, sse = solve(s_, u, o.sp, o.sq, m)
+        const, slope, sphi, stheta = split(beta, o.sp)
+        if last - sse <= tol * max(sse, 1e-300):
+            break
+        last = sse
+    ar = _expand(phi, sphi, m, -1.0)
+    ma = _expand(theta, stheta, m, 1.0)
+    structural = {}
+    if "c" in o.trend:
+        structural["const"] = const
+    if "t" in o.trend:
+        structural["trend"] = slope
+    structural.update({f"ar.L{i + 1}": float(c) for i, c in enumerate(phi)})
+    structural.update({f"ar.S.L{(i + 1) * m}": float(c) for i, c in enumerate(sphi)})
+    structural.update({f"ma.L{i + 1}": float(c) for i, c in enumerate(theta)})
+    structural.update({f"ma.S.L{(i + 1) * m}": float(c) for i, c in enumerate(stheta)})
+    return _finish(y, w, o, ar, ma, const, slope, n_coef, {"structural": structural})
 
 
 def _poly_mul(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -353,6 +473,9 @@ def stepwise_search(y: np.ndarray, d: int, max_p: int = 3, max_q: int = 3, sd: i
 
 
 def params_map(f: Fit) -> dict[str, float]:
+    """Named coefficients: the factors of a seasonal model, else the lag coefficients."""
+    if "structural" in f.extra:
+        return {**f.extra["structural"], "sigma2": f.sigma2}
     out = {}
     if "c" in f.order.trend:
         out["const"] = f.const

@@ -51,6 +51,37 @@ def test_seasonal_difference_continues_pattern():
     assert np.allclose(yf, expect)
 
 
+def seasonal_arma(n, phi, sphi, theta, stheta, m, seed=0):
+    """(1 - phi B)(1 - sphi B^m) y_t = (1 + theta B)(1 + stheta B^m) e_t, written out."""
+    rng = np.random.default_rng(seed)
+    e = rng.normal(size=n + 300)
+    y = np.zeros(n + 300)
+    for t in range(m + 1, n + 300):
+        y[t] = (phi * y[t - 1] + sphi * y[t - m] - phi * sphi * y[t - m - 1]
+                + e[t] + theta * e[t - 1] + stheta * e[t - m] + theta * stheta * e[t - m - 1])
+    return y[300:]
+
+
+def test_multiplicative_seasonal_factors_recovered():
+    f = ar.fit(seasonal_arma(4000, 0.5, 0.6, 0.0, 0.0, 7, seed=1), ar.Order(1, 0, 0, 1, 0, 0, 7, "n"))
+    p = ar.params_map(f)
+    assert abs(p["ar.L1"] - 0.5) < 0.04 and abs(p["ar.S.L7"] - 0.6) < 0.04
+    # the product term sits at lag m + 1 with coefficient -phi * Phi
+    assert set(f.ar) == {1, 7, 8} and abs(f.ar[8] + p["ar.L1"] * p["ar.S.L7"]) < 1e-12
+    f = ar.fit(seasonal_arma(4000, 0.4, 0.5, 0.3, 0.4, 7, seed=2), ar.Order(1, 0, 1, 1, 0, 1, 7, "n"))
+    p = ar.params_map(f)
+    for name, want in [("ar.L1", 0.4), ("ar.S.L7", 0.5), ("ma.L1", 0.3), ("ma.S.L7", 0.4)]:
+        assert abs(p[name] - want) < 0.1, (name, p[name])
+    assert f.n_params() == 4
+
+
+def test_multiplicative_model_beats_additive_lags_on_its_own_data():
+    y = seasonal_arma(3000, 0.6, 0.7, 0.0, 0.0, 7, seed=5)
+    mult = ar.fit(y, ar.Order(1, 0, 0, 1, 0, 0, 7, "n"))
+    additive = ar.fit(y, ar.Order(7, 0, 0, trend="n"))
+    assert mult.aic < additive.aic
+
+
 def test_stepwise_search_finds_a_good_model():
     best, tried = ar.stepwise_search(arma(800, 0.8, 0.0, seed=3), d=0)
     assert best.order.p >= 1 and tried >= 4
