@@ -102,37 +102,44 @@ def grow_tree(B: np.ndarray, y: np.ndarray, n_bins: list[int], max_depth: int =
     level_nodes = np.array([0])              # ids of the nodes being split
     row_node = np.zeros(n, dtype=np.int64)   # position of each row's node in level_nodes
     active = w > 0
+    nb_max = max([*n_bins, 2])
+    feature_ids = np.arange(p)[None, :]
+    splittable = (np.asarray(n_bins) >= 2)[None, :, None]
     for _depth in range(max_depth):
         k = len(level_nodes)
         rows = np.nonzero(active)[0]
-        if k == 0 or len(rows) == 0:
+        if k == 0 or len(rows) == 0 or p == 0:
             break
         rn = row_node[rows]
         node_s = np.bincount(rn, weights=wy[rows], minlength=k)
         node_c = np.bincount(rn, weights=w[rows], minlength=k)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            parent = np.where(node_c > 0, node_s * node_s / node_c, 0.0)
+            # per-bin sums of every (node, feature, bin) in one pass; features
+            # are padded to the widest bin count, and padded thresholds leave
+            # an empty right side, which the leaf-size rule rules out
+            comb = (rn[:, None] * p + feature_ids) * nb_max + B[rows]
+            s = np.bincount(comb.ravel(), weights=np.repeat(wy[rows], p),
+                            minlength=k * p * nb_max).reshape(k, p, nb_max)
+            c = np.bincount(comb.ravel(), weights=np.repeat(w[rows], p),
+                            minlength=k * p * nb_max).reshape(k, p, nb_max)
+            cs, cc = np.cumsum(s, axis=2)[:, :, :-1], np.cumsum(c, axis=2)[:, :, :-1]
+            rc = node_c[:, None, None] - cc
+            ok = (cc >= min_leaf) & (rc >= min_leaf) & (cc > 0) & (rc > 0) & splittable
+            gain = cs * cs / cc + (node_s[:, None, None] - cs) ** 2 / rc - parent[:, None, None]
+            gain = np.where(ok, gain, -np.inf)
+        # each feature's best threshold, then a scan over features that moves
+        # to a later feature only for a gain larger by more than rounding
+        thr_f = np.argmax(gain, axis=2)
+        gain_f = np.take_along_axis(gain, thr_f[:, :, None], axis=2)[:, :, 0]
         best_gain = np.zeros(k)
         best_feat = np.full(k, -1)
         best_thr = np.full(k, -1)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            parent = np.where(node_c > 0, node_s * node_s / node_c, 0.0)
-            for j in range(p):
-                nb = n_bins[j]
-                if nb < 2:
-                    continue
-                comb = rn * nb + B[rows, j]
-                s = np.bincount(comb, weights=wy[rows], minlength=k * nb).reshape(k, nb)
-                c = np.bincount(comb, weights=w[rows], minlength=k * nb).reshape(k, nb)
-                cs, cc = np.cumsum(s, axis=1)[:, :-1], np.cumsum(c, axis=1)[:, :-1]
-                rc = node_c[:, None] - cc
-                ok = (cc >= min_leaf) & (rc >= min_leaf)
-                gain = cs * cs / cc + (node_s[:, None] - cs) ** 2 / rc - parent[:, None]
-                gain = np.where(ok, gain, -np.inf)
-                t = np.argmax(gain, axis=1)
-                g = gain[np.arange(k), t]
-                better = g > best_gain + 1e-12
-                best_gain = np.where(better, g, best_gain)
-                best_feat = np.where(better, j, best_feat)
-                best_thr = np.where(better, t, best_thr)
+        for j in range(p):
+            better = gain_f[:, j] > best_gain + 1e-12
+            best_gain = np.where(better, gain_f[:, j], best_gain)
+            best_feat = np.where(better, j, best_feat)
+            best_thr = np.where(better, thr_f[:, j], best_thr)
         split = np.nonzero(best_feat >= 0)[0]
         m = len(split)
         if m == 0:

@@ -100,8 +100,9 @@ def cpu_partitions(spark: SparkSession) -> int:
     Adaptive execution merges shuffle partitions that are small in bytes,
     which would put many expensive model fits into one task. Repartitioning
     with an explicit count keeps the work spread; the count follows the
-    cluster's parallelism.
+    cluster's parallelism, with about three tasks per core so that the
+    uneven sizes of hash buckets even out over the cores.
     """
     sc = spark.sparkContext
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(sc.defaultParallelism, min(shuffle, 4 * sc.defaultParallelism))
+    return max(3 * sc.defaultParallelism, min(shuffle, 4 * sc.defaultParallelism))
