@@ -295,15 +295,20 @@ def train_stage(frame: DataFrame, xcols: list[str], algorithms: list[str]) -> Da
             return pd.DataFrame([{"kind": "model", "sale_date": None, "split": None, "y": None,
                                   "prediction": None, "status": "failed", "error": str(exc),
                                   "model_json": None, "run_seconds": time.time() - start}])
-        rows = pd.DataFrame({"kind": "pred", "sale_date": pdf["sale_date"].to_numpy(),
-                             "split": pdf["split"], "y": pdf["y"], "prediction": pred,
-                             "status": None, "error": None, "model_json": None,
-                             "run_seconds": None})
-        rows.loc[~np.isfinite(rows["prediction"].astype(float)), "prediction"] = np.nan
-        meta = pd.DataFrame([{"kind": "model", "sale_date": None, "split": None, "y": None,
-                              "prediction": None, "status": "ok", "error": None,
-                              "model_json": json.dumps(model), "run_seconds": time.time() - start}])
-        return pd.concat([rows, meta], ignore_index=True)
+        # one row per input row with its prediction, then one row describing the model
+        n = len(pdf)
+        pred = np.asarray(pred, dtype=float)
+        pred = np.where(np.isfinite(pred), pred, np.nan)
+        return pd.DataFrame({
+            "kind": ["pred"] * n + ["model"],
+            "sale_date": [*pdf["sale_date"].tolist(), None],
+            "split": [*pdf["split"].tolist(), None],
+            "y": np.append(pdf["y"].to_numpy(dtype=float), np.nan),
+            "prediction": np.append(pred, np.nan),
+            "status": [None] * n + ["ok"],
+            "error": [None] * (n + 1),
+            "model_json": [None] * n + [json.dumps(model)],
+            "run_seconds": [np.nan] * n + [time.time() - start]})
 
     return fc.grouped(work, [*SERIES, "algorithm"], "sale_date", ["split", "y", *xcols], fn,
                       STAGE_FIELDS, group_keys=[*SERIES, "algorithm"])
