@@ -1,4 +1,4 @@
-"""CSV readers, type coercion, one-hot codes and the momentum forms."""
+"""CSV readers, type coercion, one-hot codes, the momentum forms and value attachment."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tempora.functions.columns import coerce, momentum_difference, momentum_rescaled
+from tempora.operators.attach import with_scalars, with_settings
 from tempora.plans.sales import one_hot_codes
 from tempora.sources.tables import scan_csv, scan_csv_tree
 
@@ -44,3 +45,19 @@ def test_momentum_forms(spark):
                    momentum_difference("y", F.lag("y", 1).over(w)).alias("m2")).orderBy("t").collect()
     assert all(abs(a - b) < 1e-12 for a, b in zip([r["m1"] for r in out], [0.0, 0.5, 0.2]))
     assert [r["m2"] for r in out] == [None, 50.0, -30.0]
+
+
+def test_scalars_and_settings_attach_without_a_join(spark):
+    df = spark.createDataFrame([(1, 2.0), (2, None), (2, None), (3, 6.0)], "k int, v double")
+    stats = df.agg(F.avg("v").alias("mu"), F.count("v").alias("n"))
+    out = with_scalars(df, stats)
+    assert out.columns == ["k", "v", "mu", "n"]
+    assert {(r.k, r.mu, r.n) for r in out.collect()} == {(1, 4.0, 2), (2, 4.0, 2), (3, 4.0, 2)}
+    grid = with_settings(df, {"depth": "int", "rate": "double"},
+                         [{"depth": 2, "rate": 0.1}, {"depth": 4, "rate": 0.05}])
+    rows = grid.collect()
+    assert len(rows) == 2 * df.count()
+    assert sorted({(r.depth, r.rate) for r in rows}) == [(2, 0.1), (4, 0.05)]
+    assert dict(grid.dtypes)["depth"] == "int"
+    for frame in (out, grid):
+        assert "Join" not in frame._jdf.queryExecution().executedPlan().toString()
