@@ -248,3 +248,20 @@ def test_pooled_forest_predicts_every_scored_row(spark, small_dir):
     frame, xcols = sales_models.model_frame(spark, small_dir)
     want = frame.dropna(subset=xcols).filter(F.col("split") != "train").count()
     assert out.count() == want and out.filter(F.col("prediction").isNull()).count() == 0
+
+
+def test_training_samples_spread_keeps_every_sample_and_a_floor_per_partition(spark):
+    from pyspark.sql import functions as F
+
+    from tempora.operators import neural as nn
+
+    samples = spark.range(5000).select(F.array(F.col("id").cast("double")).alias("features"),
+                                       F.array(F.lit(1.0)).alias("target")).coalesce(1)
+    spread = nn.spread_samples(samples, 8)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert sum(sizes) == 5000
+    assert len(sizes) == 5000 // nn.MIN_PARTITION_SAMPLES
+    again = nn.spread_samples(samples, 8)
+    placed = spread.select(F.spark_partition_id().alias("p"), F.element_at("features", 1).alias("x"))
+    replaced = again.select(F.spark_partition_id().alias("p"), F.element_at("features", 1).alias("x"))
+    assert placed.exceptAll(replaced).count() == 0
