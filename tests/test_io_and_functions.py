@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,3 +62,5 @@ def test_scalars_and_settings_attach_without_a_join(spark):
     assert dict(grid.dtypes)["depth"] == "int"
     for frame in (out, grid):
         assert "Join" not in frame._jdf.queryExecution().executedPlan().toString()
+    with pytest.raises(ValueError):
+        with_settings(df, {"depth": "int"}, [])
