@@ -55,12 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared dir for one run of a job."""
-    base = shared_dir(spark)
-    path = f"{base}/{name}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A fresh folder name under the shared dir for one run of a job; Spark's writers create it."""
+    return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
 _SHIPPED: set[str] = set()
@@ -69,29 +65,25 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``tempora`` importable in Python workers (once per SparkContext).
 
-    Grouped-map jobs run functions of this package inside Python workers; on
-    a cluster the package is zipped into the shared folder and added with
-    ``addPyFile`` so every executor can import it.
+    Grouped-map jobs run functions of this package inside Python workers. The
+    package is zipped on the machine that submits the job, and ``addPyFile``
+    sends the archive to every executor.
     """
     import zipfile
 
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = run_dir(spark, "pyfiles")
-    local_target = target.replace("file:", "")
-    archive = os.path.join(local_target, "tempora.zip")
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tempora-code-"), "tempora.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
+        for root, _, files in os.walk(package):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(root, name)
-                    rel = os.path.relpath(full, os.path.dirname(pkg_dir))
-                    zf.write(full, rel)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
     sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    _SHIPPED.add(sc.applicationId)
 
 
 def cpu_partitions(spark: SparkSession) -> int:
