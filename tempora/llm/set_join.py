@@ -28,11 +28,16 @@ ORDERS = TREES * LEVELS
 NODE_SETS, NODE_SHINGLES = 4096, 1 << 20
 #: Documents of an over-full last node that every block of that node is compared with.
 PIVOTS = 256
+#: Up to so many references to texts (32 bytes each) are broadcast; more are joined by a shuffle.
+BROADCAST_SETS = 1_000_000
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, ORDERS, dtype=np.uint64) | np.uint64(1)
 
 
 def signatures(docs: DataFrame, doc_id: str, text: str, width: int) -> DataFrame:
-    """Per document: set size, ``node`` (hash of the set), ``text_key`` and its smallest shingle in each order."""
+    """Per document: set size, ``node`` (hash of the set), ``text_key`` and its smallest shingle in each order.
+
+    ``sketch`` holds 16 bits of each of those, enough to estimate similarities.
+    """
     def run(part: pa.RecordBatch) -> pa.RecordBatch:
         hashes, at = ta.shingle_sets(part.column(2), width)
         filled = np.flatnonzero(np.diff(at))
@@ -44,25 +49,29 @@ def signatures(docs: DataFrame, doc_id: str, text: str, width: int) -> DataFrame
             sums = np.add.reduceat(hashes, at[filled]), np.add.reduceat(ta.mixed(hashes + np.uint64(1)), at[filled])
             node[filled] = ta.mixed(sums[0] ^ ta.mixed(sums[1]))
         orders = pa.FixedSizeListArray.from_arrays(pa.array(least.view(np.int64).ravel()), ORDERS)
+        sketch = pa.array([row.tobytes() for row in (least >> np.uint64(48)).astype(np.uint16)], pa.binary())
         return pa.RecordBatch.from_arrays(
             [part.column(0), part.column(1), pa.array(np.diff(at)), pa.array(node.view(np.int64)),
-             orders.cast(pa.list_(pa.int64()))], ["doc_id", "text_key", "n_shingles", "node", "least"])
+             orders.cast(pa.list_(pa.int64())), sketch],
+            ["doc_id", "text_key", "n_shingles", "node", "least", "sketch"])
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("t"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return map_texts(rows, "t", f"doc_id {kind}, text_key long, n_shingles long, node long, least array<long>", run)
+    return map_texts(rows, "t", f"doc_id {kind}, text_key long, n_shingles long, node long, least array<long>,"
+                     " sketch binary", run)
 
 
 def _small_nodes(sets: DataFrame) -> DataFrame:
     """Members of every tree's nodes of two or more sets, once branching has made all nodes small."""
-    members = sets.select("node", "n_shingles", "least", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    members = members.withColumn("path", F.xxhash64("tree", F.expr(f"least[tree * {LEVELS}]")))
+    branch = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.struct(
+        t.alias("tree"), F.xxhash64(t, F.get("least", t * LEVELS)).alias("path")))
+    members = sets.select("node", "n_shingles", F.explode(branch).alias("b")).select("node", "n_shingles", "b.*")
     done = []
     for depth in range(1, ORDERS + 1):
         sizes = members.groupBy("path").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
         large = (F.col("sets") > NODE_SETS) | (F.col("shingles") > NODE_SHINGLES)
         sizes = kept_table(sizes.where("sets > 1").withColumn("large", large), "node_sizes")
-        done.append(members.join(sizes.where("not large").select("path"), "path"))
+        done.append(members.join(sizes.where("not large").select("path"), "path").select("path", "node"))
         again = sizes.where("large")
         if again.isEmpty():
             break
@@ -70,12 +79,13 @@ def _small_nodes(sets: DataFrame) -> DataFrame:
         if depth == ORDERS:
             done.append(_blocks(rest))
             break
-        members = rest.drop("sets", "shingles").withColumn(
-            "path", F.xxhash64("path", F.expr(f"least[(tree * {LEVELS} + {depth}) % {ORDERS}]")))
+        order = (F.col("tree") * LEVELS + depth) % ORDERS
+        members = rest.join(sets.select("node", "least"), "node").select(
+            "node", "n_shingles", "tree", F.xxhash64("path", F.get("least", order)).alias("path"))
     out = done[0]
     for more in done[1:]:
-        out = out.unionByName(more)
-    return out.select("path", "node", "least")
+        out = out.union(more)
+    return out.join(sets.select("node", "sketch"), "node")
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -85,8 +95,7 @@ def _blocks(members: DataFrame) -> DataFrame:
     pivot = draw < F.lit(PIVOTS * (1 << 30)) / F.col("sets")
     own = F.array(F.pmod(F.xxhash64("node", "tree"), blocks.cast("long")).cast("int"))
     block = F.explode(F.when(pivot, F.sequence(F.lit(0), blocks - 1)).otherwise(own))
-    return (members.withColumn("block", block).withColumn("path", F.xxhash64("path", "block"))
-            .drop("block", "sets", "shingles"))
+    return members.withColumn("block", block).select(F.xxhash64("path", "block").alias("path"), "node")
 
 
 def _groups(n: int, partners) -> np.ndarray:
@@ -110,7 +119,7 @@ def _likely_groups(nodes: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             out = []
             for members in batch.column(0):
-                least = np.stack([np.asarray(m) for m in members.values.field("least").to_numpy(zero_copy_only=False)])
+                least = np.frombuffer(b"".join(members.values.field("sketch").to_pylist()), np.uint16).reshape(-1, ORDERS)
                 ids = members.values.field("node").to_numpy()
                 group = _groups(len(ids), lambda i, _: i + 1 + np.flatnonzero(
                     np.count_nonzero(least[i + 1:] == least[i], axis=1) >= enough))
@@ -120,7 +129,7 @@ def _likely_groups(nodes: DataFrame, percent: int) -> DataFrame:
                         out.append(np.unique(part))
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.list_(pa.int64()))], ["sets"])
 
-    gathered = nodes.groupBy("path").agg(F.collect_list(F.struct("node", "least")).alias("members"))
+    gathered = nodes.groupBy("path").agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
     return gathered.select("members").mapInArrow(run, "sets array<long>").where("size(sets) > 1").groupBy(
         F.xxhash64("sets").alias("likely")).agg(F.first("sets").alias("sets"))
 
@@ -168,10 +177,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     worded = rows.where("n_shingles > 0")
     sets = kept_table(worded.groupBy("node").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("own"),
-        F.first("n_shingles").alias("n_shingles"), F.first("least").alias("least")), "shingle_sets")
+        F.first("n_shingles").alias("n_shingles"), F.first("least").alias("least"),
+        F.first("sketch").alias("sketch")), "shingle_sets")
     likely = kept_table(_likely_groups(_small_nodes(sets), percent), "likely_groups")
     wanted = likely.select("likely", F.explode("sets").alias("node")).join(
         sets.select("node", F.col("own.doc_id").alias("id"), F.col("own.text_key").alias("key")), "node")
+    wanted = kept_table(wanted, "wanted_texts")
+    if wanted.count() <= BROADCAST_SETS:  # then no text is shuffled but those of likely groups
+        wanted = F.broadcast(wanted)
     texts = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("key"), F.col(text).alias("t"))
     wanted = wanted.alias("w").join(
         texts.alias("x"), F.col("w.key").eqNullSafe(F.col("x.key")) & F.col("w.id").eqNullSafe(F.col("x.id")))
