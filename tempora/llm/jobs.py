@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm import bpe, decontaminate, perplexity, secret_scan, set_join
+from tempora.llm import (bpe, decontaminate, factorization, license_scan, perplexity, secret_scan, set_join, style_tree,
+                         suffix_tree, url_templates)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,3 +42,33 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return perplexity.quality_verdicts(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "log_perplexity")
+
+
+def _held_out(parts: int, rest: int):
+    """Whether the checksum of a document's id, as text, has the given remainder."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == rest
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model learnt from six sevenths of them."""
+    return suffix_tree.score_documents(_table(spark, data_dir, "documents"), _held_out(7, 2))
+
+
+def quality_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learnt quality of every document; a fifth of the labels is held out."""
+    return factorization.quality_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), _held_out(5, 0))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the URL of every page is allowed, by rule or by its path template."""
+    return url_templates.judge_urls(_table(spark, data_dir, "pages"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that every document names or quotes."""
+    return license_scan.scan_licenses(_table(spark, data_dir, "documents")).drop("spans")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return style_tree.extract_text(_table(spark, data_dir, "pages"))
