@@ -138,8 +138,8 @@ def learn(docs: DataFrame, labels: DataFrame, label: str, doc_id: str = "doc_id"
     at = np.concatenate([[0], np.cumsum([len(w) for w in words])]).astype(np.int64)
     table = np.frombuffer(b"".join(got["table"].to_pylist()), np.float32).reshape(-1, N_STATISTICS)
     if not len(words):
-        table = np.zeros((1, N_STATISTICS), np.float32)
-        return fit(np.zeros(0, np.int32), np.zeros(2, np.int64), table, np.array([0.5]))
+        none = np.zeros(N_STATISTICS)
+        return Machine(0.0, np.zeros((BUCKETS, FACTORS + 1)), np.zeros((N_STATISTICS, FACTORS + 1)), none, none + 1)
     return fit(np.concatenate(words), at, table, got["y"].to_numpy())
 
 

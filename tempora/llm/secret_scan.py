@@ -138,7 +138,7 @@ def redact_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                        & F.xxhash64(docs[text]).eqNullSafe(found["text_key"]), "left")
     # walks over the spans in order, copying what lies between them; overlapping spans share one mark
     walk = F.aggregate(
-        "secrets", F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at")),
+        found["secrets"], F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at")),
         lambda done, s: F.struct(
             F.when(s["start"] >= done["at"], F.concat(
                 done["out"], docs[text].substr((done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int")),
@@ -146,6 +146,6 @@ def redact_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             F.greatest(done["at"], s["end"]).alias("at")),
         lambda done: F.concat(done["out"], docs[text].substr(
             (done["at"] + 1).cast("int"), F.length(docs[text]))))
-    clean = F.when(F.col("secrets").isNull(), docs[text]).otherwise(walk)
+    clean = F.when(found["secrets"].isNull(), docs[text]).otherwise(walk)
     columns = {text: clean} | ({length: F.length(clean).cast(docs.schema[length].dataType)} if length else {})
     return joined.select(*(columns.get(c, docs[c]).alias(c) for c in docs.columns))

@@ -23,7 +23,10 @@ from tempora.llm.frames import kept_table, ship_package
 DEPTH = 3
 #: Word sequences of at least this share of all tokens belong to the tree.
 MIN_SHARE = 3e-6
-#: Least gain in log likelihood (natural log, over all occurrences) for which a context is retained.
+#: Rarer sequences say nothing about what follows, however small the corpus.
+LEAST_SEEN = 4
+#: Least gain in log likelihood (natural log, over all occurrences, less one per word seen after it) for which a
+#: context is retained.
 MIN_GAIN = 10.0
 #: Distinct codes that a task counts before it passes them on.
 COUNTED_AT_ONCE = 1_000_000
@@ -130,7 +133,7 @@ class SuffixTree:
             below = self.chance[k - 1][without]
             chance = n / (seen + kinds)[context] + rest[context] * below
             gain = np.bincount(context, n * np.log(chance / below), len(seen)) + (seen - known) * np.log(rest)
-            retained = (gain >= MIN_GAIN) & (kinds > 0)
+            retained = (gain - kinds >= MIN_GAIN) & (kinds > 0)
             self.retained.append(retained)
             self.rest.append(np.log10(np.where(retained, rest, 1.0)))
             self.chance.append(np.where(retained[context], chance, below))
@@ -173,9 +176,10 @@ def score_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", t
     total, distinct, once, twice = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
-    levels = [_frequent(words, MIN_SHARE * total)]
+    least = max(MIN_SHARE * total, LEAST_SEEN)
+    levels = [_frequent(words, least)]
     while total and len(levels) <= DEPTH and len(levels[-1][0]):
-        levels.append(_frequent(_counted(training, [codes for codes, _ in levels]), MIN_SHARE * total))
+        levels.append(_frequent(_counted(training, [codes for codes, _ in levels]), least))
     shared = docs.sparkSession.sparkContext.broadcast((SuffixTree(levels, discount, total), levels[0][1]))
 
     def run(batches):
