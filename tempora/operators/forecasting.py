@@ -14,10 +14,8 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tempora.operators import arima as ar
 from tempora.session import cpu_partitions, ship_package
 
 
@@ -55,140 +53,6 @@ def grouped(df: DataFrame, keys: list[str], ts: str, cols: list[str],
 # ARIMA family
 # ---------------------------------------------------------------------------
 
-MODEL_FIELDS = [
-    T.StructField("order", T.StringType()), T.StructField("status", T.StringType()),
-    T.StructField("error", T.StringType()),
-    T.StructField("params", T.MapType(T.StringType(), T.DoubleType())),
-    T.StructField("loglik", T.DoubleType()), T.StructField("aic", T.DoubleType()),
-    T.StructField("bic", T.DoubleType()), T.StructField("n_obs", T.IntegerType()),
-    T.StructField("fitted", T.ArrayType(T.DoubleType())),
-    T.StructField("resid", T.ArrayType(T.DoubleType())),
-]
-
-
-def _nan_to_none(a) -> list:
-    return [None if not np.isfinite(v) else float(v) for v in a]
-
-
-def fit_models(df: DataFrame, keys: list[str], ts: str, y: str, order: ar.Order) -> DataFrame:
-    """One model row per series: coefficients, information criteria, fitted values, residuals."""
-    def fn(_kv, pdf):
-        yv = pdf[y].to_numpy(dtype=float)
-        try:
-            f = ar.fit(yv, order)
-        except (ValueError, np.linalg.LinAlgError) as exc:
-            return pd.DataFrame([{"order": order.label(), "status": "failed", "error": str(exc),
-                                  "params": None, "loglik": None, "aic": None, "bic": None,
-                                  "n_obs": None, "fitted": None, "resid": None}])
-        lost = len(yv) - len(f.w)
-        resid = np.concatenate([np.full(lost, np.nan), f.resid])
-        return pd.DataFrame([{"order": order.label(), "status": "ok", "error": None,
-                              "params": ar.params_map(f), "loglik": f.loglik, "aic": f.aic,
-                              "bic": f.bic, "n_obs": f.n_obs,
-                              "fitted": _nan_to_none(ar.fitted_values(f)),
-                              "resid": _nan_to_none(resid)}])
-    return grouped(df, keys, ts, [y], fn, MODEL_FIELDS)
-
-
-FORECAST_FIELDS = [
-    T.StructField("order", T.StringType()), T.StructField("status", T.StringType()),
-    T.StructField("h", T.IntegerType()), T.StructField("forecast", T.DoubleType()),
-    T.StructField("se", T.DoubleType()), T.StructField("lower", T.DoubleType()),
-    T.StructField("upper", T.DoubleType()), T.StructField("aic", T.DoubleType()),
-]
-
-
-def _forecast_rows(f: ar.Fit, h: int, z: float = 1.96,
-                   transform: Callable[[np.ndarray], np.ndarray] | None = None) -> pd.DataFrame:
-    yf, se = ar.forecast(f, h)
-    lo, hi = yf - z * se, yf + z * se
-    if transform is not None:
-        yf, lo, hi = transform(yf), transform(lo), transform(hi)
-    return pd.DataFrame({"order": f.order.label(), "status": "ok",
-                         "h": np.arange(1, h + 1, dtype=np.int32), "forecast": yf, "se": se,
-                         "lower": lo, "upper": hi, "aic": f.aic})
-
-
-def _failed_forecast(label: str) -> pd.DataFrame:
-    return pd.DataFrame([{"order": label, "status": "failed", "h": None, "forecast": None,
-                          "se": None, "lower": None, "upper": None, "aic": None}])
-
-
-def forecast_models(df: DataFrame, keys: list[str], ts: str, y: str, order: ar.Order,
-                    h: int = 7) -> DataFrame:
-    """h-step forecasts with standard errors and 95% intervals per series."""
-    def fn(_kv, pdf):
-        try:
-            return _forecast_rows(ar.fit(pdf[y].to_numpy(dtype=float), order), h)
-        except (ValueError, np.linalg.LinAlgError):
-            return _failed_forecast(order.label())
-    return grouped(df, keys, ts, [y], fn, FORECAST_FIELDS)
-
-
-def auto_forecast(df: DataFrame, keys: list[str], ts: str, y: str, d: int = 1, max_p: int = 3,
-                  max_q: int = 3, m: int = 0, max_sp: int = 0, max_sq: int = 0, h: int = 7,
-                  log10: bool = False) -> DataFrame:
-    """Stepwise AIC order search per series, then h-step forecasts with intervals.
-
-    With ``log10`` the search runs on log10(y) (non-positive values are
-    dropped) and forecasts and bounds are returned in original units.
-    """
-    fields = FORECAST_FIELDS + [T.StructField("models_tried", T.IntegerType())]
-
-    def fn(_kv, pdf):
-        yv = pdf[y].to_numpy(dtype=float)
-        if log10:
-            yv = yv[np.isfinite(yv) & (yv > 0)]
-            yv = np.log10(yv)
-        else:
-            yv = yv[np.isfinite(yv)]
-        try:
-            best, tried = ar.stepwise_search(yv, d, max_p, max_q, 0, m, max_sp, max_sq)
-        except (ValueError, np.linalg.LinAlgError):
-            out = _failed_forecast("")
-            out["models_tried"] = None
-            return out
-        out = _forecast_rows(best, h, transform=(lambda a: 10.0 ** a) if log10 else None)
-        out["models_tried"] = np.int32(tried)
-        return out
-    return grouped(df, keys, ts, [y], fn, fields)
-
-
-def walk_forward_one_step(y: np.ndarray, order: ar.Order, n_test: int, seasonal_lag: int = 0,
-                          refit_every: int = 1) -> np.ndarray:
-    """One-step forecasts for the last n_test points, refitting on all earlier rows.
-
-    With ``seasonal_lag`` k the model is fitted to lag-k differences and the
-    observation k steps back is added to each forecast.
-    """
-    n = len(y)
-    preds = np.full(n_test, np.nan)
-    model = None
-    for i in range(n_test):
-        cut = n - n_test + i
-        hist = y[:cut]
-        series = hist[seasonal_lag:] - hist[:-seasonal_lag] if seasonal_lag else hist
-        if model is None or i % refit_every == 0:
-            try:
-                model = ar.fit(series, order)
-            except (ValueError, np.linalg.LinAlgError):
-                model = None
-                continue
-        else:
-            model = _extend(model, series)
-        step, _ = ar.forecast(model, 1)
-        preds[i] = step[0] + (y[cut - seasonal_lag] if seasonal_lag else 0.0)
-    return preds
-
-
-def _extend(model: ar.Fit, series: np.ndarray) -> ar.Fit:
-    """The same coefficients applied to a longer history."""
-    w = ar.difference(series, model.order.d, model.order.sd, model.order.m)
-    resid = ar._residuals(w, model.ar, model.ma, model.const, model.slope)
-    return ar.Fit(model.order, model.ar, model.ma, model.const, model.slope, model.sigma2,
-                  model.loglik, model.aic, model.bic, model.n_obs, w, resid, series)
-
-
 # ---------------------------------------------------------------------------
 # Holt-Winters
 # ---------------------------------------------------------------------------
@@ -267,7 +131,7 @@ def _log_gauss(x: np.ndarray, mu: np.ndarray, var: np.ndarray) -> np.ndarray:
     return -0.5 * (np.log(2 * np.pi * var)[None, :] + (x[:, None] - mu[None, :]) ** 2 / var[None, :])
 
 
-def hmm_fit(x: np.ndarray, k: int = 8, iters: int = 200, tol: float = 1e-4, seed: int = 0):
+def hmm_fit(x: np.ndarray, k: int = 8, iters: int = 1000, tol: float = 1e-4, seed: int = 0):
     """Baum-Welch for a 1-D Gaussian HMM; states are numbered by ascending mean."""
     n = len(x)
     rng = np.random.default_rng(seed)

@@ -8,66 +8,16 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tempora.operators import arima as ar
 from tempora.operators import forecasting as fc
-from tempora.operators.attach import with_settings
 from tempora.operators.windows import series_window, whole_series
 from tempora.plans.coins import KEYS, TS, closes
 from tempora.session import run_dir
 from tempora.sources.tables import write_table
 
-DEFAULT_ORDER = ar.Order(6, 1, 1, trend="n")
-
-
-def arima_fit(spark: SparkSession, data_dir: str, order: ar.Order = DEFAULT_ORDER) -> DataFrame:
-    return fc.fit_models(closes(spark, data_dir), KEYS, TS, "y", order)
-
-
-def _with_dates(out: DataFrame, c: DataFrame) -> DataFrame:
-    last = c.groupBy("coin").agg(F.max(TS).alias("_last"))
-    return out.join(last, "coin").withColumn(
-        "forecast_date", F.date_add(F.col("_last"), F.coalesce(F.col("h"), F.lit(0)))).drop("_last")
-
-
-def arima_forecast(spark: SparkSession, data_dir: str, order: ar.Order = DEFAULT_ORDER,
-                   h: int = 7) -> DataFrame:
-    c = closes(spark, data_dir)
-    return _with_dates(fc.forecast_models(c, KEYS, TS, "y", order, h), c)
-
-
-def sarima_forecast(spark: SparkSession, data_dir: str,
-                    order: ar.Order = ar.Order(1, 1, 1, 1, 0, 1, 7, "c"), h: int = 7) -> DataFrame:
-    c = closes(spark, data_dir)
-    return _with_dates(fc.forecast_models(c, KEYS, TS, "y", order, h), c)
-
-
-def seasonal_diff_arima(spark: SparkSession, data_dir: str,
-                        order: ar.Order = ar.Order(1, 0, 0, trend="n"), lag: int = 7,
-                        test_share: float = 0.5) -> DataFrame:
-    """Walk-forward one-step forecasts on lag-7 differences, the lag added back; RMSE per coin."""
-    fields = [T.StructField("order", T.StringType()), T.StructField("n_test", T.IntegerType()),
-              T.StructField("n_forecast", T.IntegerType()), T.StructField("rmse", T.DoubleType()),
-              T.StructField("status", T.StringType())]
-
-    def fn(_kv, pdf):
-        y = pdf["y"].to_numpy(dtype=float)
-        n_test = int(len(y) * test_share)
-        if n_test < 1 or len(y) - n_test < lag + 10:
-            return pd.DataFrame([{"order": order.label(), "n_test": n_test, "n_forecast": 0,
-                                  "rmse": None, "status": "too_short"}])
-        pred = fc.walk_forward_one_step(y, order, n_test, seasonal_lag=lag)
-        ok = np.isfinite(pred)
-        e = y[-n_test:][ok] - pred[ok]
-        return pd.DataFrame([{"order": order.label(), "n_test": n_test, "n_forecast": int(ok.sum()),
-                              "rmse": math.sqrt(float(np.mean(e * e))) if ok.any() else None,
-                              "status": "ok" if ok.any() else "failed"}])
-    return fc.grouped(closes(spark, data_dir), KEYS, TS, ["y"], fn, fields)
-
-
 def holt_winters(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.holt_winters(closes(spark, data_dir), KEYS, TS, "y")
 
@@ -136,72 +86,6 @@ def custom_forecaster(spark: SparkSession, data_dir: str, name: str = "seasonal_
     return fc.grouped(closes(spark, data_dir), KEYS, TS, ["y"], fn, fields)
 
 
-ARIMA_GRID = [ar.Order(p, d, q, trend="n") for p in range(0, 8) for d in range(0, 3)
-              for q in range(0, 2)]
-SARIMA_GRID = [ar.Order(p, d, q, trend=t) for p in range(0, 3) for d in range(0, 2)
-               for q in range(0, 3) for t in ("n", "c", "t", "ct")]
-
-
-def order_search_scores(y: np.ndarray, order: ar.Order, test_days: int = 714,
-                        week: int = 7) -> float:
-    """Weekly walk-forward RMSE of one order, refitted before every week."""
-    n = len(y)
-    start = n - test_days
-    errs = []
-    for w in range(test_days // week):
-        cut = start + w * week
-        f = ar.fit(y[:cut], order)
-        pred, _ = ar.forecast(f, week)
-        errs.append(y[cut:cut + week] - pred)
-    e = np.concatenate(errs)
-    if not np.all(np.isfinite(e)):
-        raise ValueError("non-finite forecast")
-    return math.sqrt(float(np.mean(e * e)))
-
-
-GRID_TYPES = {"family": "string", "config": "string", "p": "int", "d": "int", "q": "int",
-              "trend": "string"}
-
-
-def coin_order_search(spark: SparkSession, data_dir: str, test_days: int = 714,
-                      top: int = 3) -> DataFrame:
-    """Grid-search ARIMA and seasonal ARIMA orders by weekly walk-forward RMSE; keep the best 3.
-
-    Configurations become rows (each eligible coin's rows are copied once per
-    configuration of a literal grid) and each (coin, configuration) is one grouped-map task, so the
-    search spreads over the cluster. A configuration that fails to fit is
-    dropped, as in the original search.
-    """
-    c = closes(spark, data_dir)
-    n = c.groupBy("coin").agg(F.count(F.lit(1)).alias("_n"))
-    eligible = c.join(n.filter(F.col("_n") >= test_days + 7 * 20), "coin")
-    grid_rows = [("arima", o.label(), o.p, o.d, o.q, o.trend) for o in ARIMA_GRID] + \
-                [("sarima", o.label(), o.p, o.d, o.q, o.trend) for o in SARIMA_GRID]
-    grid, seen = [], set()
-    for row in grid_rows:
-        if row[1] not in seen:
-            seen.add(row[1])
-            grid.append(dict(zip(GRID_TYPES, row)))
-    work = with_settings(eligible, GRID_TYPES, grid)
-    fields = [T.StructField("rmse", T.DoubleType()), T.StructField("status", T.StringType())]
-
-    def fn(kv, pdf):
-        o = ar.Order(int(pdf["p"].iloc[0]), int(pdf["d"].iloc[0]), int(pdf["q"].iloc[0]),
-                     trend=str(pdf["trend"].iloc[0]))
-        try:
-            rmse = order_search_scores(pdf["y"].to_numpy(dtype=float), o, test_days)
-            return pd.DataFrame([{"rmse": rmse, "status": "ok"}])
-        except (ValueError, np.linalg.LinAlgError, FloatingPointError):
-            return pd.DataFrame([{"rmse": None, "status": "failed"}])
-
-    scores = fc.grouped(work, ["coin", "family", "config"], TS, ["y", "p", "d", "q", "trend"], fn,
-                        fields, group_keys=["coin", "family", "config"])
-    ok = scores.filter((F.col("status") == "ok") & F.col("rmse").isNotNull())
-    w = Window.partitionBy("coin").orderBy("rmse", "config")
-    return ok.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top).select(
-        "coin", F.col("rank").cast("int"), "family", "config", "rmse")
-
-
 def fuzzy_time_series_backtest(spark: SparkSession, data_dir: str, size: int = 1000,
                                train_rows: int = 800, stride: int = 200) -> DataFrame:
     """Sliding 1000-row windows of each coin; each window is one grouped-map task."""
@@ -212,7 +96,8 @@ def fuzzy_time_series_backtest(spark: SparkSession, data_dir: str, size: int = 1
     last_start = F.floor((F.col("_n") - size) / stride) * stride
     first_win = F.greatest(F.ceil((F.col("_r") - size + 1) / stride), F.lit(0))
     last_win = F.least(F.floor(F.col("_r") / stride), F.floor(last_start / stride))
-    d = d.filter(F.col("_n") >= size).withColumn(
+    # rows behind the last whole window belong to none; sequence() would count down for them
+    d = d.filter((F.col("_n") >= size) & (first_win <= last_win)).withColumn(
         "window_id", F.explode(F.sequence(first_win.cast("int"), last_win.cast("int"))))
     d = d.filter(F.col("window_id") >= 0)
     fields = [T.StructField("transform", T.StringType()), T.StructField("npart", T.IntegerType()),

@@ -121,8 +121,9 @@ def sliding_windows(spark: SparkSession, data_dir: str, h: int = 7) -> DataFrame
 
 def fill_constant(spark: SparkSession, data_dir: str) -> DataFrame:
     c = coins(spark, data_dir)
-    return c.fillna(0.0, subset=["volume", "market_cap"]).select(
-        "coin", TS, "close", F.col("volume").cast("float"), F.col("market_cap").cast("float"))
+    zero = F.lit(0.0).cast("float")  # NaN is a value and stays
+    return c.select("coin", TS, "close", F.coalesce("volume", zero).alias("volume"),
+                    F.coalesce("market_cap", zero).alias("market_cap"))
 
 
 def weekly_test_frame(c: DataFrame, test_days: int = 714, week: int = 7) -> DataFrame:

@@ -138,20 +138,6 @@ def page_forecast_submission(spark: SparkSession, data_dir: str,
     return spark.read.option("header", "true").schema("id string, visits double").csv(path)
 
 
-def auto_arima(spark: SparkSession, data_dir: str, d: int = 1, h: int = 7) -> DataFrame:
-    """Stepwise AIC search (p, q up to 3, d fixed) per page, with forecasts and intervals.
-
-    Days without a value are left out of each page's series; pages with too
-    few values yield a 'failed' row.
-    """
-    from tempora.operators import forecasting as fc
-
-    long = pg.page_views_long(wide(spark, data_dir)).select("page", "ts", "views")
-    out = fc.auto_forecast(long, ["page"], "ts", "views", d=d, max_p=3, max_q=3, h=h)
-    last = scalar_struct(long.agg(F.max("ts").alias("last")))["last"]
-    return out.withColumn("forecast_date", F.date_add(last, F.coalesce(F.col("h"), F.lit(0))))
-
-
 # ---------------------------------------------------------------------------
 # DuckDB statements of the results of the jobs above, used by the tests
 # ---------------------------------------------------------------------------

@@ -10,6 +10,8 @@ from tempora.operators import gaussian_process as gp
 from tempora.sources.tables import read_table
 
 ELECTION_DAY = "2016-11-08"
+#: Polls with a share of 0 or 100 % have no sampling noise by the formula; no poll is exact.
+LEAST_NOISE = 1e-12
 
 
 def poll_points(spark: SparkSession, data_dir: str, forecast_type: str = "polls-only") -> DataFrame:
@@ -23,7 +25,7 @@ def poll_points(spark: SparkSession, data_dir: str, forecast_type: str = "polls-
               .withColumn("y", F.col("p") - F.col("_m"))
               .withColumn("_dy", F.col("p") * (1 - F.col("p")) / F.col("samplesize"))
               .filter(F.col("y") != 0)
-              .withColumn("noise", F.pow(F.try_divide(F.col("_dy"), F.col("y")), 2)))
+              .withColumn("noise", F.greatest(F.pow(F.try_divide(F.col("_dy"), F.col("y")), 2), F.lit(LEAST_NOISE))))
     return d.select("state", "x", "y", "noise", "_m")
 
 

@@ -1,34 +1,16 @@
-"""Supervised and per-series model jobs on the sales panel, from training to prediction.
-
-Per-series tree models run as grouped maps keyed by series (and by
-algorithm, fold or grid candidate where that spreads the work); linear
-regression is solved natively from per-series covariance aggregates.
-"""
+"""Supervised models on the sales panel: regression solved from aggregates, and a pooled forest."""
 
 from __future__ import annotations
 
-import json
-import math
-import time
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tempora.operators import arima as ar
 from tempora.operators import evaluate as ev
-from tempora.operators import forecasting as fc
-from tempora.operators import trees as tr
-from tempora.operators.attach import with_settings
 from tempora.operators.indicators import indicator_table
-from tempora.operators.windows import series_window, whole_series
-from tempora.plans.sales import eligibility
+from tempora.operators.windows import series_window
 from tempora.plans.sales_features import resolve_catalog
-from tempora.session import run_dir
 from tempora.sources.sales import CELL, SERIES, sales_panel
-from tempora.sources.tables import read_table, write_table
+from tempora.sources.tables import read_table
 
 # Catalog variable names and the indicator-table columns they denote.
 CATALOG_COLUMNS = {
@@ -60,143 +42,6 @@ def model_frame(spark: SparkSession, data_dir: str, features: list[str] | None =
     return ev.holdout_split(rows, SERIES, "sale_date"), [f"x_{c}" for c in features]
 
 
-PRED_FIELDS = [T.StructField("sale_date", T.DateType()), T.StructField("split", T.StringType()),
-               T.StructField("y", T.DoubleType()), T.StructField("prediction", T.DoubleType())]
-
-
-def _xy(pdf: pd.DataFrame, xcols: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    return pdf[xcols].to_numpy(dtype=float), pdf["y"].to_numpy(dtype=float)
-
-
-def _series_seed(kv: dict) -> int:
-    key = "|".join(str(kv[k]) for k in SERIES)
-    return (FOREST_SEED + sum((i + 1) * ord(ch) for i, ch in enumerate(key))) % (2 ** 31)
-
-
-def _tree_job(frame: DataFrame, xcols: list[str], build) -> DataFrame:
-    def fn(kv, pdf):
-        train = pdf[pdf["split"] == "train"]
-        score = pdf[pdf["split"] != "train"]
-        if len(train) < 2 or len(score) == 0:
-            return None
-        model = build(kv, *_xy(train, xcols))
-        Xs, ys = _xy(score, xcols)
-        return pd.DataFrame({"sale_date": score["sale_date"].to_numpy(), "split": score["split"],
-                             "y": ys, "prediction": model.predict(Xs)})
-    return fc.grouped(frame, SERIES, "sale_date", ["split", "y", *xcols], fn, PRED_FIELDS)
-
-
-def random_forest(spark: SparkSession, data_dir: str, n_trees: int = 100) -> DataFrame:
-    frame, xcols = model_frame(spark, data_dir)
-    return _tree_job(frame, xcols, lambda kv, X, y: tr.random_forest(
-        X, y, n_trees=n_trees, max_depth=6, seed=_series_seed(kv)))
-
-
-def gradient_boosting(spark: SparkSession, data_dir: str, rounds: int = 100,
-                      max_depth: int = 3) -> DataFrame:
-    frame, xcols = model_frame(spark, data_dir)
-    return _tree_job(frame, xcols, lambda kv, X, y: tr.gradient_boosting(
-        X, y, n_rounds=rounds, max_depth=max_depth))
-
-
-def cross_val_predict(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Out-of-fold forest predictions from contiguous time folds; each (series, fold) is a task."""
-    frame, xcols = model_frame(spark, data_dir)
-    w = series_window(SERIES, "sale_date")
-    d = (frame.withColumn("fold", F.ntile(folds).over(w))
-              .withColumn("_n", F.count(F.lit(1)).over(whole_series(SERIES)))
-              .filter(F.col("_n") >= folds))
-    d = d.withColumn("held", F.explode(F.sequence(F.lit(1), F.lit(folds))))
-    fields = [T.StructField("sale_date", T.DateType()), T.StructField("fold", T.IntegerType()),
-              T.StructField("y", T.DoubleType()), T.StructField("prediction", T.DoubleType())]
-
-    def fn(kv, pdf):
-        test = pdf[pdf["fold"] == kv["held"]]
-        train = pdf[pdf["fold"] != kv["held"]]
-        if len(train) < 2 or len(test) == 0:
-            return None
-        model = tr.random_forest(*_xy(train, xcols), n_trees=100, max_depth=6,
-                                 seed=_series_seed(kv) + int(kv["held"]))
-        return pd.DataFrame({"sale_date": test["sale_date"].to_numpy(),
-                             "fold": test["fold"].astype(np.int32), "y": test["y"],
-                             "prediction": model.predict(test[xcols].to_numpy(dtype=float))})
-
-    out = fc.grouped(d, [*SERIES, "held"], "sale_date", ["fold", "y", *xcols], fn, fields,
-                     group_keys=[*SERIES, "held"])
-    return out.select(*CELL, "fold", "y", "prediction")
-
-
-# Candidate grid of the tuning job: depth limit, leaf budget and number of rounds.
-TUNE_GRID = [(d, leaves, n) for d in (2, 4) for leaves in (8, 31) for n in (50, 100)]
-
-
-def _cv_r2(X: np.ndarray, y: np.ndarray, depth: int, rounds: int, folds: int = 6) -> float:
-    """Mean R2 over forward-chaining folds: train on the blocks before, score the next block."""
-    n = len(y)
-    edges = np.linspace(0, n, folds + 2).astype(int)
-    scores = []
-    for i in range(1, folds + 1):
-        tr_idx, te_idx = np.arange(0, edges[i]), np.arange(edges[i], edges[i + 1])
-        if len(tr_idx) < 10 or len(te_idx) < 2:
-            continue
-        m = tr.gradient_boosting(X[tr_idx], y[tr_idx], n_rounds=rounds, max_depth=depth)
-        e = y[te_idx] - m.predict(X[te_idx])
-        sst = float(np.sum((y[te_idx] - y[te_idx].mean()) ** 2))
-        if sst > 0:
-            scores.append(1 - float(e @ e) / sst)
-    return float(np.mean(scores)) if scores else float("nan")
-
-
-def tune_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grid-search depth, leaf budget and rounds per series by 6-fold R2, then refit the best.
-
-    Each training row is copied once per candidate (a literal grid, no join),
-    so every (series, candidate) is its own task. The leaf budget caps depth at
-    ceil(log2 leaves).
-    """
-    frame, xcols = model_frame(spark, data_dir)
-    grid = [{"cand": i, "max_depth": d, "num_leaves": leaves, "n_estimators": n,
-             "eff_depth": min(d, math.ceil(math.log2(leaves)))}
-            for i, (d, leaves, n) in enumerate(TUNE_GRID)]
-    train = frame.filter(F.col("split") == "train")
-    work = with_settings(train, {"cand": "int", "max_depth": "int", "num_leaves": "int",
-                                 "n_estimators": "int", "eff_depth": "int"}, grid)
-    fields = [T.StructField("max_depth", T.IntegerType()), T.StructField("num_leaves", T.IntegerType()),
-              T.StructField("n_estimators", T.IntegerType()), T.StructField("cv_r2", T.DoubleType())]
-
-    def fn(kv, pdf):
-        X, y = _xy(pdf, xcols)
-        r2 = _cv_r2(X, y, int(pdf["eff_depth"].iloc[0]), int(pdf["n_estimators"].iloc[0]))
-        return pd.DataFrame([{"max_depth": int(pdf["max_depth"].iloc[0]),
-                              "num_leaves": int(pdf["num_leaves"].iloc[0]),
-                              "n_estimators": int(pdf["n_estimators"].iloc[0]),
-                              "cv_r2": None if not np.isfinite(r2) else r2}])
-
-    scores = fc.grouped(work, [*SERIES, "cand"], "sale_date",
-                        ["y", "eff_depth", "max_depth", "num_leaves", "n_estimators", *xcols], fn,
-                        fields, group_keys=[*SERIES, "cand"])
-    best = scores.withColumn("_r", F.row_number().over(Window.partitionBy(*SERIES).orderBy(
-        F.col("cv_r2").desc_nulls_last(), "cand"))).filter(F.col("_r") == 1).drop("_r")
-    refit = frame.join(best.select(*SERIES, "max_depth", "num_leaves", "n_estimators"), SERIES)
-    tfields = [T.StructField("test_rmse", T.DoubleType()), T.StructField("n_test", T.IntegerType())]
-
-    def refit_fn(kv, pdf):
-        trn, tst = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
-        if len(trn) < 2:
-            return None
-        depth = min(int(pdf["max_depth"].iloc[0]), math.ceil(math.log2(int(pdf["num_leaves"].iloc[0]))))
-        m = tr.gradient_boosting(*_xy(trn, xcols), n_rounds=int(pdf["n_estimators"].iloc[0]),
-                                 max_depth=depth)
-        e = tst["y"].to_numpy(dtype=float) - m.predict(tst[xcols].to_numpy(dtype=float))
-        return pd.DataFrame([{"test_rmse": float(np.sqrt(np.mean(e * e))) if len(e) else None,
-                              "n_test": int(len(e))}])
-
-    tested = fc.grouped(refit, SERIES, "sale_date", ["split", "y", "max_depth", "num_leaves",
-                                                     "n_estimators", *xcols], refit_fn, tfields)
-    return best.join(tested, SERIES).select(*SERIES, "max_depth", "num_leaves", "n_estimators",
-                                            "cv_r2", "test_rmse", "n_test")
-
-
 def scaled_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """OLS of y on lagged ema_12 and ema_26 per series, solved from centred moments.
 
@@ -233,235 +78,6 @@ def scaled_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 # Training all algorithms, saving the best model, predicting
 # ---------------------------------------------------------------------------
 
-ALGORITHMS = ["ARIMA", "GBR", "RFR", "SARIMA"]
-ARIMA_ORDER = ar.Order(6, 1, 1, trend="n")
-SARIMA_ORDER = ar.Order(1, 1, 1, 1, 0, 1, 7, "n")
-
-
-def _fill_features(pdf: pd.DataFrame, xcols: list[str], min_fill: float = 0.8) -> list[str]:
-    """Drop features under 80% filled; fill the rest by interpolation in row position."""
-    keep = []
-    for c in xcols:
-        s = pdf[c].astype(float)
-        if s.notna().mean() >= min_fill:
-            pdf[c] = s.interpolate(method="linear", limit_direction="both")
-            keep.append(c)
-    return keep
-
-
-def _fit_algorithm(algo: str, pdf: pd.DataFrame, xcols: list[str], seed: int):
-    """Fit one algorithm on the training rows; return (predictions for all rows, model dict)."""
-    train = pdf["split"] == "train"
-    y = pdf["y"].to_numpy(dtype=float)
-    if algo in ("RFR", "GBR"):
-        cols = _fill_features(pdf, list(xcols))
-        if not cols:
-            raise ValueError("no usable feature")
-        X = pdf[cols].to_numpy(dtype=float)
-        if algo == "RFR":
-            m = tr.random_forest(X[train], y[train], n_trees=100, max_depth=6, seed=seed)
-        else:
-            m = tr.gradient_boosting(X[train], y[train], n_rounds=100, max_depth=3)
-        return m.predict(X), {"kind": "trees", "features": cols, "model": m.to_json(),
-                              "importance": dict(zip(cols, m.importance.tolist()))}
-    order = ARIMA_ORDER if algo == "ARIMA" else SARIMA_ORDER
-    n_train = int(train.sum())
-    f = ar.fit(y[:n_train], order)
-    fitted = ar.fitted_values(f)
-    ahead, _ = ar.forecast(f, len(y) - n_train)
-    pred = np.concatenate([fitted, ahead])
-    return pred, {"kind": "arima", "order": order.label(), "params": ar.params_map(f),
-                  "spec": [order.p, order.d, order.q, order.sp, order.sd, order.sq, order.m,
-                           order.trend]}
-
-
-STAGE_FIELDS = [T.StructField("kind", T.StringType()), T.StructField("sale_date", T.DateType()),
-                T.StructField("split", T.StringType()), T.StructField("y", T.DoubleType()),
-                T.StructField("prediction", T.DoubleType()), T.StructField("status", T.StringType()),
-                T.StructField("error", T.StringType()), T.StructField("model_json", T.StringType()),
-                T.StructField("run_seconds", T.DoubleType())]
-
-
-def train_stage(frame: DataFrame, xcols: list[str], algorithms: list[str]) -> DataFrame:
-    """One task per (series, algorithm): predictions for every row plus one model row."""
-    work = with_settings(frame, {"algorithm": "string"}, [{"algorithm": a} for a in algorithms])
-
-    def fn(kv, pdf):
-        start = time.time()
-        algo = kv["algorithm"]
-        try:
-            pred, model = _fit_algorithm(algo, pdf.copy(), xcols, _series_seed(kv))
-        except (ValueError, np.linalg.LinAlgError) as exc:
-            return pd.DataFrame([{"kind": "model", "sale_date": None, "split": None, "y": None,
-                                  "prediction": None, "status": "failed", "error": str(exc),
-                                  "model_json": None, "run_seconds": time.time() - start}])
-        # one row per input row with its prediction, then one row describing the model
-        n = len(pdf)
-        pred = np.asarray(pred, dtype=float)
-        pred = np.where(np.isfinite(pred), pred, np.nan)
-        return pd.DataFrame({
-            "kind": ["pred"] * n + ["model"],
-            "sale_date": [*pdf["sale_date"].tolist(), None],
-            "split": [*pdf["split"].tolist(), None],
-            "y": np.append(pdf["y"].to_numpy(dtype=float), np.nan),
-            "prediction": np.append(pred, np.nan),
-            "status": [None] * n + ["ok"],
-            "error": [None] * (n + 1),
-            "model_json": [None] * n + [json.dumps(model)],
-            "run_seconds": [np.nan] * n + [time.time() - start]})
-
-    return fc.grouped(work, [*SERIES, "algorithm"], "sale_date", ["split", "y", *xcols], fn,
-                      STAGE_FIELDS, group_keys=[*SERIES, "algorithm"])
-
-
-def train_all(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-              algorithms: list[str] | None = None) -> dict[str, str]:
-    """Train every algorithm on every eligible series; write results, status, skips and models."""
-    out_dir = out_dir or run_dir(spark, "sales_model_training")
-    algorithms = algorithms or ALGORITHMS
-    frame, xcols = model_frame(spark, data_dir)
-    elig = eligibility(sales_panel(spark, data_dir), n_features=len(xcols))
-    write_table(elig.filter(~F.col("eligible")), f"{out_dir}/skipped")
-    frame = frame.join(elig.filter(F.col("eligible")).select(*SERIES), SERIES, "left_semi")
-    stage_path = write_table(train_stage(frame, xcols, algorithms), f"{out_dir}/stage")
-    stage = spark.read.parquet(stage_path)
-    preds = stage.filter((F.col("kind") == "pred") & F.col("split").isin("test", "holdout")
-                         & F.col("prediction").isNotNull())
-    wide = ev.point_metrics(preds, [*SERIES, "algorithm", "split"])
-    long = ev.metrics_long(wide, [*SERIES, "algorithm", "split"])
-    test_rmse = long.filter((F.col("split") == "test") & (F.col("metric_name") == "RMSE")).select(
-        *SERIES, "algorithm", F.col("metric_value").alias("_rmse"))
-    ranked = ev.rank_models(test_rmse, SERIES, "RMSE", value="_rmse").select(
-        *SERIES, "algorithm", F.col("rank").cast("int"), "_rmse")
-    span = frame.filter(F.col("split") == "train").groupBy(*SERIES).agg(
-        F.min("sale_date").alias("first_date"), F.max("sale_date").alias("last_date"),
-        F.count(F.lit(1)).alias("n_records"))
-    results = long.join(ranked.drop("_rmse"), [*SERIES, "algorithm"], "left").join(span, SERIES)
-    write_table(results.select(*SERIES, "algorithm", "split", "metric_name", "metric_value", "rank",
-                               "first_date", "last_date", "n_records"), f"{out_dir}/results")
-    write_table(stage.filter(F.col("kind") == "model").select(
-        *SERIES, "algorithm", "status", "error", "run_seconds"), f"{out_dir}/status")
-    models = stage.filter((F.col("kind") == "model") & (F.col("status") == "ok")).select(
-        *SERIES, "algorithm", "model_json", "run_seconds")
-    best = (models.join(ranked.filter(F.col("rank") == 1), [*SERIES, "algorithm"])
-            .select(*SERIES, "algorithm", F.lit("Prod_Sales").alias("target"), "model_json",
-                    F.col("_rmse").alias("metric_value"), "run_seconds",
-                    F.current_timestamp().alias("trained_at")))
-    write_table(best, f"{out_dir}/models")
-    return {"results": f"{out_dir}/results", "models": f"{out_dir}/models",
-            "skipped": f"{out_dir}/skipped", "status": f"{out_dir}/status", "stage": stage_path}
-
-
-def sales_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    paths = train_all(spark, data_dir)
-    return spark.read.parquet(paths["results"])
-
-
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Importances of each series' best tree model (forest or boosting, by test RMSE)."""
-    paths = train_all(spark, data_dir, algorithms=["GBR", "RFR"])
-    models = spark.read.parquet(paths["models"])
-    imp = F.from_json(F.get_json_object("model_json", "$.importance"), "map<string,double>")
-    ex = models.select(*SERIES, F.explode(imp).alias("feature", "importance"))
-    ex = ex.withColumn("feature", F.regexp_replace("feature", "^x_", ""))
-    w = Window.partitionBy(*SERIES).orderBy(F.col("importance").desc(), "feature")
-    return ex.withColumn("rank", F.row_number().over(w).cast("int"))
-
-
-def _predict_rows(model: dict, pdf: pd.DataFrame, xcols_all: list[str]) -> np.ndarray:
-    y = pdf["y"].to_numpy(dtype=float)
-    if model["kind"] == "trees":
-        feats = model["features"]
-        if any(c not in pdf.columns or pdf[c].isna().all() for c in feats):
-            return np.full(len(pdf), np.nan)
-        X = pdf[feats].ffill().to_numpy(dtype=float)
-        return tr.Ensemble.from_json(model["model"]).predict(X)
-    p, d, q, sp_, sd_, sq_, m, trend = model["spec"]
-    order = ar.Order(p, d, q, sp_, sd_, sq_, m, trend)
-    params = model["params"]
-    yf = pd.Series(y).ffill().bfill().to_numpy()
-    if not np.all(np.isfinite(yf)):
-        return np.full(len(pdf), np.nan)
-    w = ar.difference(yf, order.d, order.sd, order.m)
-    arc = {int(k.split("L")[1]): v for k, v in params.items() if k.startswith("ar.")}
-    mac = {int(k.split("L")[1]): v for k, v in params.items() if k.startswith("ma.")}
-    resid = ar._residuals(w, arc, mac, params.get("const", 0.0), params.get("trend", 0.0))
-    f = ar.Fit(order, arc, mac, params.get("const", 0.0), params.get("trend", 0.0),
-               params.get("sigma2", float("nan")), 0, 0, 0, 0, w, resid, yf)
-    return ar.fitted_values(f)
-
-
-def predict_with_models(spark: SparkSession, data_dir: str, models_path: str) -> DataFrame:
-    """Score the rebuilt feature panel with each series' saved model."""
-    models = spark.read.parquet(models_path).select(*SERIES, "model_json", "metric_value")
-    features = predictive_features(spark, data_dir)
-    panel = sales_panel(spark, data_dir)
-    ind = indicator_table(panel, SERIES, "sale_date", "y").withColumn("month", F.month("sale_date"))
-    w = series_window(SERIES, "sale_date")
-    rows = ind.select(*CELL, "y", *[F.lag(c, 1).over(w).alias(f"x_{c}") for c in features])
-    xcols = [f"x_{c}" for c in features]
-    work = rows.join(models, SERIES)
-    fields = [T.StructField("sale_date", T.DateType()), T.StructField("prediction", T.DoubleType()),
-              T.StructField("metric_value", T.DoubleType())]
-
-    def fn(kv, pdf):
-        model = json.loads(pdf["model_json"].iloc[0])
-        pred = _predict_rows(model, pdf, xcols)
-        pred = np.where(np.isfinite(pred), np.round(pred, 1), np.nan)
-        return pd.DataFrame({"sale_date": pdf["sale_date"].to_numpy(), "prediction": pred,
-                             "metric_value": float(pdf["metric_value"].iloc[0])})
-
-    return fc.grouped(work, SERIES, "sale_date", ["y", "model_json", "metric_value", *xcols], fn,
-                      fields)
-
-
-def sales_predict(spark: SparkSession, data_dir: str, models_path: str | None = None,
-                  out_dir: str | None = None) -> DataFrame:
-    """Load (or first train) the saved model set, score the panel, write dated predictions."""
-    if models_path is None:
-        models_path = train_all(spark, data_dir)["models"]
-    preds = predict_with_models(spark, data_dir, models_path)
-    path = write_table(preds, f"{out_dir or run_dir(spark, 'sales_predict')}/predictions")
-    return spark.read.parquet(path).select(*CELL, "prediction", "metric_value")
-
-
-def learning_curve(spark: SparkSession, data_dir: str, rounds: int = 100,
-                   epochs: int = 15) -> DataFrame:
-    """Training and validation RMSE by boosting round (per series) and by epoch (pooled network).
-
-    Boosted-tree rows carry their series key; the pooled recurrent network's
-    rows (scaled units, validation on the test windows) have null keys.
-    """
-    frame, xcols = model_frame(spark, data_dir)
-    fields = [T.StructField("model", T.StringType()), T.StructField("round", T.IntegerType()),
-              T.StructField("train_rmse", T.DoubleType()), T.StructField("valid_rmse", T.DoubleType())]
-
-    def fn(kv, pdf):
-        trn, val = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
-        if len(trn) < 2:
-            return None
-        m = tr.gradient_boosting(*_xy(trn, xcols), n_rounds=rounds, max_depth=3,
-                                 X_val=val[xcols].to_numpy(dtype=float),
-                                 y_val=val["y"].to_numpy(dtype=float))
-        h = np.asarray(m.history)
-        return pd.DataFrame({"model": "boosted_trees", "round": h[:, 0].astype(np.int32),
-                             "train_rmse": h[:, 1], "valid_rmse": h[:, 2]})
-
-    trees = fc.grouped(frame, SERIES, "sale_date", ["split", "y", *xcols], fn, fields)
-    from tempora.operators import neural as nn
-    from tempora.plans.networks import STEPS, sales_windows
-
-    win = sales_windows(spark, data_dir)
-    _w, hist = nn.train(win.filter(F.col("split") == "train"), STEPS, 1, n_hidden=32, rounds=epochs,
-                        kind="lstm", steps=STEPS, valid=win.filter(F.col("split") == "test"))
-    net = spark.createDataFrame(
-        [(None, None, None, "network", int(r), float(a), None if b != b else float(b)) for r, a, b in hist],
-        "system string, district string, product string, model string, round int, "
-        "train_rmse double, valid_rmse double")
-    return trees.unionByName(net)
-
-
-
 def pooled_random_forest(spark: SparkSession, data_dir: str, n_trees: int = 100,
                          max_depth: int = 8) -> DataFrame:
     """One MLlib random forest trained on all series at once (the pooled scope).

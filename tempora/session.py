@@ -97,4 +97,4 @@ def cpu_partitions(spark: SparkSession) -> int:
     """
     sc = spark.sparkContext
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(3 * sc.defaultParallelism, min(shuffle, 4 * sc.defaultParallelism))
+    return max(3 * sc.defaultParallelism, shuffle)

@@ -61,13 +61,16 @@ def parse_page_keys(keys: DataFrame) -> DataFrame:
     return keys.select(
         "id",
         F.when(m, F.regexp_extract("page", PAGE_KEY_PATTERN, 1)).alias("page"),
-        F.when(m, F.to_date(F.regexp_extract("page", PAGE_KEY_PATTERN, 2), "yyyy-MM-dd")).alias("ts"))
+        F.when(m, F.try_to_date(F.regexp_extract("page", PAGE_KEY_PATTERN, 2), "yyyy-MM-dd")).alias("ts"))
+
+
+FILES_PER_DAY = 8
 
 
 def write_long_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the long panel partitioned by date and return it from the written copy."""
     out_dir = out_dir or run_dir(spark, "page_views_long")
     long = page_views_long(read_table(spark, data_dir, "page_views"))
-    # One shuffle on the date gives one file per date folder instead of one
-    # per input split and date.
-    return write_and_read(long.repartition("ts"), f"{out_dir}/panel", partition_by=["ts"])
+    # A few files per date folder: enough that no task holds a whole day of pages.
+    part = F.pmod(F.hash("page"), F.lit(FILES_PER_DAY))
+    return write_and_read(long.repartition("ts", part), f"{out_dir}/panel", partition_by=["ts"])

@@ -11,11 +11,9 @@ import math
 import numpy as np
 import pytest
 
-from tempora.operators import arima as ar
 from tempora.operators import diagnostics as dg
 from tempora.operators import forecasting as fc
 from tempora.operators import gaussian_process as gp
-from tempora.operators import trees as tr
 
 
 def arma(n, phi, theta, seed=0):
@@ -27,66 +25,6 @@ def arma(n, phi, theta, seed=0):
     return y
 
 
-def test_arma_coefficients_recovered():
-    f = ar.fit(arma(3000, 0.6, 0.3), ar.Order(1, 0, 1, trend="n"))
-    assert abs(f.ar[1] - 0.6) < 0.05 and abs(f.ma[1] - 0.3) < 0.05
-    f = ar.fit(arma(3000, 0.7, 0.0, seed=1), ar.Order(1, 0, 0, trend="c"))
-    assert abs(f.ar[1] - 0.7) < 0.04
-
-
-def test_random_walk_forecast_is_flat_with_growing_error():
-    y = np.cumsum(np.random.default_rng(2).normal(size=500))
-    f = ar.fit(y, ar.Order(0, 1, 0, trend="n"))
-    yf, se = ar.forecast(f, 4)
-    assert np.allclose(yf, y[-1])
-    assert np.allclose(se / se[0], np.sqrt([1, 2, 3, 4]))
-
-
-def test_seasonal_difference_continues_pattern():
-    pattern = np.array([1, 2, 3, 4, 5, 6, 7.0]) - 4
-    y = np.tile(pattern, 40) + 0.5 * np.arange(280)
-    f = ar.fit(y, ar.Order(0, 1, 0, 0, 1, 0, 7, "n"))
-    yf, _ = ar.forecast(f, 7)
-    expect = np.tile(pattern, 41)[280:287] + 0.5 * np.arange(280, 287)
-    assert np.allclose(yf, expect)
-
-
-def seasonal_arma(n, phi, sphi, theta, stheta, m, seed=0):
-    """(1 - phi B)(1 - sphi B^m) y_t = (1 + theta B)(1 + stheta B^m) e_t, written out."""
-    rng = np.random.default_rng(seed)
-    e = rng.normal(size=n + 300)
-    y = np.zeros(n + 300)
-    for t in range(m + 1, n + 300):
-        y[t] = (phi * y[t - 1] + sphi * y[t - m] - phi * sphi * y[t - m - 1]
-                + e[t] + theta * e[t - 1] + stheta * e[t - m] + theta * stheta * e[t - m - 1])
-    return y[300:]
-
-
-def test_multiplicative_seasonal_factors_recovered():
-    f = ar.fit(seasonal_arma(4000, 0.5, 0.6, 0.0, 0.0, 7, seed=1), ar.Order(1, 0, 0, 1, 0, 0, 7, "n"))
-    p = ar.params_map(f)
-    assert abs(p["ar.L1"] - 0.5) < 0.04 and abs(p["ar.S.L7"] - 0.6) < 0.04
-    # the product term sits at lag m + 1 with coefficient -phi * Phi
-    assert set(f.ar) == {1, 7, 8} and abs(f.ar[8] + p["ar.L1"] * p["ar.S.L7"]) < 1e-12
-    f = ar.fit(seasonal_arma(4000, 0.4, 0.5, 0.3, 0.4, 7, seed=2), ar.Order(1, 0, 1, 1, 0, 1, 7, "n"))
-    p = ar.params_map(f)
-    for name, want in [("ar.L1", 0.4), ("ar.S.L7", 0.5), ("ma.L1", 0.3), ("ma.S.L7", 0.4)]:
-        assert abs(p[name] - want) < 0.1, (name, p[name])
-    assert f.n_params() == 4
-
-
-def test_multiplicative_model_beats_additive_lags_on_its_own_data():
-    y = seasonal_arma(3000, 0.6, 0.7, 0.0, 0.0, 7, seed=5)
-    mult = ar.fit(y, ar.Order(1, 0, 0, 1, 0, 0, 7, "n"))
-    additive = ar.fit(y, ar.Order(7, 0, 0, trend="n"))
-    assert mult.aic < additive.aic
-
-
-def test_stepwise_search_finds_a_good_model():
-    best, tried = ar.stepwise_search(arma(800, 0.8, 0.0, seed=3), d=0)
-    assert best.order.p >= 1 and tried >= 4
-
-
 def test_unit_root_tests_single_out_the_walk():
     rng = np.random.default_rng(4)
     walk = np.cumsum(rng.normal(size=600))
@@ -145,35 +83,6 @@ def test_merging_equal_inputs_keeps_posterior_and_shifts_likelihood(spark):
         assert math.isclose(full, merged, rel_tol=1e-9, abs_tol=1e-9)
 
 
-def test_tree_split_matches_exhaustive_search():
-    rng = np.random.default_rng(9)
-    X = rng.normal(size=(300, 3))
-    y = np.where(X[:, 1] > 0.3, 5.0, -1.0) + rng.normal(0, 0.1, 300)
-    binner = tr.Binner.fit(X)
-    B = binner.transform(X)
-    t = tr.grow_tree(B, y, [binner.n_bins(j) for j in range(3)], max_depth=1, min_leaf=5)
-    best = None
-    for j in range(3):
-        for k in range(B[:, j].max()):
-            left = B[:, j] <= k
-            if left.sum() < 5 or (~left).sum() < 5:
-                continue
-            sse = ((y[left] - y[left].mean()) ** 2).sum() + ((y[~left] - y[~left].mean()) ** 2).sum()
-            if best is None or sse < best[0] - 1e-9:
-                best = (sse, j, k)
-    assert (t.feature[0], t.threshold[0]) == (best[1], best[2])
-
-
-def test_forest_learns_signal_and_round_trips():
-    rng = np.random.default_rng(10)
-    X = rng.normal(size=(1000, 2))
-    y = 3 * np.sin(X[:, 0]) + X[:, 1]
-    m = tr.random_forest(X[:800], y[:800], n_trees=30, max_depth=8)
-    rmse = np.sqrt(np.mean((m.predict(X[800:]) - y[800:]) ** 2))
-    assert rmse < 0.6 * np.std(y)
-    assert np.allclose(tr.Ensemble.from_json(m.to_json()).predict(X[800:]), m.predict(X[800:]))
-
-
 def test_fuzzy_sets_nearest_centre_ties_low():
     s = fc.fuzzy_sets(np.array([0.0, 0.5, 0.51, 1.0, 2.0, -1.0]), 0.0, 2.0, 3)
     assert s.tolist() == [0, 0, 1, 1, 2, 0]
@@ -250,7 +159,7 @@ def test_pooled_forest_predicts_every_scored_row(spark, small_dir):
     assert out.count() == want and out.filter(F.col("prediction").isNull()).count() == 0
 
 
-def test_training_samples_spread_keeps_every_sample_and_a_floor_per_partition(spark):
+def test_training_samples_spread_keeps_every_sample_in_a_fixed_number_of_parts(spark):
     from pyspark.sql import functions as F
 
     from tempora.operators import neural as nn
@@ -260,7 +169,7 @@ def test_training_samples_spread_keeps_every_sample_and_a_floor_per_partition(sp
     spread = nn.spread_samples(samples, 8)
     sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id().alias("p")).count().collect()]
     assert sum(sizes) == 5000
-    assert len(sizes) == 5000 // nn.MIN_PARTITION_SAMPLES
+    assert len(sizes) == 8
     again = nn.spread_samples(samples, 8)
     placed = spread.select(F.spark_partition_id().alias("p"), F.element_at("features", 1).alias("x"))
     replaced = again.select(F.spark_partition_id().alias("p"), F.element_at("features", 1).alias("x"))
