@@ -79,16 +79,16 @@ def knn_impute_cells(df: DataFrame, keys: list[str], ts: str, row_id: str, cols:
     return out
 
 
-def _iterative_fill(X: np.ndarray, max_predictors: int = 5, max_rounds: int = 10,
-                    tol: float = 1e-3) -> tuple[np.ndarray, int]:
-    """Round-robin least-squares imputation started from column means."""
+def _iterative_fill(X: np.ndarray, max_predictors: int = 5, max_rounds: int = 200,
+                    tol: float = 1e-3) -> tuple[np.ndarray, int, bool]:
+    """Round-robin least-squares imputation from column means until stable: values, rounds, whether stable."""
     miss = ~np.isfinite(X)
     filled = X.copy()
     means = np.nanmean(np.where(miss, np.nan, X), axis=0)
     means = np.where(np.isfinite(means), means, 0.0)
     filled[miss] = np.take(means, np.nonzero(miss)[1])
     targets = [j for j in range(X.shape[1]) if miss[:, j].any()]
-    rounds = 0
+    rounds, stable = 0, False
     for rounds in range(1, max_rounds + 1):
         before = filled.copy()
         for j in targets:
@@ -105,19 +105,24 @@ def _iterative_fill(X: np.ndarray, max_predictors: int = 5, max_rounds: int = 10
             filled[miss[:, j], j] = A[miss[:, j]] @ beta
         scale = np.nanmax(np.abs(before[miss])) if miss.any() else 0.0
         change = np.nanmax(np.abs(filled[miss] - before[miss])) if miss.any() else 0.0
-        if change <= tol * max(scale, 1.0):
+        stable = bool(change <= tol * max(scale, 1.0))
+        if stable:
             break
-    return filled, rounds
+    return filled, rounds, stable
 
 
 def iterative_impute_cells(df: DataFrame, keys: list[str], ts: str, row_id: str,
                            cols: list[str]) -> DataFrame:
-    """Per series, regress each incomplete column on up to 5 others, in rounds until stable."""
+    """Per series, regress each incomplete column on up to 5 others, in rounds until stable.
+
+    ``converged`` is false for a series that still changes after 200 rounds.
+    """
     ship_package(df.sparkSession)
     schema = T.StructType([T.StructField(row_id, T.LongType()),
                            T.StructField("column_name", T.StringType()),
                            T.StructField("imputed", T.DoubleType()),
-                           T.StructField("rounds", T.IntegerType())])
+                           T.StructField("rounds", T.IntegerType()),
+                           T.StructField("converged", T.BooleanType())])
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(ts)
@@ -125,11 +130,12 @@ def iterative_impute_cells(df: DataFrame, keys: list[str], ts: str, row_id: str,
         miss = ~np.isfinite(X)
         if not miss.any():
             return pd.DataFrame(columns=[f.name for f in schema.fields])
-        filled, rounds = _iterative_fill(X)
+        filled, rounds, stable = _iterative_fill(X)
         r, c = np.nonzero(miss)
         return pd.DataFrame({row_id: pdf[row_id].to_numpy()[r],
                              "column_name": [cols[i] for i in c],
-                             "imputed": filled[r, c], "rounds": np.int32(rounds)})
+                             "imputed": filled[r, c], "rounds": np.int32(rounds),
+                             "converged": stable})
 
     return df.select(*keys, ts, row_id, *cols).repartition(
         cpu_partitions(df.sparkSession), *keys).groupBy(*keys).applyInPandas(run, schema)

@@ -8,6 +8,7 @@ broadcast join from their measured size).
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tempora.functions.columns import is_missing
+from tempora.sources.tables import stored
 
 FLOATING = (T.FloatType, T.DoubleType)
 
@@ -153,8 +155,8 @@ def inverse_normal(p: Column) -> Column:
     return F.when(p < _P_LOW, low).when(p > 1 - _P_LOW, high).otherwise(central)
 
 
-def normal_quantiles(df: DataFrame, keys: list[str], y: str) -> DataFrame:
-    """Sorted values against Filliben's normal order-statistic medians, with a fitted line."""
+def normal_positions(df: DataFrame, keys: list[str], y: str) -> DataFrame:
+    """Each group's values in order (``i``, ``value``) with Filliben's normal order-statistic medians."""
     vals = df.filter(F.col(y).isNotNull())
     w = Window.partitionBy(*keys).orderBy(F.col(y))
     d = (vals.withColumn("i", F.row_number().over(w))
@@ -165,12 +167,18 @@ def normal_quantiles(df: DataFrame, keys: list[str], y: str) -> DataFrame:
     m = (F.when(F.col("i") == F.col("_n"), mn)
           .when(F.col("i") == 1, 1 - mn)
           .otherwise((F.col("i") - 0.3175) / (n + 0.365)))
-    d = d.withColumn("theoretical", inverse_normal(m)).withColumn("value", F.col(y))
+    return d.select(*keys, F.col("i").cast("int").alias("i"), inverse_normal(m).alias("theoretical"),
+                    F.col(y).alias("value"))
+
+
+def normal_quantiles(df: DataFrame, keys: list[str], y: str) -> DataFrame:
+    """Sorted values against normal order-statistic medians, with a fitted line."""
+    d = normal_positions(df, keys, y)
     fit = d.groupBy(*keys).agg(
         F.regr_slope("value", "theoretical").alias("slope"),
         F.regr_intercept("value", "theoretical").alias("intercept"),
         F.corr("value", "theoretical").alias("r"))
-    return d.select(*keys, F.col("i").cast("int").alias("i"), "theoretical", "value").join(fit, keys)
+    return d.join(fit, keys)
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
@@ -262,77 +270,53 @@ def value_counts(df: DataFrame, attribute: str) -> DataFrame:
                        (F.col("count") / total).alias("share"), rank.cast("int").alias("rank"))
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], y: str, probs: list[float],
-                    buckets: int = 1024, finish_rows: int = 100_000,
-                    max_rounds: int = 12) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: list[str], y: str, probs: list[float], buckets: int = 4096) -> DataFrame:
     """Exact quantiles (linear interpolation at q*(n-1)) for groups of any size.
 
-    Each wanted order statistic keeps an interval of values known to contain
-    it. A round counts the interval's values in ``buckets`` equal-width
-    buckets per (group, target) with map-side partial aggregation and keeps
-    the bucket holding the wanted rank. Once an interval holds at most
-    ``finish_rows`` values (or a single distinct value) the statistic is read
-    off a window over that small interval. No task ever holds a whole group,
-    so one group with most of the rows is handled like any other. Returns
-    keys, n and one column ``q<i>`` per probability.
+    Each wanted order statistic keeps an interval of values known to contain it.
+    A round counts the interval's values in equal-width buckets, with partial
+    aggregation before the shuffle, and goes on with the bucket that holds the
+    wanted rank, until the interval is a single value. No task ever holds a whole
+    group or all copies of a value. ``df`` is read once per round, so pass a stored
+    table. Returns the keys, ``n`` and one column ``q<i>`` per probability; values
+    beyond half the largest double count as that.
     """
-    vals = df.filter(F.col(y).isNotNull()).select(*keys, F.col(y).cast("double").alias("_v"))
-    stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("_lo"),
-                                    F.max("_v").alias("_hi"))
+    top = sys.float_info.max / 2
+    vals = df.filter(F.col(y).isNotNull()).select(
+        *keys, F.greatest(F.least(F.col(y).cast("double"), F.lit(top)), F.lit(-top)).alias("_v"))
     ranks = []
     for i, q in enumerate(probs):
-        pos = F.lit(float(q)) * (F.col("n") - 1)
-        k0 = F.floor(pos).cast("long")
-        ranks.append(F.struct(F.lit(i).alias("qi"), k0.alias("k"), F.lit(0).alias("side"),
-                              (pos - k0).alias("frac")))
-        ranks.append(F.struct(F.lit(i).alias("qi"), F.least(k0 + 1, F.col("n") - 1).alias("k"),
-                              F.lit(1).alias("side"), (pos - k0).alias("frac")))
-    targets = stats.select(*keys, "n", "_lo", "_hi", F.explode(F.array(*ranks)).alias("t")).select(
-        *keys, "n", "t.qi", "t.k", "t.side", "t.frac", "_lo", "_hi",
-        F.lit(0).cast("long").alias("_below"), F.col("n").alias("_inside"))
-    from tempora.session import shared_dir
-
-    shared_dir(df.sparkSession)
+        at = F.lit(float(q)) * (F.col("n") - 1)
+        for side in (0, 1):
+            ranks.append(F.struct(
+                F.lit(i).alias("qi"), F.lit(side).alias("side"), (at - F.floor(at)).alias("frac"),
+                F.least(F.floor(at) + side, F.col("n") - 1).cast("long").alias("k")))
+    target = [*keys, "qi", "side"]
+    targets = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")).select(
+        *keys, "n", "_lo", "_hi", F.lit(0).cast("long").alias("_below"), F.explode(F.array(*ranks)).alias("t")).select(
+        *target[:-2], "t.*", "n", "_lo", "_hi", "_below")
     done = None
-    for _ in range(max_rounds):
-        # the target table is tiny; checkpointing it keeps each round's plan flat
-        targets = targets.checkpoint()
-        settle = (F.col("_inside") <= finish_rows) | (F.col("_lo") == F.col("_hi"))
-        finished = targets.filter(settle)
-        done = finished if done is None else done.unionByName(finished)
-        open_ = targets.filter(~settle)
-        if open_.limit(1).count() == 0:
-            targets = None
+    while True:
+        targets = stored(targets, "quantile_intervals")
+        settled = targets.where("_lo = _hi")
+        done = settled if done is None else done.unionByName(settled)
+        rest = targets.where("_lo < _hi")
+        if rest.isEmpty():
             break
-        width = (F.col("_hi") - F.col("_lo")) / buckets
-        inside = vals.join(open_, keys).filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        b = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
-        counts = inside.groupBy(*keys, "qi", "side", b.alias("_b")).agg(
-            F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bl"), F.max("_v").alias("_bh"))
-        w = Window.partitionBy(*keys, "qi", "side").orderBy("_b")
-        counts = counts.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        joined = counts.join(open_.select(*keys, "n", "qi", "k", "side", "frac", "_below"),
-                             [*keys, "qi", "side"])
-        hit = joined.filter((F.col("k") - F.col("_below") < F.col("_cum"))
-                            & (F.col("k") - F.col("_below") >= F.col("_cum") - F.col("_c")))
-        targets = hit.select(*keys, "n", "qi", "k", "side", "frac", F.col("_bl").alias("_lo"),
-                             F.col("_bh").alias("_hi"),
-                             (F.col("_below") + F.col("_cum") - F.col("_c")).alias("_below"),
-                             F.col("_c").alias("_inside"))
-    if targets is not None:
-        done = done.unionByName(targets)
-    small = vals.join(done.select(*keys, "qi", "side", "_lo", "_hi"), keys).filter(
-        (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    w = Window.partitionBy(*keys, "qi", "side").orderBy("_v")
-    small = small.withColumn("_r", F.row_number().over(w) - 1)
-    picked = small.join(done.select(*keys, "qi", "side", "k", "_below", "frac"), [*keys, "qi", "side"]).filter(
-        F.col("_r") == F.col("k") - F.col("_below"))
-    per_q = picked.groupBy(*keys, "qi").agg(
-        F.max(F.when(F.col("side") == 0, F.col("_v"))).alias("_x0"),
-        F.max(F.when(F.col("side") == 1, F.col("_v"))).alias("_x1"),
-        F.first("frac").alias("frac"))
-    per_q = per_q.withColumn("_q", F.col("_x0") + F.col("frac") * (F.col("_x1") - F.col("_x0")))
-    wide = per_q.groupBy(*keys).pivot("qi", list(range(len(probs)))).agg(F.first("_q"))
-    for i in range(len(probs)):
-        wide = wide.withColumnRenamed(str(i), f"q{i}")
-    return stats.select(*keys, "n").join(wide, keys)
+        inside = vals.join(rest.select(*target, "_lo", "_hi"), keys).where("_v between _lo and _hi")
+        bucket = F.floor((F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * buckets)
+        counts = inside.groupBy(*target, F.least(bucket, F.lit(buckets - 1)).alias("_b")).agg(
+            F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+        before = Window.partitionBy(*target).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        counts = counts.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+        targets = counts.join(rest.drop("_lo", "_hi"), target).where(
+            "k >= _below + _before and k < _below + _before + _c").select(
+            *target, "frac", "k", "n", "_lo", "_hi", (F.col("_below") + F.col("_before")).alias("_below"))
+
+    def value(i: int, side: int) -> Column:
+        return F.max(F.when((F.col("qi") == i) & (F.col("side") == side), F.col("_lo")))
+
+    return done.groupBy(*keys).agg(F.first("n").alias("n"), *[
+        (value(i, 0) + F.max(F.when(F.col("qi") == i, F.col("frac"))) * (value(i, 1) - value(i, 0))).alias(f"q{i}")
+        for i in range(len(probs))])

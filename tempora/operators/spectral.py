@@ -50,6 +50,28 @@ def fft_spectrum(df: DataFrame, keys: list[str], ts: str, y: str) -> DataFrame:
         run, schema)
 
 
+def band_levels(df: DataFrame, samples: str, out: str, bands: int = 48) -> DataFrame:
+    """Add each array's log share of power in ``bands`` frequency bands, the lowest the narrowest.
+
+    Bands are fractions of the highest frequency, so arrays of any length compare;
+    an array without variation has the same level everywhere.
+    """
+    ship_package(df.sparkSession)
+
+    def run(batch: pd.Series) -> pd.Series:
+        levels = []
+        for values in batch:
+            x = np.nan_to_num(np.asarray(values if values is not None else [], dtype=float))
+            power = np.abs(np.fft.rfft(x - x.mean())) ** 2 if len(x) else np.zeros(1)
+            below = np.concatenate([[0.0], np.cumsum(power)])
+            edges = np.linspace(0, 1, bands + 1) ** 2 * (len(below) - 1)
+            share = np.diff(np.interp(edges, np.arange(len(below)), below)) / max(below[-1], 1e-300)
+            levels.append(np.log(share + 1e-6))
+        return pd.Series(levels)
+
+    return df.withColumn(out, F.pandas_udf(run, "array<double>")(F.col(samples)))
+
+
 def lowpass_values(x: np.ndarray, k: int) -> np.ndarray:
     """Real part of the inverse DFT keeping bins 0..k-1 and n-k..n-1."""
     n = len(x)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tempora.sources.tables import stored
+
 
 def series_window(keys: list[str], ts: str):
     return Window.partitionBy(*keys).orderBy(ts)
@@ -18,11 +20,19 @@ def whole_series(keys: list[str]):
     return Window.partitionBy(*keys)
 
 
-def with_position(df: DataFrame, keys: list[str], ts: str,
-                  r: str = "r", n: str = "n") -> DataFrame:
-    """Add the 1-based row position and the row count of each series."""
-    return (df.withColumn(r, F.row_number().over(series_window(keys, ts)))
-              .withColumn(n, F.count(F.lit(1)).over(whole_series(keys))))
+def global_rank(df: DataFrame, order: list[str], out: str = "rank") -> DataFrame:
+    """0-based position of every row in the order of the given columns, over the whole table.
+
+    The rows are spread by ranges of these columns; a row's position is that in
+    its part plus the number of rows in the parts before, so no task sorts all rows.
+    """
+    parts = stored(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "ranges")
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    here = F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
+    return parts.withColumn("_here", here).join(before, "_part").select(
+        *df.columns, (F.col("_before") + F.col("_here")).cast("long").alias(out))
 
 
 def trailing_mean(y: str, keys: list[str], ts: str, k: int) -> Column:

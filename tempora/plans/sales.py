@@ -14,12 +14,12 @@ from tempora.functions.columns import date_to_int, day_type, ln_pos, log10_pos,
 from tempora.operators import evaluate as ev
 from tempora.operators import profile as pr
 from tempora.operators.attach import with_scalars
-from tempora.operators.windows import (fill_forward_backward as ffill_bfill, interpolate_linear
-                                       as interp, series_window, whole_series)
+from tempora.operators.windows import (fill_forward_backward as ffill_bfill, global_rank,
+                                       interpolate_linear as interp, series_window, whole_series)
 from tempora.session import run_dir
 from tempora.sources.sales import (CELL, SERIES, build_sales_panel, first_load_panel,
                                    ingest_sales, sales_panel)
-from tempora.sources.tables import read_table, write_table
+from tempora.sources.tables import read_table, stored, write_table
 
 
 def sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """'ALL' then every distinct district in byte order."""
     districts = (read_table(spark, data_dir, "fuel_sales").select(F.col("district").alias("value"))
                  .filter(F.col("value").isNotNull()).distinct())
-    ranked = districts.withColumn("pos", F.row_number().over(Window.orderBy("value")).cast("int"))
+    ranked = global_rank(districts, ["value"]).withColumn("pos", (F.col("rank") + 1).cast("int"))
     head = spark.range(1).select(F.lit(0).cast("int").alias("pos"), F.lit("ALL").alias("value"))
     return head.unionByName(ranked.select("pos", "value"))
 
@@ -167,14 +167,14 @@ def nullity_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
                     ((has_y.cast("double") + has_s.cast("double")) / 2).alias("completeness"))
 
 
-RESAMPLE_UNITS = {"week": "week", "month": "month", "year": "year"}
+RESAMPLE_UNITS = {"day": "day", "week": "week", "month": "month", "year": "year"}
 
 
 def resample_panel(panel: DataFrame, keys: list[str], ts: str, y: str,
                    freq: str = "week") -> DataFrame:
     """Calendar buckets with count, mean and first value; empty buckets kept."""
     unit = RESAMPLE_UNITS[freq]
-    period = F.trunc(ts, unit)
+    period = F.col(ts) if unit == "day" else F.trunc(ts, unit)
     agg = panel.groupBy(*keys, period.alias("period_start")).agg(
         F.count(y).alias("y_count"), F.avg(y).alias("y_mean"),
         F.min_by(F.col(y), F.when(F.col(y).isNotNull(), F.col(ts))).alias("y_first"))
@@ -191,17 +191,22 @@ def resample(spark: SparkSession, data_dir: str, freq: str = "week") -> DataFram
     return resample_panel(sales_panel(spark, data_dir), SERIES, "sale_date", "y", freq)
 
 
+def _stored_values(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    """The panel's values with the given keys, ingested once for the several passes over them."""
+    return stored(sales_panel(spark, data_dir).select(*keys, "y"), "sales_values")
+
+
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = sales_panel(spark, data_dir)
-    return pr.box_stats(panel, ["product", "month", "weekday"], "y")
+    keys = ["product", "month", "weekday"]
+    return pr.box_stats(_stored_values(spark, data_dir, *keys), keys, "y")
 
 
 def histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
-    return pr.histogram(sales_panel(spark, data_dir), ["product"], "y", bins)
+    return pr.histogram(_stored_values(spark, data_dir, "product"), ["product"], "y", bins)
 
 
 def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.kernel_density(sales_panel(spark, data_dir), ["product"], "y")
+    return pr.kernel_density(_stored_values(spark, data_dir, "product"), ["product"], "y")
 
 
 def normal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,9 +309,8 @@ def representative_series(spark: SparkSession, data_dir: str, m: int = 20) -> Da
     panel = sales_panel(spark, data_dir)
     scores = _scores_for(panel, "RMSE").filter(F.col("algorithm") == "naive").select(
         *SERIES, F.col("metric_value").alias("rmse"))
-    w = Window.orderBy(F.col("rmse").asc(), *[F.col(k).asc() for k in SERIES])
-    ranked = (scores.withColumn("rank", (F.row_number().over(w) - 1).cast("long"))
-                    .withColumn("_N", F.count(F.lit(1)).over(Window.partitionBy(F.lit(1)))))
+    ranked = global_rank(scores, ["rmse", *SERIES])
+    ranked = with_scalars(ranked, ranked.agg(F.count(F.lit(1)).alias("_N")))
     picks = F.transform(F.sequence(F.lit(0), F.lit(m - 1)),
                         lambda i: F.floor(i * (F.col("_N") - 1) / (m - 1)))
     keep = (F.col("_N") <= m) | F.array_contains(picks, F.col("rank"))

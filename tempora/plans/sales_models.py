@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.operators import evaluate as ev
 from tempora.operators.indicators import indicator_table
-from tempora.operators.windows import series_window
+from tempora.operators.windows import series_window, whole_series
 from tempora.plans.sales_features import resolve_catalog
+from tempora.session import run_dir
 from tempora.sources.sales import CELL, SERIES, sales_panel
-from tempora.sources.tables import read_table
+from tempora.sources.tables import read_table, stored, write_table
 
 # Catalog variable names and the indicator-table columns they denote.
 CATALOG_COLUMNS = {
@@ -31,13 +34,18 @@ def predictive_features(spark: SparkSession, data_dir: str) -> list[str]:
     return sorted({CATALOG_COLUMNS[n] for n in names if n in CATALOG_COLUMNS and n != "Prod_Sales"})
 
 
-def model_frame(spark: SparkSession, data_dir: str, features: list[str] | None = None) -> tuple[DataFrame, list[str]]:
-    """Indicator table with features lagged one row, null targets dropped, three-way split."""
+def model_frame(spark: SparkSession, data_dir: str, features: list[str] | None = None,
+                past: dict[str, Column] | None = None) -> tuple[DataFrame, list[str]]:
+    """Indicator table with features lagged one row, null targets dropped, three-way split.
+
+    ``past`` adds columns computed over all rows of the panel, those with null targets included.
+    """
     features = features or predictive_features(spark, data_dir)
     panel = sales_panel(spark, data_dir)
     ind = indicator_table(panel, SERIES, "sale_date", "y").withColumn("month", F.month("sale_date"))
     w = series_window(SERIES, "sale_date")
-    lagged = ind.select(*CELL, "y", *[F.lag(c, 1).over(w).alias(f"x_{c}") for c in features])
+    lagged = ind.select(*CELL, "y", *[F.lag(c, 1).over(w).alias(f"x_{c}") for c in features],
+                        *[c.alias(name) for name, c in (past or {}).items()])
     rows = lagged.filter(F.col("y").isNotNull())
     return ev.holdout_split(rows, SERIES, "sale_date"), [f"x_{c}" for c in features]
 
@@ -75,35 +83,86 @@ def scaled_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Training all algorithms, saving the best model, predicting
+# One model for all series
 # ---------------------------------------------------------------------------
 
 def pooled_random_forest(spark: SparkSession, data_dir: str, n_trees: int = 100,
                          max_depth: int = 8) -> DataFrame:
     """One MLlib random forest trained on all series at once (the pooled scope).
 
-    The series key enters as an indexed categorical feature beside the lagged
-    predictive features, so the forest is fitted by MLlib's distributed
-    trainer rather than one task per series. Rows with a missing lagged
-    feature (each series' first row) are left out. Predictions for every
-    test and holdout row.
+    A series enters by the mean of its training rows, beside the lagged
+    predictive features, so the forest's size does not follow the number of
+    series. Rows with a missing lagged feature (each series' first row) are left
+    out. Predictions for every test and holdout row.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.feature import StringIndexer, VectorAssembler
+    from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import RandomForestRegressor
 
     frame, xcols = model_frame(spark, data_dir)
-    rows = frame.dropna(subset=xcols).withColumn(
-        "series_key", F.concat_ws("\u0001", *SERIES))
-    n_series = rows.select("series_key").distinct().count()
+    level = F.avg(F.when(F.col("split") == "train", F.col("y"))).over(whole_series(SERIES))
+    rows = stored(frame.withColumn("series_mean", F.coalesce(level, F.lit(0.0))).dropna(subset=xcols), "forest_rows")
     pipe = Pipeline(stages=[
-        StringIndexer(inputCol="series_key", outputCol="series_ix", handleInvalid="keep",
-                      stringOrderType="alphabetAsc"),
-        VectorAssembler(inputCols=["series_ix", *xcols], outputCol="features"),
+        VectorAssembler(inputCols=["series_mean", *xcols], outputCol="features"),
         RandomForestRegressor(labelCol="y", featuresCol="features", numTrees=n_trees,
-                              maxDepth=max_depth, seed=FOREST_SEED,
-                              maxBins=max(32, n_series + 1)),
+                              maxDepth=max_depth, seed=FOREST_SEED),
     ])
     model = pipe.fit(rows.filter(F.col("split") == "train"))
     scored = model.transform(rows.filter(F.col("split") != "train"))
     return scored.select(*CELL, "split", "y", "prediction")
+
+
+def pooled_sales_model(spark: SparkSession, data_dir: str, depths: tuple[int, ...] = (3, 5, 7), n_trees: int = 20,
+                       out_dir: str | None = None) -> DataFrame:
+    """Choose, train, save and reload one forest for all series, and forecast every test and holdout row.
+
+    The forest predicts how far a day lies from the mean of the series' last 14
+    values, from the last value, the last four of the same weekday, the calendar
+    and the lagged predictive features. Depths are compared on two later periods
+    of the training rows. Under ``out_dir``: ``errors`` (RMSE by depth and
+    period), ``model`` and ``importance`` (by feature).
+    """
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
+
+    out_dir = out_dir or run_dir(spark, "pooled_sales_model")
+    before = series_window(SERIES, "sale_date")
+    same_weekday = Window.partitionBy(*SERIES, F.weekday("sale_date")).orderBy("sale_date")
+    past = {"last_y": F.last("y", ignorenulls=True).over(before.rowsBetween(Window.unboundedPreceding, -1)),
+            "level": F.avg("y").over(before.rowsBetween(-14, -1)),
+            "weekday_y": F.avg("y").over(same_weekday.rowsBetween(-4, -1))}
+    frame, xcols = model_frame(spark, data_dir, past=past)
+    level = F.coalesce("level", "last_y", F.lit(0.0))
+    inputs = {"level": level, "last": F.coalesce(F.col("last_y") - level, F.lit(0.0)),
+              "same_weekday": F.coalesce(F.col("weekday_y") - level, F.lit(0.0)),
+              "weekday": F.weekday("sale_date").cast("double"), "month": F.month("sale_date").cast("double"),
+              **{c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in xcols}}
+    rows = stored(frame.select(*CELL, "split", "y", (F.col("y") - level).alias("off_level"),
+                               F.struct(*[c.alias(n) for n, c in inputs.items()]).alias("x")).select(
+        *CELL, "split", "y", "off_level", "x.*"), "pooled_rows")
+    train = rows.filter(F.col("split") == "train")
+
+    def fitted(part: DataFrame, depth: int) -> PipelineModel:
+        return Pipeline(stages=[
+            VectorAssembler(inputCols=list(inputs), outputCol="features"),
+            RandomForestRegressor(labelCol="off_level", numTrees=n_trees, maxDepth=depth, seed=FOREST_SEED)]).fit(part)
+
+    first, last = train.agg(F.min("sale_date"), F.max("sale_date")).first()
+    ends = [first + (last - first) * share for share in (0.6, 0.8, 1.0)]
+    errors = []
+    for start, end in zip(ends, ends[1:]):
+        known, later = train.filter(F.col("sale_date") <= start), train.filter(F.col("sale_date").between(
+            start + dt.timedelta(days=1), end))
+        for depth in depths:
+            rmse = fitted(known, depth).transform(later).agg(
+                F.sqrt(F.avg(F.pow(F.col("off_level") - F.col("prediction"), 2)))).first()[0]
+            errors.append((depth, start, end, rmse))
+    write_table(spark.createDataFrame(errors, "depth int, fitted_until date, scored_until date, rmse double"), f"{out_dir}/errors")
+    best = min(depths, key=lambda d: sum(e[3] or 0.0 for e in errors if e[0] == d))
+    model = fitted(train, best)
+    model.write().save(f"{out_dir}/model")
+    importance = list(zip(inputs, map(float, model.stages[-1].featureImportances.toArray())))
+    write_table(spark.createDataFrame(importance, "feature string, importance double"), f"{out_dir}/importance")
+    scored = PipelineModel.load(f"{out_dir}/model").transform(rows.filter(F.col("split") != "train"))
+    return scored.select(*CELL, "split", "y", (F.col("level") + F.col("prediction")).alias("prediction"))

@@ -7,6 +7,7 @@ native regular expressions.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,11 @@ def date_columns(wide: DataFrame) -> list[str]:
     return [c for c in wide.columns if DATE_COLUMN.match(c)]
 
 
+def day_of(column: str) -> dt.date:
+    """The day that a column of the wide panel is named for."""
+    return dt.date(*map(int, DATE_COLUMN.match(column).groups()))
+
+
 def column_date(name_col) -> F.Column:
     return F.to_date(F.regexp_extract(name_col, r"^views_(\d{4}_\d{2}_\d{2})$", 1), "yyyy_MM_dd")
 

@@ -32,7 +32,7 @@ def build_sales_panel(raw: DataFrame) -> DataFrame:
     """One current row per cell: the latest load wins, ties to the largest rec_id.
 
     A single aggregation keyed by cell does all the work: ``max_by`` picks the
-    current delivery and ``count_distinct(rec_id)`` counts deliveries. Both
+    current delivery and the set of ``rec_id`` counts deliveries. Both
     ignore exact repeats (equal rows share a rec_id), so repeated rows are
     dropped without a separate shuffle, and partial aggregation runs before
     the exchange.
@@ -42,7 +42,7 @@ def build_sales_panel(raw: DataFrame) -> DataFrame:
         F.struct("prod_sales", "prod_stock", "loaded_at", "rec_id"),
         F.struct("loaded_at", "rec_id"))
     cells = valid.groupBy(*CELL).agg(
-        current.alias("cur"), F.count_distinct("rec_id").alias("n_loads"))
+        current.alias("cur"), F.size(F.collect_set("rec_id")).cast("long").alias("n_loads"))
     return cells.select(
         *CELL,
         nan_to_null(F.col("cur.prod_sales")).alias("y"),

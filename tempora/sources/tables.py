@@ -7,9 +7,15 @@ silently producing different columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tempora.session import run_dir
+
 FUEL_SALES_SCHEMA = T.StructType([
     T.StructField("rec_id", T.LongType()),
     T.StructField("system", T.StringType()),
@@ -112,19 +118,46 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
+#: Reads text as it was written: quotes are doubled, values may hold line breaks and outer spaces.
+CSV_TEXT = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": r"\N"}
+
+
+def folder_name(path: Column, segment: int) -> Column:
+    """Name of one folder in a file's path (a URI); of a ``key=value`` folder, the value."""
+    def decode(c: Column) -> Column:
+        return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+
+    name = decode(F.element_at(F.split(path, "/"), F.lit(segment)))
+    value = F.regexp_replace(name, "^[^=]*=", "")
+    return (F.when(value == "__HIVE_DEFAULT_PARTITION__", F.lit(""))
+            .when(name.contains("="), decode(value)).otherwise(name))
+
+
 def scan_csv_tree(spark: SparkSession, root: str, schema: T.StructType,
                   tag_column: str = "system", segment: int = -2) -> DataFrame:
-    """Read every ``.csv`` below ``root`` and tag rows with one path segment.
+    """Read every ``.csv`` below ``root`` into one table, matching columns by name.
 
-    ``segment`` indexes the '/'-separated file path (``-2`` is the folder
-    holding the file), which is how deliveries name their source network.
+    The files' header lines name their columns, in any order; a column that a
+    file lacks is null in its rows, one that ``schema`` lacks is left out. A first
+    pass finds each file's header; files with the same header are then read
+    together. ``segment`` indexes the '/'-separated file path (``-2`` is the
+    folder holding the file), which is how deliveries name their source network.
     """
-    from pyspark.sql import functions as F
-
-    df = (spark.read.option("header", "true").option("recursiveFileLookup", "true")
-          .option("pathGlobFilter", "*.csv").schema(schema).csv(root))
-    parts = F.split(F.col("_metadata.file_path"), "/")
-    return df.withColumn(tag_column, F.element_at(parts, F.lit(segment)))
+    lines = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter="*.csv").where(
+        "_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("at"))
+    layouts = lines.groupBy("path").agg(F.min_by("value", "at").alias("header")).groupBy("header").agg(
+        F.collect_list("path").alias("files")).collect()
+    out = spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(tag_column, T.StringType())]))
+    for layout in layouts:
+        names = next(csv.reader([layout["header"].strip("\r\ufeff")]))
+        raw = spark.read.options(**CSV_TEXT).schema(
+            T.StructType([T.StructField(n, T.StringType()) for n in names])).csv([unquote(f) for f in layout["files"]])
+        cells = [F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in names else F.lit(None).cast(f.dataType)
+                 for f in schema.fields]
+        out = out.unionByName(raw.select(*[c.alias(f.name) for c, f in zip(cells, schema.fields)],
+                                         folder_name(F.col("_metadata.file_path"), segment).alias(tag_column)))
+    return out
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
@@ -159,3 +192,8 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     if fmt == "csv":
         reader = reader.option("header", "true")
     return reader.format(fmt).load(path).select(*df.columns)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared folder; later steps read it instead of repeating its work."""
+    return write_and_read(df, f"{run_dir(df.sparkSession, name)}/table")

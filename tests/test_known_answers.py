@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tempora.operators import diagnostics as dg
 from tempora.operators import windows as wn
+from tempora.operators.day_arrays import smoothed
 from tempora.operators.indicators import ewma_columns, indicator_table
-from tempora.plans.pages import exponential_smoothing_long
 from tempora.plans.sales import resample_panel
 
 Y = [10, 12, 11, 15, 14, 18, 17, 21]
@@ -68,8 +68,15 @@ def test_ewma_and_roc_with_nulls(spark):
 
 
 def test_simple_exponential_smoothing(spark):
-    d = exponential_smoothing_long(series(spark, Y), ["k"], "ts", "y", (0.3,), 8)
-    approx(column(d, "smoothed"), [10, 10.6, 10.72, 12.004, 12.6028, 14.22196, 15.055372, 16.83876])
+    rows = spark.createDataFrame([([float(v) for v in Y],), ([None, 2.0, None, None, 4.0, None, None, None],)], "y array<double>")
+    got, gaps = (r[0] for r in rows.select(smoothed(F.col("y"), 0.3)).collect())
+    approx(got, [10, 10.6, 10.72, 12.004, 12.6028, 14.22196, 15.055372, 16.83876])
+    approx(gaps, [None, 2, 2, 2, 2.6, 2.6, 2.6, 2.6])
+
+
+def test_smoothing_of_a_long_series_stays_finite(spark):
+    row = spark.createDataFrame([([1.0] * 5000 + [2.0],)], "y array<double>")
+    assert abs(row.select(smoothed(F.col("y"), 0.3)).first()[0][-1] - 1.3) < 1e-9
 
 
 def test_fill_and_interpolate(spark):
@@ -159,8 +166,7 @@ def test_exact_quantiles_with_refinement_and_a_hot_group(spark):
     rows += [("cold", rnd.uniform(-1, 1)) for _ in range(7)] + [("one", 4.0)]
     d = spark.createDataFrame(rows, "grp string, y double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
-    got = {r["grp"]: r for r in exact_quantiles(d, ["grp"], "y", probs, buckets=8,
-                                                 finish_rows=20).collect()}
+    got = {r["grp"]: r for r in exact_quantiles(d, ["grp"], "y", probs, buckets=8).collect()}
     want = {r["grp"]: r for r in d.groupBy("grp").agg(
         *[F.percentile("y", q).alias(f"q{i}") for i, q in enumerate(probs)]).collect()}
     for g, r in want.items():
