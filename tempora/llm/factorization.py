@@ -123,7 +123,7 @@ def learn(docs: DataFrame, labels: DataFrame, label: str, doc_id: str = "doc_id"
     known = labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull()).groupBy(
         F.col(doc_id).alias("labelled")).agg(F.max(label).cast("double").alias("y"))
     share = min(1.0, SAMPLE / max(known.count(), 1))
-    chosen = known.where(F.pmod(F.xxhash64("labelled"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20))))
+    chosen = known.where(F.pmod(F.xxhash64("labelled"), F.lit(1 << 50)) < F.lit(int(share * (1 << 50))))
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("t")).join(
         F.broadcast(chosen), F.col("id") == F.col("labelled")).select("t", "y")
 
