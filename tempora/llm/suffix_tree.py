@@ -1,8 +1,9 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
 The tree is grown level by level: contexts of one more word are counted only where
-all their parts are frequent, so each level is exact and has at most
-``1 / MIN_SHARE`` sequences. A context is retained if what follows it diverges
+all their parts are frequent, so each level is exact. How often a sequence must
+occur rises more slowly than the corpus, so the tree grows with the cube root of
+the number of tokens and fits in memory for any corpus. A context is retained if what follows it diverges
 enough from what follows the context without its oldest word. Next-word
 distributions are smoothed with those of the shorter context, down to discounted
 word frequencies with a share for unseen words. Each word of a text is scored in
@@ -21,8 +22,8 @@ from tempora.llm.frames import kept_table, ship_package
 
 #: Longest context in words.
 DEPTH = 3
-#: Word sequences of at least this share of all tokens belong to the tree.
-MIN_SHARE = 3e-6
+#: A word sequence belongs to the tree if it occurs this often, times the number of tokens to the power 2/3.
+MIN_SEEN = 3e-4
 #: Rarer sequences say nothing about what follows, however small the corpus.
 LEAST_SEEN = 4
 #: Least gain in log likelihood (natural log, over all occurrences, less one per word seen after it) for which a
@@ -176,7 +177,7 @@ def score_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", t
     total, distinct, once, twice = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
-    least = max(MIN_SHARE * total, LEAST_SEEN)
+    least = max(MIN_SEEN * total ** (2 / 3), LEAST_SEEN)
     levels = [_frequent(words, least)]
     while total and len(levels) <= DEPTH and len(levels[-1][0]):
         levels.append(_frequent(_counted(training, [codes for codes, _ in levels]), least))
