@@ -1,4 +1,4 @@
-"""Supervised models on the sales panel: regression solved from aggregates, and a pooled forest."""
+"""Supervised models on the sales panel: regression solved from aggregates, and pooled tree models."""
 
 from __future__ import annotations
 
@@ -86,30 +86,51 @@ def scaled_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 # One model for all series
 # ---------------------------------------------------------------------------
 
-def pooled_random_forest(spark: SparkSession, data_dir: str, n_trees: int = 100,
-                         max_depth: int = 8) -> DataFrame:
-    """One MLlib random forest trained on all series at once (the pooled scope).
+def _pooled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of all series with their inputs as one ``features`` vector, stored for repeated passes.
 
     A series enters by the mean of its training rows, beside the lagged
-    predictive features, so the forest's size does not follow the number of
+    predictive features, so a model's size does not follow the number of
     series. Rows with a missing lagged feature (each series' first row) are left
-    out. Predictions for every test and holdout row.
+    out.
     """
-    from pyspark.ml import Pipeline
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import RandomForestRegressor
 
     frame, xcols = model_frame(spark, data_dir)
     level = F.avg(F.when(F.col("split") == "train", F.col("y"))).over(whole_series(SERIES))
-    rows = stored(frame.withColumn("series_mean", F.coalesce(level, F.lit(0.0))).dropna(subset=xcols), "forest_rows")
-    pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=["series_mean", *xcols], outputCol="features"),
-        RandomForestRegressor(labelCol="y", featuresCol="features", numTrees=n_trees,
-                              maxDepth=max_depth, seed=FOREST_SEED),
-    ])
-    model = pipe.fit(rows.filter(F.col("split") == "train"))
-    scored = model.transform(rows.filter(F.col("split") != "train"))
-    return scored.select(*CELL, "split", "y", "prediction")
+    rows = frame.withColumn("series_mean", F.coalesce(level, F.lit(0.0))).dropna(subset=xcols)
+    return stored(VectorAssembler(inputCols=["series_mean", *xcols], outputCol="features").transform(rows).select(
+        *CELL, "split", "y", "features"), "pooled_rows")
+
+
+def pooled_random_forest(spark: SparkSession, data_dir: str, n_trees: int = 100,
+                         max_depth: int = 8) -> DataFrame:
+    """One MLlib random forest trained on all series at once; predictions for every test and holdout row."""
+    from pyspark.ml.regression import RandomForestRegressor
+
+    rows = _pooled_rows(spark, data_dir)
+    model = RandomForestRegressor(labelCol="y", numTrees=n_trees, maxDepth=max_depth, seed=FOREST_SEED).fit(
+        rows.filter(F.col("split") == "train"))
+    return model.transform(rows.filter(F.col("split") != "train")).select(*CELL, "split", "y", "prediction")
+
+
+def pooled_gradient_boosting(spark: SparkSession, data_dir: str, rounds: int = 20, max_depth: int = 4, rate: float = 0.3,
+                             out_dir: str | None = None) -> DataFrame:
+    """Squared-error boosted trees trained on all series at once; predictions for every test and holdout row.
+
+    Under ``out_dir``, ``errors`` holds the RMSE on train and test rows after each
+    round, which shows where further rounds stop to help.
+    """
+    from pyspark.ml.regression import GBTRegressor
+
+    out_dir = out_dir or run_dir(spark, "pooled_gradient_boosting")
+    rows = _pooled_rows(spark, data_dir)
+    model = GBTRegressor(labelCol="y", maxIter=rounds, maxDepth=max_depth, stepSize=rate, seed=FOREST_SEED).fit(
+        rows.filter(F.col("split") == "train"))
+    errors = [(split, k, mse ** 0.5) for split in ("train", "test") for k, mse in enumerate(
+        model.evaluateEachIteration(rows.filter(F.col("split") == split), "squared"), 1)]
+    write_table(spark.createDataFrame(errors, "split string, round int, rmse double"), f"{out_dir}/errors")
+    return model.transform(rows.filter(F.col("split") != "train")).select(*CELL, "split", "y", "prediction")
 
 
 def pooled_sales_model(spark: SparkSession, data_dir: str, depths: tuple[int, ...] = (3, 5, 7), n_trees: int = 20,

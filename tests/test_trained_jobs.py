@@ -33,26 +33,47 @@ def test_one_signal_leaves_nothing_to_train_on(spark, tmp_path):
     assert [r.predicted for r in signals.heart_signal_classify(spark, str(tmp_path)).collect()] == [None]
 
 
-def test_pooled_model_beats_the_last_value(spark, tmp_path):
-    # made-up sales with a weekly pattern and noise, two series of different size
+def weekly_sales(spark, folder) -> dict:
+    """Write made-up sales with a weekly pattern and noise, two series of different size; returns them by day."""
     rnd = random.Random(2)
     day = dt.date(2020, 1, 1)
     rows = [(1000 * s + k, "net", day + dt.timedelta(k), f"d{s}", "DIESEL", 1, s * (100 + 20 * (k % 7) + rnd.gauss(0, 10)), None,
              dt.datetime(2022, 1, 1)) for s in (1, 3) for k in range(300)]
-    spark.createDataFrame(rows, FUEL_SALES_SCHEMA).write.parquet(str(tmp_path / "fuel_sales.parquet"))
-    spark.createDataFrame([(1, "Features", "Month_Int", "", None, None, "", True, True)],
+    spark.createDataFrame(rows, FUEL_SALES_SCHEMA).write.parquet(str(folder / "fuel_sales.parquet"))
+    names = ["Month_Int", "Weekday", "Prod_Sales_EMA", "Prod_Sales_MA_7", "Prod_Sales_ROC"]
+    spark.createDataFrame([(k, "Features", name, "", None, None, "", True, True) for k, name in enumerate(names)],
                           "var_id long, var_group string, var_name string, unit string, min_value double, max_value double,"
                           " impute string, predictive boolean, modelled boolean").write.parquet(
-        str(tmp_path / "variable_catalog.parquet"))
+        str(folder / "variable_catalog.parquet"))
+    return {(r[3], r[2]): r[6] for r in rows}
+
+
+def squared_errors(out, y) -> tuple[float, float]:
+    """Of the predictions, and of repeating the day before."""
+    return (sum((r.y - r.prediction) ** 2 for r in out),
+            sum((r.y - y[r.district, r.sale_date - dt.timedelta(1)]) ** 2 for r in out))
+
+
+def test_pooled_model_beats_the_last_value(spark, tmp_path):
+    y = weekly_sales(spark, tmp_path)
     out = sales_models.pooled_sales_model(spark, str(tmp_path), n_trees=5, out_dir=str(tmp_path / "out")).collect()
-    y = {(r[3], r[2]): r[6] for r in rows}
     assert len(out) == 2 * (15 + 57)
-    model = sum((r.y - r.prediction) ** 2 for r in out)
-    assert model < 0.5 * sum((r.y - y[r.district, r.sale_date - dt.timedelta(1)]) ** 2 for r in out)
+    model, last_value = squared_errors(out, y)
+    assert model < 0.5 * last_value
     errors = spark.read.parquet(str(tmp_path / "out/errors")).collect()
     assert len(errors) == 6 and all(e.fitted_until < e.scored_until and e.rmse > 0 for e in errors)
 
 
+def test_boosted_trees_improve_by_round_and_beat_the_last_value(spark, tmp_path):
+    y = weekly_sales(spark, tmp_path)
+    out = sales_models.pooled_gradient_boosting(spark, str(tmp_path), rounds=8, out_dir=str(tmp_path / "out")).collect()
+    assert len(out) == 2 * (15 + 57)
+    model, last_value = squared_errors(out, y)
+    assert model < 0.5 * last_value
+    errors = {(e.split, e["round"]): e.rmse for e in spark.read.parquet(str(tmp_path / "out/errors")).collect()}
+    assert len(errors) == 16 and errors["train", 8] < errors["train", 1]
+
+
 def test_csv_files_are_matched_by_column_name(spark, tmp_path):
     texts = ["plain", ' "quoted", with comma ', "two\nlines", "", "back\\slash", "a+b%20"]
     rows = [("net a/b+c", k % 2, str(k), text) for k, text in enumerate(texts)]
