@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempora.llm import text_arrays as ta
@@ -24,8 +24,10 @@ from tempora.llm.frames import kept_table, map_texts
 
 TREES, LEVELS = 5, 6
 ORDERS = TREES * LEVELS
-#: A node is compared exhaustively when it has at most so many sets and shingles.
-NODE_SETS, NODE_SHINGLES = 4096, 1 << 20
+#: A node is compared exhaustively when it has at most so many sets.
+NODE_SETS = 4096
+#: Texts with about so many shingles are compared at a time.
+NODE_SHINGLES = 1 << 20
 #: Documents of an over-full last node that every block of that node is compared with.
 PIVOTS = 256
 #: Up to so many references to texts (32 bytes each) are broadcast; more are joined by a shuffle.
@@ -65,23 +67,23 @@ def _small_nodes(sets: DataFrame) -> DataFrame:
     """Members of every tree's nodes of two or more sets, once branching has made all nodes small."""
     branch = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.struct(
         t.alias("tree"), F.xxhash64(t, F.get("least", t * LEVELS)).alias("path")))
-    members = sets.select("node", "n_shingles", F.explode(branch).alias("b")).select("node", "n_shingles", "b.*")
+    members = sets.select("node", F.explode(branch).alias("b")).select("node", "b.*")
     done = []
     for depth in range(1, ORDERS + 1):
-        sizes = members.groupBy("path").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
-        large = (F.col("sets") > NODE_SETS) | (F.col("shingles") > NODE_SHINGLES)
+        sizes = members.groupBy("path").agg(F.count("*").alias("sets"))
+        large = F.col("sets") > NODE_SETS
         sizes = kept_table(sizes.where("sets > 1").withColumn("large", large), "node_sizes")
         done.append(members.join(sizes.where("not large").select("path"), "path").select("path", "node"))
         again = sizes.where("large")
         if again.isEmpty():
             break
-        rest = members.join(again.select("path", "sets", "shingles"), "path")
+        rest = members.join(again.select("path", "sets"), "path")
         if depth == ORDERS:
             done.append(_blocks(rest))
             break
         order = (F.col("tree") * LEVELS + depth) % ORDERS
         members = rest.join(sets.select("node", "least"), "node").select(
-            "node", "n_shingles", "tree", F.xxhash64("path", F.get("least", order)).alias("path"))
+            "node", "tree", F.xxhash64("path", F.get("least", order)).alias("path"))
     out = done[0]
     for more in done[1:]:
         out = out.union(more)
@@ -90,7 +92,7 @@ def _small_nodes(sets: DataFrame) -> DataFrame:
 
 def _blocks(members: DataFrame) -> DataFrame:
     """Over-full last nodes in random blocks; some pivots of the node belong to all of its blocks."""
-    blocks = F.ceil(F.greatest(2 * F.col("sets") / NODE_SETS, 2 * F.col("shingles") / NODE_SHINGLES)).cast("int")
+    blocks = F.ceil(2 * F.col("sets") / NODE_SETS).cast("int")
     draw = F.pmod(F.xxhash64("node", "tree", F.lit("pivot")), F.lit(1 << 30))
     pivot = draw < F.lit(PIVOTS * (1 << 30)) / F.col("sets")
     own = F.array(F.pmod(F.xxhash64("node", "tree"), blocks.cast("long")).cast("int"))
@@ -134,6 +136,23 @@ def _likely_groups(nodes: DataFrame, percent: int) -> DataFrame:
         F.xxhash64("sets").alias("likely")).agg(F.first("sets").alias("sets"))
 
 
+def _block_pairs(key: str, block: Column, blocks: Column) -> Column:
+    """Keys of all pairs of blocks that a member of a block belongs to; a single block is its own pair."""
+    others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: other != block)
+    pairs = F.transform(others, lambda other: F.xxhash64(key, F.least(other, block), F.greatest(other, block)))
+    return F.when(blocks > 1, pairs).otherwise(F.array(F.xxhash64(key)))
+
+
+def _in_pieces(wanted: DataFrame) -> DataFrame:
+    """Groups with too many shingles for one task as all pairs of their blocks, so that no two sets are left uncompared."""
+    group = Window.partitionBy("likely")
+    before = F.sum("n_shingles").over(group.orderBy("node")) - F.col("n_shingles")
+    placed = wanted.withColumn("block", F.floor(2 * before / NODE_SHINGLES)).withColumn(
+        "blocks", F.floor(2 * (F.sum("n_shingles").over(group) - 1) / NODE_SHINGLES) + 1)
+    pairs = _block_pairs("likely", F.col("block"), F.col("blocks"))
+    return placed.withColumn("likely", F.explode(pairs)).drop("n_shingles", "block", "blocks")
+
+
 def _confirmed_links(candidates: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between the sets of each group, checked on full shingle sets; one star per linked part."""
     def linked(ids: np.ndarray, texts: pa.Array) -> list[tuple[int, int]]:
@@ -181,8 +200,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.first("sketch").alias("sketch")), "shingle_sets")
     likely = kept_table(_likely_groups(_small_nodes(sets), percent), "likely_groups")
     wanted = likely.select("likely", F.explode("sets").alias("node")).join(
-        sets.select("node", F.col("own.doc_id").alias("id"), F.col("own.text_key").alias("key")), "node")
-    wanted = kept_table(wanted, "wanted_texts")
+        sets.select("node", "n_shingles", F.col("own.doc_id").alias("id"), F.col("own.text_key").alias("key")), "node")
+    wanted = kept_table(_in_pieces(wanted), "wanted_texts")
     if wanted.count() <= BROADCAST_SETS:  # then no text is shuffled but those of likely groups
         wanted = F.broadcast(wanted)
     texts = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("key"), F.col(text).alias("t"))
