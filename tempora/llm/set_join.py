@@ -2,10 +2,12 @@
 
 Every tree branches the documents by the smallest shingle under a random order:
 two similar sets choose the same branch with a probability equal to their
-similarity. A node that is still large branches again by another order; a small
-node is compared exhaustively, first by sketches, then on full shingle sets.
+similarity. A node is compared exhaustively, first by sketches, then on full
+shingle sets; a larger one as all pairs of its blocks, each in its own group.
 Independent trees are repeated so that a link at the threshold is missed with
-probability ``(1 - threshold) ** TREES``.
+probability ``(1 - threshold) ** TREES``. Only the sets of very large nodes branch
+by more orders at once. As similar sets then part more often, every further depth
+has as many more trees as it takes to miss a link no more often than the first.
 
 Equal sets are merged before the trees are built, so any number of copies costs
 as much as one, and links are reported as stars inside a node, never as all pairs.
@@ -13,6 +15,8 @@ as much as one, and links are reported as stars inside a node, never as all pair
 
 from __future__ import annotations
 
+from math import comb
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,14 +26,15 @@ from tempora.llm import text_arrays as ta
 from tempora.llm.components import connected_components
 from tempora.llm.frames import kept_table, map_texts
 
-TREES, LEVELS = 5, 6
-ORDERS = TREES * LEVELS
-#: A node is compared exhaustively when it has at most so many sets.
+TREES, ORDERS = 5, 30
+#: Sets branch deeper as long as this takes at most so many trees.
+MOST_TREES = 40
+#: So many sets of a node are compared at a time.
 NODE_SETS = 4096
+#: Sets of larger nodes branch deeper; up to this size, comparing all pairs of blocks costs less.
+WIDE_SETS = 8 * NODE_SETS
 #: Texts with about so many shingles are compared at a time.
 NODE_SHINGLES = 1 << 20
-#: Documents of an over-full last node that every block of that node is compared with.
-PIVOTS = 256
 #: Up to so many references to texts (32 bytes each) are broadcast; more are joined by a shuffle.
 BROADCAST_SETS = 1_000_000
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, ORDERS, dtype=np.uint64) | np.uint64(1)
@@ -63,43 +68,55 @@ def signatures(docs: DataFrame, doc_id: str, text: str, width: int) -> DataFrame
                      " sketch binary", run)
 
 
-def _small_nodes(sets: DataFrame) -> DataFrame:
-    """Members of every tree's nodes of two or more sets, once branching has made all nodes small."""
-    branch = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.struct(
-        t.alias("tree"), F.xxhash64(t, F.get("least", t * LEVELS)).alias("path")))
-    members = sets.select("node", F.explode(branch).alias("b")).select("node", "b.*")
-    done = []
-    for depth in range(1, ORDERS + 1):
-        sizes = members.groupBy("path").agg(F.count("*").alias("sets"))
-        large = F.col("sets") > NODE_SETS
-        sizes = kept_table(sizes.where("sets > 1").withColumn("large", large), "node_sizes")
-        done.append(members.join(sizes.where("not large").select("path"), "path").select("path", "node"))
-        again = sizes.where("large")
+def _trees(depth: int, percent: int) -> list[np.ndarray]:
+    """The orders by which each tree of a depth branches; nothing if that depth would take too many trees."""
+    share, trees = percent / 100, TREES
+    if depth > 1:
+        agree = [comb(ORDERS, k) * share**k * (1 - share)**(ORDERS - k) for k in range(ORDERS + 1)]
+        apart = [1 - comb(k, depth) / comb(ORDERS, depth) for k in range(ORDERS + 1)]
+        while sum(p * q**trees for p, q in zip(agree, apart)) > (1 - share)**TREES:
+            trees += 1
+            if trees > MOST_TREES:
+                return []
+    draw, out = np.random.default_rng(depth), []
+    while len(out) < trees:  # trees of one round share no order
+        out += list(draw.permutation(ORDERS)[:ORDERS // depth * depth].reshape(-1, depth))
+    return out[:trees]
+
+
+def _block_pairs(key: str, block: Column, blocks: Column) -> Column:
+    """Keys of all pairs of blocks that a member of a block belongs to; a single block is its own pair."""
+    others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: other != block)
+    pairs = F.transform(others, lambda other: F.xxhash64(key, F.least(other, block), F.greatest(other, block)))
+    return F.when(blocks > 1, pairs).otherwise(F.array(F.xxhash64(key)))
+
+
+def _nodes(sets: DataFrame, percent: int) -> DataFrame:
+    """Members of every tree's nodes of two or more sets; large nodes as all pairs of their blocks."""
+    done, branching, depth, trees = [], sets.select("node", "least"), 1, _trees(1, percent)
+    while True:
+        deeper = _trees(depth + 1, percent)
+        paths = F.array(*(F.xxhash64(F.lit(depth), F.lit(t), *(F.get("least", F.lit(int(k))) for k in orders))
+                          for t, orders in enumerate(trees)))
+        members = branching.select("node", F.explode(paths).alias("path"))
+        wide = F.col("sets") > WIDE_SETS if deeper else F.lit(False)
+        sizes = kept_table(members.groupBy("path").agg(F.count("*").alias("sets")).where("sets > 1").withColumn(
+            "wide", wide), "node_sizes")
+        blocks = F.ceil(F.when(F.col("sets") > NODE_SETS, 2 * F.col("sets") / NODE_SETS).otherwise(1)).cast("long")
+        placed = members.join(sizes.where("not wide").select("path", blocks.alias("blocks")), "path")
+        pairs = _block_pairs("path", F.pmod(F.xxhash64("node", "path"), F.col("blocks")), F.col("blocks"))
+        done.append(placed.select(F.explode(pairs).alias("path"), "node"))
+        again = sizes.where("wide").select("path")
         if again.isEmpty():
             break
-        rest = members.join(again.select("path", "sets"), "path")
-        if depth == ORDERS:
-            done.append(_blocks(rest))
-            break
-        order = (F.col("tree") * LEVELS + depth) % ORDERS
-        members = rest.join(sets.select("node", "least"), "node").select(
-            "node", "tree", F.xxhash64("path", F.get("least", order)).alias("path"))
+        again = members.join(again, "path").select("node").distinct()
+        branching, depth, trees = kept_table(branching.join(again, "node"), "branching_sets"), depth + 1, deeper
     out = done[0]
     for more in done[1:]:
         out = out.union(more)
     return out.join(sets.select("node", "sketch"), "node")
 
 
-def _blocks(members: DataFrame) -> DataFrame:
-    """Over-full last nodes in random blocks; some pivots of the node belong to all of its blocks."""
-    blocks = F.ceil(2 * F.col("sets") / NODE_SETS).cast("int")
-    draw = F.pmod(F.xxhash64("node", "tree", F.lit("pivot")), F.lit(1 << 30))
-    pivot = draw < F.lit(PIVOTS * (1 << 30)) / F.col("sets")
-    own = F.array(F.pmod(F.xxhash64("node", "tree"), blocks.cast("long")).cast("int"))
-    block = F.explode(F.when(pivot, F.sequence(F.lit(0), blocks - 1)).otherwise(own))
-    return members.withColumn("block", block).select(F.xxhash64("path", "block").alias("path"), "node")
-
-
 def _groups(n: int, partners) -> np.ndarray:
     """Smallest index of each item's group, given each item's linked items among later ones."""
     group = np.arange(n)
@@ -136,13 +153,6 @@ def _likely_groups(nodes: DataFrame, percent: int) -> DataFrame:
         F.xxhash64("sets").alias("likely")).agg(F.first("sets").alias("sets"))
 
 
-def _block_pairs(key: str, block: Column, blocks: Column) -> Column:
-    """Keys of all pairs of blocks that a member of a block belongs to; a single block is its own pair."""
-    others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: other != block)
-    pairs = F.transform(others, lambda other: F.xxhash64(key, F.least(other, block), F.greatest(other, block)))
-    return F.when(blocks > 1, pairs).otherwise(F.array(F.xxhash64(key)))
-
-
 def _in_pieces(wanted: DataFrame) -> DataFrame:
     """Groups with too many shingles for one task as all pairs of their blocks, so that no two sets are left uncompared."""
     group = Window.partitionBy("likely")
@@ -198,7 +208,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("own"),
         F.first("n_shingles").alias("n_shingles"), F.first("least").alias("least"),
         F.first("sketch").alias("sketch")), "shingle_sets")
-    likely = kept_table(_likely_groups(_small_nodes(sets), percent), "likely_groups")
+    likely = kept_table(_likely_groups(_nodes(sets, percent), percent), "likely_groups")
     wanted = likely.select("likely", F.explode("sets").alias("node")).join(
         sets.select("node", "n_shingles", F.col("own.doc_id").alias("id"), F.col("own.text_key").alias("key")), "node")
     wanted = kept_table(_in_pieces(wanted), "wanted_texts")
