@@ -1,12 +1,13 @@
 """Benchmark decontamination by template canonicalisation, in DataFrame operations only.
 
 Words are reduced to templates: numbers, units of measure and capitalised names
-become typed placeholders. Windows of template words are hash-joined with those of
-the benchmark items. A document is contaminated by an item when it holds enough
-of the item's distinct windows at one alignment and the words behind the
-placeholders are exchanged consistently: each slot value of the item always
-corresponds to the same value of the document. So an item whose numbers or names
-were changed throughout is found as well as a verbatim copy.
+become typed placeholders, one for each number (``1,000``) and name (``New York``).
+Windows of template words are hash-joined with those of the benchmark items. A
+document is contaminated by an item when it holds enough of the item's distinct
+windows at neighbouring alignments and the words behind the placeholders are
+exchanged consistently: each slot value of the item always corresponds to the same
+value of the document. So an item whose numbers or names were changed throughout,
+or that has a word more or less, is found as well as a verbatim copy.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 WIDTH = 5
 #: Least share of an item's distinct windows that a document must hold.
 COVERAGE = 0.8
+#: Alignments belong to one copy if they differ by at most so many words, or this share of the item's windows.
+SHIFT, SHIFT_SHARE = 4, 0.2
 #: Least share of slot values that must be exchanged consistently.
 CONSISTENCY = 0.8
 #: Up to so many benchmark windows (24 bytes each) are broadcast; more are joined by a shuffle.
@@ -39,7 +42,8 @@ def _windows(table: DataFrame, key: str, text: str) -> DataFrame:
 
     A text with fewer words than the window has one window of all its words.
     """
-    plain = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}]+", " "))
+    named = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<![\p{L}\p{N}])([A-Z]\p{Ll}[\p{L}\p{N}]*)\s+(?=[A-Z]\p{Ll})", "$1")
+    plain = F.trim(F.regexp_replace(named, r"(?:[^\p{L}\p{N}.,]|[.,](?![0-9])|(?<![0-9])[.,])+", " "))
     words = table.select(F.col(key).alias("key"), F.split(plain, " ").alias("words"))
     words = words.select("key", F.transform("words", lambda w: F.xxhash64(w)).alias("plain"),
                          F.transform("words", _word_type).alias("typed"))
@@ -55,8 +59,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     """One row per document and benchmark item found in it.
 
     Columns ``doc_id``, ``item_id``, ``n_windows`` (of the item's distinct windows,
-    those found), ``coverage``, ``consistency`` and ``verbatim`` (no slot value
-    differs). Null and empty texts match nothing; repeated documents or items
+    those found), ``coverage`` (their share, with the windows that an added or
+    left-out word breaks), ``consistency`` and ``verbatim`` (no slot value differs). Null and empty texts match nothing; repeated documents or items
     count once under their id; rows with a null id are reported with a null id.
     """
     worded = benchmark.select(item_id, item_text).where(F.col(item_text).rlike(r"[\p{L}\p{N}]"))
@@ -67,20 +71,42 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
     hits = _windows(docs.select(doc_id, text), doc_id, text).join(items, "hash")
-    # by alignment: the same window elsewhere in a document belongs to another copy of the passage
-    spot = hits.groupBy(F.col("key").alias("doc_id"), "item_id", (F.col("at") - F.col("item.at")).alias("offset")).agg(
-        F.count_distinct("hash").alias("n_windows"), F.first("total").alias("total"),
-        F.collect_set(F.struct(F.col("item.first").alias("theirs"), F.col("first").alias("ours"))).alias("firsts"),
-        F.collect_set(F.struct(F.col("item.last").alias("theirs"), F.col("last").alias("ours"))).alias("lasts"))
-    pairs = F.filter(F.array_union("firsts", "lasts"), lambda p: p["theirs"].isNotNull() & p["ours"].isNotNull())
-    whole = spot.withColumn("pairs", pairs).groupBy("doc_id", "item_id").agg(
-        F.max(F.struct("n_windows", F.col("offset").alias("start"), "pairs")).alias("best"), F.first("total").alias("total"))
-    exchanged = F.size(F.array_distinct(F.transform("best.pairs", lambda p: p["theirs"])))
-    found = whole.select(
-        "doc_id", "item_id", "best.n_windows", (F.col("best.n_windows") / F.col("total")).alias("coverage"),
-        (exchanged / F.size("best.pairs")).alias("consistency"),
-        F.forall("best.pairs", lambda p: p["theirs"] == p["ours"]).alias("verbatim"))
-    return found.where((F.col("coverage") >= COVERAGE) & (F.col("consistency") >= CONSISTENCY))
+    window = F.struct("hash", F.col("item.at").alias("at"), (F.col("at") - F.col("item.at")).alias("offset"),
+                      F.array(F.struct(F.col("item.first").alias("theirs"), F.col("first").alias("ours")),
+                              F.struct(F.col("item.last").alias("theirs"), F.col("last").alias("ours"))).alias("pairs"))
+    spots = hits.select(F.col("key").alias("doc_id"), "item_id", "total", window.alias("w")).groupBy(
+        "doc_id", "item_id", "w.offset").agg(F.first("total").alias("total"), F.collect_set("w").alias("windows"))
+    # by neighbouring alignments: the same window elsewhere in a document belongs to another copy of the passage
+    reach = F.greatest(F.lit(SHIFT), F.ceil(SHIFT_SHARE * F.col("total")))
+    band = F.floor(F.col("offset") / reach)
+    near = spots.withColumn("band", F.explode(F.array(band - 1, band))).groupBy("doc_id", "item_id", "band").agg(
+        F.first("total").alias("total"), F.sum(F.size("windows")).alias("hits"),
+        F.collect_list(F.struct((-F.size("windows")).alias("order"), "offset", "windows")).alias("spots"))
+    near = near.where(2 * F.col("hits") >= COVERAGE * F.col("total"))
+    # each window of the item counts once, at the alignment that has the most
+    ordered = F.flatten(F.transform(F.sort_array("spots"), lambda s: s["windows"]))
+    hashes = F.transform("ordered", lambda w: w["hash"])
+    once = F.filter("ordered", lambda w, k: F.array_position("hashes", w["hash"]) == k + 1)
+    near = near.withColumn("ordered", ordered).withColumn("hashes", hashes).withColumn(
+        "windows", F.array_sort(once, lambda x, y: x["at"] - y["at"])).withColumn("n_windows", F.size("windows"))
+
+    def broken(w, k):
+        """Windows between this one and the one before, if only an added or left-out word lies between them."""
+        before = F.get("windows", k - 1)
+        gap = w["at"] - before["at"] - 1
+        return F.when((w["offset"] != before["offset"]) & (gap <= WIDTH), gap).otherwise(0)
+
+    bridged = F.aggregate(F.transform("windows", broken), F.lit(0), lambda x, y: x + y)
+    pairs = F.filter(F.array_distinct(F.flatten(F.transform("windows", lambda w: w["pairs"]))),
+                     lambda p: p["theirs"].isNotNull() & p["ours"].isNotNull())
+    near = near.withColumn("coverage", (F.col("n_windows") + F.least(bridged, "n_windows")) / F.col("total")).where(
+        F.col("coverage") >= COVERAGE).withColumn("pairs", pairs)
+    exchanged = F.size(F.array_distinct(F.transform("pairs", lambda p: p["theirs"])))
+    found = near.withColumn("consistency", exchanged / F.size("pairs")).where(F.col("consistency") >= CONSISTENCY)
+    best = F.max(F.struct("coverage", "n_windows", "consistency", F.forall(
+        "pairs", lambda p: p["theirs"] == p["ours"]).alias("verbatim"))).alias("best")
+    return found.groupBy("doc_id", "item_id").agg(best).select(
+        "doc_id", "item_id", "best.n_windows", "best.coverage", "best.consistency", "best.verbatim")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
