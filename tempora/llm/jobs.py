@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm import (bpe, decontaminate, factorization, license_scan, perplexity, secret_scan, set_join, style_tree,
-                         suffix_tree, url_templates)
+from tempora.llm import (bpe, decontaminate, factorization, infilling, inner_product_search, license_scan, perplexity,
+                         secret_scan, set_join, style_tree, suffix_tree, url_templates, whitening)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,20 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return style_tree.extract_text(_table(spark, data_dir, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors by inner product of every twentieth embedding."""
+    return inner_product_search.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on the 16 directions of largest variance, each scaled to variance 1."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text restored from it."""
+    examples = infilling.fill_in_middle(_table(spark, data_dir, "documents")).withColumn(
+        "output_sha256", F.sha2("output", 256))
+    return infilling.restore_texts(examples).withColumn("restored_sha256", F.sha2("restored", 256)).drop("restored")
