@@ -49,10 +49,6 @@ def grouped(df: DataFrame, keys: list[str], ts: str, cols: list[str],
     return spread.groupBy(*group_keys).applyInPandas(run, schema)
 
 
-# ---------------------------------------------------------------------------
-# ARIMA family
-# ---------------------------------------------------------------------------
-
 # ---------------------------------------------------------------------------
 # Holt-Winters
 # ---------------------------------------------------------------------------
@@ -107,6 +103,20 @@ def holt_winters_fit(y: np.ndarray, period: int = 7, h: int = 7):
     return float(ba), float(bb), float(bg), float(sse1[0]), np.asarray(fc)
 
 
+def holt_winters_one_step(y: np.ndarray, a: float, b: float, g: float, period: int = 7) -> np.ndarray:
+    """Forecast of every value from those before it; NaN for the first period, which starts the recursion."""
+    level, season = y[:period].mean(), y[:period] - y[:period].mean()
+    trend = (y[period:2 * period].mean() - level) / period
+    out = np.full(len(y), np.nan)
+    for t in range(period, len(y)):
+        old, past = level, season[t % period]
+        out[t] = level + trend + past
+        level = a * (y[t] - past) + (1 - a) * (level + trend)
+        trend = b * (level - old) + (1 - b) * trend
+        season[t % period] = g * (y[t] - level) + (1 - g) * past
+    return out
+
+
 def holt_winters(df: DataFrame, keys: list[str], ts: str, y: str, period: int = 7,
                  h: int = 7) -> DataFrame:
     fields = [T.StructField("h", T.IntegerType()), T.StructField("alpha", T.DoubleType()),

@@ -14,6 +14,7 @@ from tempora.functions.columns import date_to_int, day_type, ln_pos, log10_pos,
 from tempora.operators import evaluate as ev
 from tempora.operators import profile as pr
 from tempora.operators.attach import with_scalars
+from tempora.operators.restrict import restrict_to_keys
 from tempora.operators.windows import (fill_forward_backward as ffill_bfill, global_rank,
                                        interpolate_linear as interp, series_window, whole_series)
 from tempora.session import run_dir
@@ -109,6 +110,16 @@ def eligible_series(spark: SparkSession, data_dir: str, n_features: int = 2) ->
     return eligibility(sales_panel(spark, data_dir), n_features)
 
 
+def restricted_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel rows of the series with enough target rows to be modelled.
+
+    The list is stored first; raw deliveries of other series are then left out before the panel is built.
+    """
+    listed = stored(eligible_series(spark, data_dir), "eligible_series").filter("eligible AND n_target > 0")
+    raw = restrict_to_keys(read_table(spark, data_dir, "fuel_sales"), listed, SERIES)
+    return build_sales_panel(raw).select(*CELL, "y")
+
+
 def describe_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.describe(sales_panel(spark, data_dir), SERIES, "y")
 
@@ -427,6 +438,11 @@ SELECT system, district, product, count(*) AS n_rows, count(y) AS n_target,
        CASE WHEN count(y) = 0 THEN 'no_target' WHEN count(y) * 0.2 < 5 THEN 'too_short' END AS reason
 FROM panel GROUP BY ALL"""
 
+RESTRICTED_PANEL_SQL = f"""
+WITH {PANEL_SQL}
+SELECT system, district, product, sale_date, y FROM panel
+WHERE (system, district, product) IN (SELECT (system, district, product) FROM panel GROUP BY ALL HAVING count(y) * 0.2 >= 5)"""
+
 DESCRIBE_SERIES_SQL = f"""
 WITH {PANEL_SQL}
 SELECT system, district, product, count(y) AS count, avg(y) AS mean, stddev_samp(y) AS sd,

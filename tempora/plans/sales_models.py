@@ -114,6 +114,33 @@ def pooled_random_forest(spark: SparkSession, data_dir: str, n_trees: int = 100,
     return model.transform(rows.filter(F.col("split") != "train")).select(*CELL, "split", "y", "prediction")
 
 
+def cross_val_predict(spark: SparkSession, data_dir: str, folds: int = 5, n_trees: int = 20, max_depth: int = 8) -> DataFrame:
+    """Every sales row predicted by a forest that never saw it: each series is cut into contiguous folds.
+
+    For each fold one forest is trained on the other folds of all series. The mean that stands for a series is
+    that of its rows outside the fold. Missing lagged features count as 0. Series with fewer rows than folds are
+    left out.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
+
+    frame, xcols = model_frame(spark, data_dir)
+    series = whole_series(SERIES)
+    dealt = frame.withColumn("fold", F.ntile(folds).over(series_window(SERIES, "sale_date"))).filter("y IS NOT NULL")
+    outside = [F.avg(F.when(F.col("fold") != k, F.col("y"))).over(series).alias(f"mean_{k}") for k in range(1, folds + 1)]
+    rows = dealt.select(*CELL, "y", "fold", F.count(F.lit(1)).over(series).alias("_n"), *outside, *[
+        F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in xcols]).filter(F.col("_n") >= folds)
+    rows = stored(rows, "fold_rows")
+    out = None
+    for k in range(1, folds + 1):
+        inputs = VectorAssembler(inputCols=[f"mean_{k}", *xcols], outputCol="features").transform(rows)
+        model = RandomForestRegressor(labelCol="y", numTrees=n_trees, maxDepth=max_depth, seed=FOREST_SEED).fit(
+            inputs.filter(F.col("fold") != k))
+        part = model.transform(inputs.filter(F.col("fold") == k)).select(*CELL, "fold", "y", "prediction")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def pooled_gradient_boosting(spark: SparkSession, data_dir: str, rounds: int = 20, max_depth: int = 4, rate: float = 0.3,
                              out_dir: str | None = None) -> DataFrame:
     """Squared-error boosted trees trained on all series at once; predictions for every test and holdout row.
