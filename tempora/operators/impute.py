@@ -51,20 +51,21 @@ def knn_impute_cells(df: DataFrame, keys: list[str], ts: str, row_id: str, cols:
     vec = F.array(*[F.col(c + "_s") for c in cols])
     raw = F.array(*[F.col(c).cast("double") for c in cols])
     base = scaled.select(*keys, ts, row_id, vec.alias("_sv"), raw.alias("_rv"))
-    cells = base.select(*keys, F.col(row_id).alias("_u"), F.col("_sv").alias("_su"),
-                        F.posexplode("_rv").alias("_ci", "_val")).filter(F.col("_val").isNull())
+    missing = F.filter(F.transform("_rv", lambda x, i: F.when(x.isNull(), i)), lambda i: i.isNotNull())
+    rows = base.select(*keys, F.col(row_id).alias("_u"), F.col("_sv").alias("_su"), missing.alias("_missing")).filter(
+        F.size("_missing") > 0)
+    cells = rows.select(*keys, "_u", F.explode("_missing").alias("_ci"))
     donors = base.select(*keys, F.col(row_id).alias("_v"), F.col(ts).alias("_tv"),
                          F.col("_sv").alias("_sd"), F.col("_rv").alias("_rd"))
-    pairs = cells.join(donors, keys).filter(F.col("_u") != F.col("_v"))
-    pairs = pairs.withColumn("_dv", F.element_at("_rd", F.col("_ci") + 1)).filter(
-        F.col("_dv").isNotNull())
-    both = F.zip_with("_su", "_sd", lambda a, b: F.when(a.isNotNull() & b.isNotNull(),
-                                                         F.pow(a - b, 2)))
-    pairs = (pairs.withColumn("_sq", both)
-                  .withColumn("_m", F.size(F.filter("_sq", lambda x: x.isNotNull())))
-                  .filter(F.col("_m") > 0)
-                  .withColumn("_dist", F.sqrt(F.lit(float(p)) / F.col("_m") * F.aggregate(
-                      "_sq", F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0))))))
+    # one distance per pair of rows serves all missing cells of the row
+    both = F.zip_with("_su", "_sd", lambda a, b: F.when(a.isNotNull() & b.isNotNull(), F.pow(a - b, 2)))
+    shared = F.size(F.filter("_sq", lambda x: x.isNotNull()))
+    total = F.aggregate("_sq", F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
+    pairs = rows.join(donors, keys).filter(F.col("_u") != F.col("_v")).withColumn("_sq", both).withColumn(
+        "_m", shared).filter(F.col("_m") > 0).select(
+        "_u", "_tv", "_rd", "_missing", F.sqrt(F.lit(float(p)) / F.col("_m") * total).alias("_dist")).select(
+        "_u", "_tv", "_rd", "_dist", F.explode("_missing").alias("_ci")).select(
+        "_u", "_tv", "_dist", "_ci", F.element_at("_rd", F.col("_ci") + 1).alias("_dv")).filter(F.col("_dv").isNotNull())
     w = Window.partitionBy("_u", "_ci").orderBy("_dist", "_tv")
     near = pairs.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k)
     knn = near.groupBy("_u", "_ci").agg(F.avg("_dv").alias("_knn"))

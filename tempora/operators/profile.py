@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tempora.functions.columns import is_missing
+from tempora.operators.attach import with_group_values
 from tempora.sources.tables import stored
 
 FLOATING = (T.FloatType, T.DoubleType)
@@ -48,7 +49,8 @@ def box_stats(df: DataFrame, keys: list[str], y: str, whisker: float = 1.5) -> D
         *keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     q = (q.withColumn("_lo", F.col("q1") - whisker * (F.col("q3") - F.col("q1")))
           .withColumn("_hi", F.col("q3") + whisker * (F.col("q3") - F.col("q1"))))
-    joined = vals.join(q.select(*keys, "_lo", "_hi"), keys)
+    q = stored(q, "quartiles")
+    joined = with_group_values(vals, q.select(*keys, "_lo", "_hi"), keys)
     fences = joined.groupBy(*keys).agg(
         F.min(F.when(F.col(y) >= F.col("_lo"), F.col(y))).alias("lower_whisker"),
         F.max(F.when(F.col(y) <= F.col("_hi"), F.col(y))).alias("upper_whisker"),
@@ -61,11 +63,11 @@ def box_stats(df: DataFrame, keys: list[str], y: str, whisker: float = 1.5) -> D
 def histogram(df: DataFrame, keys: list[str], y: str, bins: int = 30) -> DataFrame:
     """Equal-width bins over each group's range; the maximum falls in the last bin."""
     vals = df.filter(F.col(y).isNotNull())
-    rng = vals.groupBy(*keys).agg(F.min(y).alias("_lo"), F.max(y).alias("_hi"))
+    rng = stored(vals.groupBy(*keys).agg(F.min(y).alias("_lo"), F.max(y).alias("_hi")), "ranges")
     width = (F.col("_hi") - F.col("_lo")) / bins
     b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
         F.least(F.floor(F.try_divide(F.col(y) - F.col("_lo"), width)) + 1, F.lit(bins))).cast("int")
-    counts = vals.join(rng, keys).groupBy(*keys, b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = with_group_values(vals, rng, keys).groupBy(*keys, b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     spine = rng.select(*keys, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return (spine.join(counts, [*keys, "bin"], "left")
                  .select(*keys, F.col("bin").cast("int").alias("bin"),
@@ -92,7 +94,8 @@ def kernel_density(df: DataFrame, keys: list[str], y: str, points: int = 200) ->
         F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     st = st.withColumn("bandwidth", F.col("_sd") * F.pow(F.col("_n").cast("double"), -0.2)).filter(
         F.col("bandwidth").isNotNull() & (F.col("bandwidth") > 0))
-    joined = vals.join(st.select(*keys, "_lo", "_hi", "bandwidth"), keys)
+    st = stored(st, "bandwidths")
+    joined = with_group_values(vals, st.select(*keys, "_lo", "_hi", "bandwidth"), keys)
     key_fields = [f for f in df.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + [T.StructField("g", T.IntegerType()),
                                         T.StructField("_s", T.DoubleType())])
@@ -304,7 +307,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], y: str, probs: list[float],
         rest = targets.where("_lo < _hi")
         if rest.isEmpty():
             break
-        inside = vals.join(rest.select(*target, "_lo", "_hi"), keys).where("_v between _lo and _hi")
+        inside = with_group_values(vals, rest.select(*target, "_lo", "_hi"), keys).where("_v between _lo and _hi")
         bucket = F.floor((F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * buckets)
         counts = inside.groupBy(*target, F.least(bucket, F.lit(buckets - 1)).alias("_b")).agg(
             F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))

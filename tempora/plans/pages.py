@@ -15,6 +15,10 @@ from tempora.sources import pages as pg
 from tempora.sources.tables import read_table, stored, write_table
 
 
+#: Days whose totals are added up at once; Spark generates no code for aggregates of over 100 columns.
+DAYS_AT_ONCE = 45
+
+
 def wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_views")
 
@@ -34,15 +38,19 @@ def page_language_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per language and agent class, added up by column before the days become rows."""
     w = wide(spark, data_dir)
     parts = page_parts("page")
-    days = pg.date_columns(w)
-    totals = w.groupBy(
-        F.coalesce(parts["language"], F.lit("other")).alias("language"),
-        agent_class(parts["access"], parts["agent"]).alias("agent_class")).agg(
-        F.count(F.lit(1)).alias("pages"), *[F.sum(d).alias(d) for d in days], *[F.count(d).alias(f"n_{d}") for d in days])
-    entries = F.array(*[F.struct(_day(d).alias("ts"), F.coalesce(F.col(d), F.lit(0.0)).alias("total_views"),
-                                 F.col(f"n_{d}").alias("active_pages")) for d in days])
-    return totals.select("language", "agent_class", "pages", F.inline(entries)).select(
-        "language", "agent_class", "ts", "total_views", "active_pages", "pages")
+    groups = (F.coalesce(parts["language"], F.lit("other")).alias("language"),
+              agent_class(parts["access"], parts["agent"]).alias("agent_class"))
+    days, out = pg.date_columns(w), None
+    for start in range(0, len(days), DAYS_AT_ONCE):
+        some = days[start:start + DAYS_AT_ONCE]
+        totals = w.groupBy(*groups).agg(F.count(F.lit(1)).alias("pages"), *[F.sum(d).alias(d) for d in some],
+                                        *[F.count(d).alias(f"n_{d}") for d in some])
+        entries = F.array(*[F.struct(_day(d).alias("ts"), F.coalesce(F.col(d), F.lit(0.0)).alias("total_views"),
+                                     F.col(f"n_{d}").alias("active_pages")) for d in some])
+        part = totals.select("language", "agent_class", "pages", F.inline(entries)).select(
+            "language", "agent_class", "ts", "total_views", "active_pages", "pages")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,8 +70,10 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     values = raw.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
         for c in SERIES])).alias("kv")).select("kv.*").filter(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("column_name").orderBy("value")
-    return values.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    ranked = stored(global_rank(values, ["column_name", "value"]), "ranked_values")
+    first = ranked.groupBy("column_name").agg(F.min("rank").alias("_first"))
+    return ranked.join(F.broadcast(first), "column_name").select(
+        "column_name", "value", (F.col("rank") - F.col("_first")).cast("int").alias("code"))
 
 
 def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,12 +300,10 @@ def algorithm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of each metric by algorithm across series, and each algorithm's wins."""
     panel = sales_panel(spark, data_dir)
     fc = ev.baseline_forecasts(panel, SERIES, "sale_date")
-    long = ev.metrics_long(ev.point_metrics(fc, [*SERIES, "algorithm"]), [*SERIES, "algorithm"])
-    dist = long.filter(F.col("metric_value").isNotNull()).groupBy("algorithm", "metric_name").agg(
-        F.count(F.lit(1)).alias("n_series"),
-        F.percentile("metric_value", 0.25).alias("q1"),
-        F.percentile("metric_value", 0.5).alias("median"),
-        F.percentile("metric_value", 0.75).alias("q3"))
+    long = stored(ev.metrics_long(ev.point_metrics(fc, [*SERIES, "algorithm"]), [*SERIES, "algorithm"]), "metrics")
+    dist = pr.exact_quantiles(long, ["algorithm", "metric_name"], "metric_value", [0.25, 0.5, 0.75]).select(
+        "algorithm", "metric_name", F.col("n").alias("n_series"), F.col("q0").alias("q1"), F.col("q1").alias("median"),
+        F.col("q2").alias("q3"))
     ranked = ev.rank_models(long.filter(F.col("metric_name") == "RMSE"), SERIES, "RMSE")
     winners = ranked.filter(F.col("rank") == 1)
     wins = winners.groupBy("algorithm").agg(F.count(F.lit(1)).alias("wins"))

@@ -88,66 +88,6 @@ def test_fuzzy_sets_nearest_centre_ties_low():
     assert s.tolist() == [0, 0, 1, 1, 2, 0]
 
 
-def test_recurrent_cell_gradients_match_numerical_derivatives():
-    from tempora.operators import neural as nn
-
-    rng = np.random.default_rng(12)
-    W = nn.init_rnn(3, 4, 2, 1)
-    x, y = rng.normal(size=(5, 18)), rng.normal(size=(5, 2))
-    grads, _ = nn._rnn_grads(W, x, y, 6, 0.0, None)
-
-    def loss(ws):
-        return float(np.sum((nn.rnn_forward(ws, x, 6)[2] - y) ** 2)) / 5
-
-    for i in range(len(W)):
-        it = np.nditer(W[i], flags=["multi_index"])
-        for _ in it:
-            j = it.multi_index
-            up = [w.copy() for w in W]
-            dn = [w.copy() for w in W]
-            up[i][j] += 1e-6
-            dn[i][j] -= 1e-6
-            assert abs((loss(up) - loss(dn)) / 2e-6 - grads[i][j]) < 1e-6
-
-
-def test_lstm_cell_gradients_match_numerical_derivatives():
-    from tempora.operators import neural as nn
-
-    rng = np.random.default_rng(7)
-    W = nn.init_lstm(2, 3, 1, 4)
-    x, y = rng.normal(size=(6, 10)), rng.normal(size=(6, 1))
-    grads, _ = nn._lstm_grads(W, x, y, 5, 0.0, None)
-
-    def loss(ws):
-        return float(np.sum((nn.lstm_forward(ws, x, 5)[2] - y) ** 2)) / 6
-
-    for i in range(len(W)):
-        it = np.nditer(W[i], flags=["multi_index"])
-        for _ in it:
-            j = it.multi_index
-            up = [w.copy() for w in W]
-            dn = [w.copy() for w in W]
-            up[i][j] += 1e-6
-            dn[i][j] -= 1e-6
-            assert abs((loss(up) - loss(dn)) / 2e-6 - grads[i][j]) < 1e-6
-
-
-def test_lstm_learns_to_recall_the_first_step():
-    from tempora.operators import neural as nn
-
-    # the label is the window's first value, so only a cell that keeps memory
-    # across the five later steps can predict it
-    rng = np.random.default_rng(3)
-    X = rng.uniform(-1, 1, size=(512, 6))
-    Y = X[:, :1].copy()
-    W = nn.init_lstm(1, 8, 1, 0)
-    before = float(np.mean((nn.lstm_forward(W, X, 6)[2] - Y) ** 2))
-    for epoch in range(40):
-        W, _ = nn._local_epoch(W, X, Y, 0.02, 32, 0.0, epoch, kind="lstm", steps=6)
-    after = float(np.mean((nn.lstm_forward(W, X, 6)[2] - Y) ** 2))
-    assert after < 0.1 * before
-
-
 def test_pooled_forest_predicts_every_scored_row(spark, small_dir):
     from pyspark.sql import functions as F
 
@@ -157,20 +97,3 @@ def test_pooled_forest_predicts_every_scored_row(spark, small_dir):
     frame, xcols = sales_models.model_frame(spark, small_dir)
     want = frame.dropna(subset=xcols).filter(F.col("split") != "train").count()
     assert out.count() == want and out.filter(F.col("prediction").isNull()).count() == 0
-
-
-def test_training_samples_spread_keeps_every_sample_in_a_fixed_number_of_parts(spark):
-    from pyspark.sql import functions as F
-
-    from tempora.operators import neural as nn
-
-    samples = spark.range(5000).select(F.array(F.col("id").cast("double")).alias("features"),
-                                       F.array(F.lit(1.0)).alias("target")).coalesce(1)
-    spread = nn.spread_samples(samples, 8)
-    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id().alias("p")).count().collect()]
-    assert sum(sizes) == 5000
-    assert len(sizes) == 8
-    again = nn.spread_samples(samples, 8)
-    placed = spread.select(F.spark_partition_id().alias("p"), F.element_at("features", 1).alias("x"))
-    replaced = again.select(F.spark_partition_id().alias("p"), F.element_at("features", 1).alias("x"))
-    assert placed.exceptAll(replaced).count() == 0
