@@ -5,8 +5,8 @@ become typed placeholders, one for each number (``1,000``) and name (``New York`
 Windows of template words are hash-joined with those of the benchmark items. A
 document is contaminated by an item when it holds enough of the item's distinct
 windows at neighbouring alignments and the words behind the placeholders are
-exchanged consistently: each slot value of the item always corresponds to the same
-value of the document. So an item whose numbers or names were changed throughout,
+exchanged consistently: each slot value of the item corresponds to one
+value of the document, and the other way round. So an item whose numbers or names were changed throughout,
 or that has a word more or less, is found as well as a verbatim copy.
 """
 
@@ -38,7 +38,7 @@ def _word_type(word):
 
 
 def _windows(table: DataFrame, key: str, text: str) -> DataFrame:
-    """One row per window of template words: key, position, hash, and hashes of its first and last plain word.
+    """One row per window of template words: key, position, hash, and hashes of its first and last word if they are slot values.
 
     A text with fewer words than the window has one window of all its words.
     """
@@ -47,10 +47,11 @@ def _windows(table: DataFrame, key: str, text: str) -> DataFrame:
     words = table.select(F.col(key).alias("key"), F.split(plain, " ").alias("words"))
     words = words.select("key", F.transform("words", lambda w: F.xxhash64(w)).alias("plain"),
                          F.transform("words", _word_type).alias("typed"))
+    words = words.withColumn("slots", F.zip_with("plain", "typed", lambda plain, kind: F.when(kind.isin(1, 2, 3), plain)))
     last = F.greatest(F.size("typed") - F.lit(WIDTH), F.lit(0))
     window = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
         i.alias("at"), F.xxhash64(*(F.get("typed", i + k) for k in range(WIDTH))).alias("hash"),
-        F.get("plain", i).alias("first"), F.get("plain", i + WIDTH - 1).alias("last")))
+        F.get("slots", i).alias("first"), F.get("slots", i + WIDTH - 1).alias("last")))
     return words.select("key", F.explode(window).alias("w")).select("key", "w.*")
 
 
@@ -101,8 +102,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
                      lambda p: p["theirs"].isNotNull() & p["ours"].isNotNull())
     near = near.withColumn("coverage", (F.col("n_windows") + F.least(bridged, "n_windows")) / F.col("total")).where(
         F.col("coverage") >= COVERAGE).withColumn("pairs", pairs)
-    exchanged = F.size(F.array_distinct(F.transform("pairs", lambda p: p["theirs"])))
-    found = near.withColumn("consistency", exchanged / F.size("pairs")).where(F.col("consistency") >= CONSISTENCY)
+    values = [F.size(F.array_distinct(F.transform("pairs", lambda p: p[side]))) for side in ("theirs", "ours")]
+    found = near.withColumn("consistency", F.coalesce(F.try_divide(F.least(*values), F.size("pairs")), F.lit(1.0))).where(F.col("consistency") >= CONSISTENCY)
     best = F.max(F.struct("coverage", "n_windows", "consistency", F.forall(
         "pairs", lambda p: p["theirs"] == p["ours"]).alias("verbatim"))).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select(

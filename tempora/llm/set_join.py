@@ -192,16 +192,8 @@ def _confirmed_links(candidates: DataFrame, width: int, percent: int) -> DataFra
     return gathered.select("members").mapInArrow(run, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5,
-                    percent: int = 80) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
-
-    Documents are linked when their sets of distinct ``width``-word shingles have
-    a Jaccard similarity of at least ``percent`` %; ``component_id`` is the
-    smallest id reachable over links and ``kept`` marks the document that stays.
-    Texts without words are linked with nothing. Repeated rows give repeated
-    rows. A null id is never the smallest one, unless its component has no other.
-    """
+def _classes(docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
+    """``near_duplicates`` with the hash of each text as ``text_key``."""
     rows = kept_table(signatures(docs, doc_id, text, width), "set_signatures")
     worded = rows.where("n_shingles > 0")
     sets = kept_table(worded.groupBy("node").agg(
@@ -225,19 +217,33 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "component", F.least("first_id", "other_id").alias("component_id"))
     members = sets.select("node").join(labels, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")).join(named, "component").drop("component")
-    out = rows.select("doc_id", "n_shingles", "node").join(members, "node", "left")
+    out = rows.select("doc_id", "text_key", "n_shingles", "node").join(members, "node", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return out.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
+    return out.select("doc_id", "text_key", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5,
+                    percent: int = 80) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+
+    Documents are linked when their sets of distinct ``width``-word shingles have
+    a Jaccard similarity of at least ``percent`` %; ``component_id`` is the
+    smallest id reachable over links and ``kept`` marks the document that stays.
+    Texts without words are linked with nothing. Repeated rows give repeated
+    rows. A null id is never the smallest one, unless its component has no other.
+    """
+    return _classes(docs, doc_id, text, width, percent).drop("text_key")
+
+
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5,
                      percent: int = 80) -> DataFrame:
     """One document of each near-duplicate class, all columns kept.
 
-    The one with the smallest id stays; of repeated rows with that id, one.
+    The one with the smallest id stays; of repeated rows with that id, one. A document without an id goes only if
+    its own text is a copy of one with an id, or repeats that of another without one.
     """
-    gone = near_duplicates(docs, doc_id, text, width, percent).where("not kept").select(
-        F.col("doc_id").alias("gone_id")).distinct()
-    rest = docs.join(gone, docs[doc_id].eqNullSafe(gone["gone_id"]), "left_anti")
-    return rest.dropDuplicates([doc_id, text])
+    gone = _classes(docs, doc_id, text, width, percent).where("not kept").select(
+        F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")).distinct()
+    same = docs[doc_id].eqNullSafe(gone["gone_id"]) & F.xxhash64(docs[text]).eqNullSafe(gone["gone_key"])
+    return docs.join(gone, same, "left_anti").dropDuplicates([doc_id, text])

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 #: Text bytes handled at once; a longer single text is handled alone.
 SLICE_BYTES = 2 << 20
@@ -33,6 +34,9 @@ AS_IS = np.arange(256, dtype=np.uint8)
 LOWER = AS_IS.copy()
 LOWER[0x41:0x5B] += 32
 
+#: Longer runs than this are hashed one by one.
+LONG_RUN = 64
+
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -97,11 +101,17 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 
 def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: np.ndarray = AS_IS) -> np.ndarray:
-    """64-bit hash of each run's bytes after ``fold``; equal runs hash alike wherever they stand."""
+    """64-bit hash of each run's bytes after ``fold``; equal runs hash alike wherever they stand.
+
+    Polynomials modulo 2^64 have known clashes between long runs, so those are hashed one by one.
+    """
     up, down = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[fold][data] * up[:len(data)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * down[starts])
+    out = mixed((sums[ends] - sums[starts]) * down[starts])
+    for k in np.flatnonzero(ends - starts > LONG_RUN):
+        out[k] = xxhash.xxh64_intdigest(fold[data[starts[k]:ends[k]]].tobytes())
+    return out
 
 
 def window_hashes(words: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
