@@ -1,4 +1,4 @@
-"""Model jobs over daily coin closes: ARIMA family, Holt-Winters, HMM regimes,
+"""Model jobs over daily coin closes: Holt-Winters, HMM regimes,
 fuzzy time series and walk-forward backtests."""
 
 from __future__ import annotations

@@ -7,7 +7,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tempora.operators import forecasting as fc
 from tempora.operators.restrict import restrict_to_keys

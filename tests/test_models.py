@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pytest
 
 from tempora.operators import diagnostics as dg
 from tempora.operators import forecasting as fc
