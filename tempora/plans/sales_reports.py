@@ -1,4 +1,4 @@
-"""Reports over the daily fuel-sales panel: daily totals, years compared, residuals, data known at the time."""
+"""Reports over the daily fuel-sales panel: daily totals, years compared, a fall in sales, residuals, data known at the time."""
 
 from __future__ import annotations
 
@@ -63,6 +63,25 @@ def sales_year_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("q1").alias("median"), F.col("q2").alias("q3"), "max_y", "n_pairs", "growth")
 
 
+def sales_split_impact(spark: SparkSession, data_dir: str, split: str = "2020-03-17", base_days: int = 56) -> DataFrame:
+    """Weekly sales from a date on against what the same series sold on that weekday before it.
+
+    By district and product, and by product alone (``district`` null). Only rows
+    count whose series has sales on their weekday in the ``base_days`` before.
+    """
+    after = F.date_diff("sale_date", F.lit(split).cast("date"))
+    same_weekday = Window.partitionBy(*SERIES, "weekday")
+    rows = sales_panel(spark, data_dir).where(F.col("y").isNotNull() & (after >= -base_days)).select(
+        *SERIES, F.weekday("sale_date").alias("weekday"), after.alias("after"), "y")
+    counted = rows.withColumn("base", F.avg(F.when(F.col("after") < 0, F.col("y"))).over(same_weekday)).where(
+        "after >= 0 and base is not null").withColumn(
+        "week_start", F.date_add(F.lit(split).cast("date"), (F.floor(F.col("after") / 7) * 7).cast("int")))
+    keys = [F.col(c) for c in ("district", "product", "week_start")]
+    return counted.groupingSets([keys, keys[1:]], *keys).agg(
+        F.count("y").alias("n"), F.sum("y").alias("actual"), F.sum("base").alias("expected"),
+        (F.try_divide(F.sum("y"), F.sum("base")) - 1).alias("change"))
+
+
 def backtest_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of weekday-mean forecasts from the data known at the time, and from the data as corrected later.
 
@@ -142,6 +161,17 @@ SELECT district, product, CAST(yr AS INTEGER) AS year, count(*) AS n, sum(y) AS
        CASE WHEN sum(before) <> 0 THEN sum(y) FILTER (before IS NOT NULL) / sum(before) - 1 END AS growth
 FROM j GROUP BY GROUPING SETS ((district, product, yr), (product, yr))"""
 
+SALES_SPLIT_IMPACT_SQL = f"""
+WITH {PANEL_SQL},
+v AS (SELECT *, isodow(sale_date) AS dow FROM panel WHERE y IS NOT NULL),
+b AS (SELECT system, district, product, dow, avg(y) AS base FROM v
+      WHERE sale_date < DATE '2020-03-17' AND sale_date >= DATE '2020-03-17' - 56 GROUP BY ALL),
+j AS (SELECT v.district, v.product, DATE '2020-03-17' + 7 * ((v.sale_date - DATE '2020-03-17') // 7)::INTEGER AS week_start, y, base
+      FROM v JOIN b USING (system, district, product, dow) WHERE v.sale_date >= DATE '2020-03-17')
+SELECT district, product, week_start, count(*) AS n, sum(y) AS actual, sum(base) AS expected,
+       CASE WHEN sum(base) <> 0 THEN sum(y) / sum(base) - 1 END AS change
+FROM j GROUP BY GROUPING SETS ((district, product, week_start), (product, week_start))"""
+
 BACKTEST_AS_KNOWN_SQL = f"""
 WITH {PANEL_SQL},
 b AS (SELECT min(sale_date) AS a, max(sale_date) AS z FROM panel),
