@@ -3,7 +3,9 @@
 Word triples of each document are joined with their positions in known notices.
 Every match votes for the diagonal (position in the document minus position in
 the notice); neighbouring diagonals are merged, so a few inserted or missing
-words do not split a notice; a span counts if it covers enough of the notice.
+words do not split a notice. A span is verified by its words: it must hold enough
+of the notice and little else, and of notices that begin at the same place, such as
+those of related licenses, only the one that fits best counts.
 """
 
 from __future__ import annotations
@@ -19,13 +21,13 @@ from tempora.llm.frames import kept_table, map_texts
 WIDTH = 3
 #: Diagonals of one notice whose distance is at most this belong to one span.
 NEIGHBOUR = 3
-#: Least share of a notice's word triples that a span must hold.
+#: Least share of a notice's word triples that a span must hold, and least share of the notice's words in the span.
 COVERAGE = 0.6
 
 #: Phrases that name a license, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Usual notices, and their labels.
+#: Notices and opening words of common licenses, and their labels.
 NOTICES = [
     ("mit", "Released under the MIT License."),
     ("mit", "Licensed under the MIT License."),
@@ -36,15 +38,33 @@ NOTICES = [
     ("gpl", "This work is licensed under the GNU General Public License, version 3."),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
             "General Public License as published by the Free Software Foundation"),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+             "Lesser General Public License as published by the Free Software Foundation"),
+    ("lgpl", "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 "
+             "of the GNU General Public License"),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             "Affero General Public License as published by the Free Software Foundation"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
-    ("cc-by", "Licensed under CC BY 4.0."),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted"),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("epl", "made available under the terms of the Eclipse Public License"),
+    ("bsl", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+            "and accompanying documentation covered by this license"),
+    ("zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+             "and to alter it and redistribute it freely"),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("cc0", "has waived all copyright and related or neighboring rights to"),
+    ("cc0", "Licensed under CC0 1.0"),
     ("all-rights-reserved", "All rights reserved. No part of this publication may be reproduced"),
 ]
+#: Conditions that a Creative Commons license can add to attribution, by abbreviation.
+CC_CONDITIONS = {"": "", "-sa": "-ShareAlike", "-nd": "-NoDerivatives", "-nc": "-NonCommercial",
+                 "-nc-sa": "-NonCommercial-ShareAlike", "-nc-nd": "-NonCommercial-NoDerivatives"}
+for _short, _long in CC_CONDITIONS.items():
+    NOTICES += [(f"cc-by{_short}", f"Licensed under CC BY{_short}"),
+                (f"cc-by{_short}", f"licensed under a Creative Commons Attribution{_long}")]
 
 
 def _word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -122,8 +142,14 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     spans = votes.withColumn("gap", F.coalesce(gap, F.lit(False)).cast("int")).withColumn("span", F.sum("gap").over(order)).groupBy(
         "row", "label", "notice", "size", "span").agg(
         F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.min("first").alias("first"),
-        (F.max("last") + WIDTH - 1).alias("last"))
-    found = spans.withColumn("coverage", F.size("places") / F.col("size")).where(F.col("coverage") >= COVERAGE).groupBy("row").agg(
+        (F.max("last") + WIDTH - 1).alias("last"), F.min("diagonal").alias("begin"))
+    words = F.size(F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + WIDTH - 1)))))
+    verified = spans.withColumn("coverage", F.size("places") / F.col("size")).withColumn("words", words).where(
+        (F.col("coverage") >= COVERAGE) & (F.col("words") >= COVERAGE * (F.col("last") - F.col("first") + 1)))
+    # words found less words missing
+    fit = 2 * F.col("words") - (F.col("size") + WIDTH - 1)
+    best = F.max("fit").over(Window.partitionBy("row", "begin"))
+    found = verified.withColumn("fit", fit).withColumn("best", best).where("fit = best").groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct("first", "last", "label", "coverage"))).alias("spans"))
     listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     none = F.array().cast("array<string>")
