@@ -142,7 +142,7 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     spans = votes.withColumn("gap", F.coalesce(gap, F.lit(False)).cast("int")).withColumn("span", F.sum("gap").over(order)).groupBy(
         "row", "label", "notice", "size", "span").agg(
         F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.min("first").alias("first"),
-        (F.max("last") + WIDTH - 1).alias("last"), F.min("diagonal").alias("begin"))
+        (F.max("last") + WIDTH - 1).alias("last"), F.min_by("diagonal", "first").alias("begin"))
     words = F.size(F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + WIDTH - 1)))))
     verified = spans.withColumn("coverage", F.size("places") / F.col("size")).withColumn("words", words).where(
         (F.col("coverage") >= COVERAGE) & (F.col("words") >= COVERAGE * (F.col("last") - F.col("first") + 1)))
