@@ -183,12 +183,15 @@ def adf_statistic(y: np.ndarray) -> dict | None:
             "p_value": adf_pvalue(stat)}
 
 
-def kpss_statistic(y: np.ndarray) -> dict | None:
-    """KPSS level test with a Bartlett long-run variance and tabled p-value."""
+def kpss_statistic(y: np.ndarray, trend: bool = False) -> dict | None:
+    """KPSS test with a Bartlett long-run variance and tabled p-value: stationary around a level or around a line."""
     n = len(y)
     if n < 3:
         return None
     e = y - y.mean()
+    if trend:
+        t = np.arange(n) - (n - 1) / 2
+        e = e - t * (t @ e) / (t @ t)
     S = np.cumsum(e)
     L = min(int(math.ceil(12.0 * (n / 100.0) ** 0.25)), n - 1)
     s2 = float(e @ e)
@@ -198,8 +201,8 @@ def kpss_statistic(y: np.ndarray) -> dict | None:
     if s2 <= 0 or not np.isfinite(s2) or np.ptp(y) == 0:
         return {"stat": None, "lags": L, "p_value": None, "stationary": None}
     stat = float(S @ S) / (n * n * s2)
-    # KPSS (1992) level-test critical values: statistic -> p-value.
-    crit = [0.347, 0.463, 0.574, 0.739]
+    # KPSS (1992) critical values for a line and for a level: statistic -> p-value.
+    crit = [0.119, 0.146, 0.176, 0.216] if trend else [0.347, 0.463, 0.574, 0.739]
     pvals = [0.10, 0.05, 0.025, 0.01]
     p = float(np.interp(stat, crit, pvals))
     p = min(max(p, 0.01), 0.10)
@@ -234,11 +237,12 @@ def adf_test(df: DataFrame, keys: list[str], ts: str, y: str) -> DataFrame:
     return out.withColumn("stationary", F.col("stat") < F.col("crit_5"))
 
 
-def kpss_test(df: DataFrame, keys: list[str], ts: str, y: str) -> DataFrame:
+def kpss_test(df: DataFrame, keys: list[str], ts: str, y: str, trend: bool = False) -> DataFrame:
+    """KPSS test of each series, around a level or, with ``trend``, around a line."""
     fields = [T.StructField("stat", T.DoubleType()), T.StructField("lags", T.IntegerType()),
               T.StructField("p_value", T.DoubleType()),
               T.StructField("stationary", T.BooleanType())]
-    return _series_test(df, keys, ts, y, kpss_statistic, fields)
+    return _series_test(df, keys, ts, y, lambda values: kpss_statistic(values, trend), fields)
 
 
 def stationarity_verdict(adf: DataFrame, kpss: DataFrame, keys: list[str]) -> DataFrame:

@@ -40,6 +40,19 @@ def chronological_split(df: DataFrame, keys: list[str], ts: str, share: float =
         .otherwise("train")).drop("_n")
 
 
+def shuffled_split(df: DataFrame, keys: list[str], ts: str, share: float = 0.2, seed: int = 0,
+                   out: str = "split") -> DataFrame:
+    """ceil(share*n) random rows of each series are 'test', the rest 'train'.
+
+    The order comes from a hash of seed, keys and time, so a split can be repeated
+    on any cluster. For models that look at rows one by one; forecasts need a split in time.
+    """
+    draw = F.xxhash64(F.lit(seed), *keys, ts)
+    order = Window.partitionBy(*keys).orderBy(draw, ts)
+    d = df.withColumn("_r", F.row_number().over(order)).withColumn("_n", F.count(F.lit(1)).over(whole_series(keys)))
+    return d.withColumn(out, F.when(F.col("_r") <= test_count(F.col("_n"), share), "test").otherwise("train")).drop("_r", "_n")
+
+
 def holdout_split(df: DataFrame, keys: list[str], ts: str, holdout: float = 0.05,
                   share: float = 0.2, out: str = "split") -> DataFrame:
     """Last max(1, floor(holdout*n)) rows 'holdout'; of the rest the last ceil(share*m) 'test'."""

@@ -54,8 +54,12 @@ def grouped(df: DataFrame, keys: list[str], ts: str, cols: list[str],
 # ---------------------------------------------------------------------------
 
 def holt_winters_sse(y: np.ndarray, a: np.ndarray, b: np.ndarray, g: np.ndarray,
-                     period: int = 7):
-    """Additive Holt-Winters run for many (a, b, g) at once; returns sse and final states."""
+                     period: int = 7, multiplicative: bool = False):
+    """Holt-Winters run for many (a, b, g) at once; returns sse and final states.
+
+    The season is added to the level or, if ``multiplicative``, a factor of it.
+    """
+    join, remove = (np.multiply, np.divide) if multiplicative else (np.add, np.subtract)
     n = len(y)
     m = period
     l0 = y[:m].mean()
@@ -63,27 +67,27 @@ def holt_winters_sse(y: np.ndarray, a: np.ndarray, b: np.ndarray, g: np.ndarray,
     k = len(a)
     level = np.full(k, l0)
     trend = np.full(k, b0)
-    season = np.tile(y[:m] - l0, (k, 1))  # season[:, j] holds s for phase j
+    season = np.tile(remove(y[:m], l0), (k, 1))  # season[:, j] holds s for phase j
     sse = np.zeros(k)
     for t in range(m, n):
         j = t % m
         s_old = season[:, j]
-        yhat = level + trend + s_old
+        yhat = join(level + trend, s_old)
         err = y[t] - yhat
         sse += err * err
-        new_level = a * (y[t] - s_old) + (1 - a) * (level + trend)
+        new_level = a * remove(y[t], s_old) + (1 - a) * (level + trend)
         trend = b * (new_level - level) + (1 - b) * trend
-        season[:, j] = g * (y[t] - new_level) + (1 - g) * s_old
+        season[:, j] = g * remove(y[t], new_level) + (1 - g) * s_old
         level = new_level
     return sse, level, trend, season
 
 
-def holt_winters_fit(y: np.ndarray, period: int = 7, h: int = 7):
+def holt_winters_fit(y: np.ndarray, period: int = 7, h: int = 7, multiplicative: bool = False):
     """Choose (a, b, g) on a grid then a finer local grid; always includes (0.5, 0.1, 0.1)."""
     grid = np.linspace(0.0, 1.0, 11)
     A, B, G = np.meshgrid(grid, grid, grid, indexing="ij")
     a, b, g = (np.append(A.ravel(), 0.5), np.append(B.ravel(), 0.1), np.append(G.ravel(), 0.1))
-    sse, *_ = holt_winters_sse(y, a, b, g, period)
+    sse, *_ = holt_winters_sse(y, a, b, g, period, multiplicative)
     best = int(np.nanargmin(sse))
     ba, bb, bg = a[best], b[best], g[best]
     for width in (0.1, 0.02):
@@ -92,14 +96,15 @@ def holt_winters_fit(y: np.ndarray, period: int = 7, h: int = 7):
         ca = np.clip(ba + FA.ravel(), 0, 1)
         cb = np.clip(bb + FB.ravel(), 0, 1)
         cg = np.clip(bg + FG.ravel(), 0, 1)
-        s2, *_ = holt_winters_sse(y, ca, cb, cg, period)
+        s2, *_ = holt_winters_sse(y, ca, cb, cg, period, multiplicative)
         i = int(np.nanargmin(s2))
         if s2[i] <= sse[best]:
             ba, bb, bg = ca[i], cb[i], cg[i]
     sse1, level, trend, season = holt_winters_sse(y, np.array([ba]), np.array([bb]),
-                                                  np.array([bg]), period)
+                                                  np.array([bg]), period, multiplicative)
     n = len(y)
-    fc = [level[0] + (s + 1) * trend[0] + season[0, (n + s) % period] for s in range(h)]
+    join = np.multiply if multiplicative else np.add
+    fc = [join(level[0] + (s + 1) * trend[0], season[0, (n + s) % period]) for s in range(h)]
     return float(ba), float(bb), float(bg), float(sse1[0]), np.asarray(fc)
 
 
@@ -118,16 +123,20 @@ def holt_winters_one_step(y: np.ndarray, a: float, b: float, g: float, period: i
 
 
 def holt_winters(df: DataFrame, keys: list[str], ts: str, y: str, period: int = 7,
-                 h: int = 7) -> DataFrame:
+                 h: int = 7, multiplicative: bool = False) -> DataFrame:
+    """Fitted weights and the next ``h`` forecasts of each series of at least two periods.
+
+    A multiplicative season needs positive values; series with others are left out.
+    """
     fields = [T.StructField("h", T.IntegerType()), T.StructField("alpha", T.DoubleType()),
               T.StructField("beta", T.DoubleType()), T.StructField("gamma", T.DoubleType()),
               T.StructField("sse", T.DoubleType()), T.StructField("forecast", T.DoubleType())]
 
     def fn(_kv, pdf):
         yv = pdf[y].to_numpy(dtype=float)
-        if len(yv) < 2 * period:
+        if len(yv) < 2 * period or (multiplicative and not np.all(yv > 0)):
             return None
-        a, b, g, sse, fc = holt_winters_fit(yv, period, h)
+        a, b, g, sse, fc = holt_winters_fit(yv, period, h, multiplicative)
         return pd.DataFrame({"h": np.arange(1, h + 1, dtype=np.int32), "alpha": a, "beta": b,
                              "gamma": g, "sse": sse, "forecast": fc})
     return grouped(df, keys, ts, [y], fn, fields)
@@ -154,7 +163,9 @@ def hmm_fit(x: np.ndarray, k: int = 8, iters: int = 1000, tol: float = 1e-4, see
     prev = -np.inf
     floor = 1e-6 * (np.var(x) + 1e-12)
     for _ in range(iters):
-        B = np.exp(_log_gauss(x, mu, var) - _log_gauss(x, mu, var).max(axis=1, keepdims=True))
+        density = _log_gauss(x, mu, var)
+        top = density.max(axis=1, keepdims=True)
+        B = np.exp(density - top)
         alpha = np.zeros((n, k))
         c = np.zeros(n)
         alpha[0] = pi * B[0]
@@ -164,24 +175,22 @@ def hmm_fit(x: np.ndarray, k: int = 8, iters: int = 1000, tol: float = 1e-4, see
             alpha[t] = (alpha[t - 1] @ A) * B[t]
             c[t] = alpha[t].sum() or 1e-300
             alpha[t] /= c[t]
+        ll = float(np.sum(np.log(c)) + top.sum())
+        if abs(ll - prev) < tol * max(1.0, abs(ll)):
+            break
+        prev = ll
         beta = np.ones((n, k))
         for t in range(n - 2, -1, -1):
             beta[t] = (A @ (B[t + 1] * beta[t + 1])) / c[t + 1]
         gamma = alpha * beta
         gamma /= gamma.sum(axis=1, keepdims=True)
-        xi = np.zeros((k, k))
-        for t in range(n - 1):
-            xi += (alpha[t][:, None] * A) * (B[t + 1] * beta[t + 1])[None, :] / c[t + 1]
+        xi = A * (alpha[:-1].T @ (B[1:] * beta[1:] / c[1:, None]))
         pi = gamma[0]
         A = xi / np.maximum(xi.sum(axis=1, keepdims=True), 1e-300)
         w = gamma.sum(axis=0)
         mu = (gamma * x[:, None]).sum(axis=0) / np.maximum(w, 1e-300)
         var = np.maximum((gamma * (x[:, None] - mu[None, :]) ** 2).sum(axis=0) / np.maximum(w, 1e-300),
                          floor)
-        ll = float(np.sum(np.log(c)) + _log_gauss(x, mu, var).max(axis=1).sum())
-        if abs(ll - prev) < tol * max(1.0, abs(prev)):
-            break
-        prev = ll
     order = np.argsort(mu)
     return pi[order], A[np.ix_(order, order)], mu[order], var[order]
 
@@ -205,7 +214,10 @@ def viterbi(x: np.ndarray, pi, A, mu, var) -> np.ndarray:
 
 def hmm_regimes(df: DataFrame, keys: list[str], ts: str, y: str, states: int = 8,
                 test_share: float = 0.2) -> DataFrame:
-    """Fit on the first part of each series, label the held-out tail with Viterbi states."""
+    """Fit on the first part of each series, label the held-out tail with Viterbi states.
+
+    The tail of a series with fewer than two training values per state is returned without states.
+    """
     ts_field = [f for f in df.schema.fields if f.name == ts]
     fields = ts_field + [T.StructField("y", T.DoubleType()), T.StructField("state", T.IntegerType()),
                          T.StructField("state_mean", T.DoubleType()),
@@ -215,13 +227,12 @@ def hmm_regimes(df: DataFrame, keys: list[str], ts: str, y: str, states: int = 8
         x = pdf[y].to_numpy(dtype=float)
         n = len(x)
         n_test = int(math.ceil(test_share * n))
-        if n - n_test < 2 * states or n_test == 0:
-            return None
+        tail = pd.DataFrame({ts: pdf[ts].to_numpy()[n - n_test:], "y": x[n - n_test:]})
+        if n - n_test < 2 * states:
+            return tail.assign(state=None, state_mean=None, state_var=None)
         pi, A, mu, var = hmm_fit(x[:n - n_test], states)
         path = viterbi(x, pi, A, mu, var)[n - n_test:]
-        return pd.DataFrame({ts: pdf[ts].to_numpy()[n - n_test:], "y": x[n - n_test:],
-                             "state": path.astype(np.int32), "state_mean": mu[path],
-                             "state_var": var[path]})
+        return tail.assign(state=path.astype(np.int32), state_mean=mu[path], state_var=var[path])
     return grouped(df, keys, ts, [y], fn, fields)
 
 

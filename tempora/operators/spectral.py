@@ -8,6 +8,9 @@ shuffle at all.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -169,22 +172,38 @@ def morlet(t: np.ndarray, w0: float = 5.0) -> np.ndarray:
     return np.exp(-t * t / 2.0) * np.cos(w0 * t)
 
 
-def cwt_magnitude(x: np.ndarray, scales: np.ndarray) -> np.ndarray:
+def complex_morlet(t: np.ndarray, bandwidth: float = 0.7, centre: float = 1.5) -> np.ndarray:
+    """Complex wave of frequency ``centre`` under a Gaussian; its magnitude does not ripple with the phase."""
+    return np.exp(-t * t / bandwidth + 2j * np.pi * centre * t) / np.sqrt(np.pi * bandwidth)
+
+
+def gaussian_derivative(t: np.ndarray, order: int = 6) -> np.ndarray:
+    """Derivative of exp(-t^2) of the given order, with a squared integral of 1."""
+    squares = math.sqrt(math.pi / 2) * math.prod(range(1, 2 * order, 2))
+    return np.polynomial.hermite.hermval(t, [0] * order + [(-1) ** order]) * np.exp(-t * t) / math.sqrt(squares)
+
+
+#: Wavelets by name, with the frequency of their strongest wave at scale 1.
+WAVELETS = {"morlet": (morlet, 0.8125), "complex_morlet": (complex_morlet, 1.5), "gaussian": (gaussian_derivative, 0.6)}
+
+
+def cwt_magnitude(x: np.ndarray, scales: np.ndarray, wavelet: Callable[[np.ndarray], np.ndarray] = morlet) -> np.ndarray:
     """|W(s, b)| = |s^-1/2 sum_t x[t] psi((t - b)/s)|, no padding; shape (scales, positions)."""
     n = len(x)
     t = np.arange(n)
     diff = t[None, :] - t[:, None]  # [b, t]
     out = np.empty((len(scales), n))
     for i, s in enumerate(scales):
-        kern = morlet(diff / s)
+        kern = wavelet(diff / s)
         out[i] = np.abs((kern @ x) / np.sqrt(s))
     return out
 
 
 def wavelet_scalogram(df: DataFrame, id_cols: list[str], samples: str, length: int = 128,
                       scales: tuple[int, ...] = tuple(range(1, 33)), rate: float = 128.0,
-                      centre_frequency: float = 0.8125) -> DataFrame:
-    """Continuous wavelet magnitude by scale and position for each signal prefix."""
+                      wavelet: str = "morlet") -> DataFrame:
+    """Continuous wavelet magnitude by scale and position for each signal prefix, for a wavelet of ``WAVELETS``."""
+    shape, centre_frequency = WAVELETS[wavelet]
     ship_package(df.sparkSession)
     id_fields = [f for f in df.schema.fields if f.name in id_cols]
     schema = T.StructType(id_fields + [
@@ -200,7 +219,7 @@ def wavelet_scalogram(df: DataFrame, id_cols: list[str], samples: str, length: i
                 x = np.asarray(row[samples], dtype=float)[:length]
                 if len(x) == 0:
                     continue
-                mag = cwt_magnitude(x, sc)
+                mag = cwt_magnitude(x, sc, shape)
                 S, B = np.meshgrid(np.asarray(scales), np.arange(len(x)), indexing="ij")
                 part = pd.DataFrame({"scale": S.ravel().astype(np.int32),
                                      "b": B.ravel().astype(np.int32),

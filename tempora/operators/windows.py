@@ -152,12 +152,13 @@ def sliding_windows(df: DataFrame, keys: list[str], ts: str, y: str, h: int) ->
 
 def multivariate_windows(df: DataFrame, keys: list[str], ts: str, features: list[str],
                          target: str, history: int = 4, step: int = 1,
-                         offset: int = 0) -> DataFrame:
+                         offset: int = 0, horizon: int | None = None) -> DataFrame:
     """Samples of ``history`` past rows of all features and a later target value.
 
     A sample ends at row i; its history is rows i-history+1..i (thinned by
-    ``step``) and its label is ``target`` at row i+1+offset. Feature rows are
-    arrays, so nulls inside them are kept.
+    ``step``) and its label is ``target`` at row i+1+offset or, with ``horizon``,
+    the array of that many values from there on. Feature rows are arrays, so nulls
+    inside them are kept.
     """
     w = series_window(keys, ts)
     row = F.array(*[F.col(c).cast("double") for c in features])
@@ -165,7 +166,12 @@ def multivariate_windows(df: DataFrame, keys: list[str], ts: str, features: list
     hist = F.collect_list(row).over(frame)
     if step > 1:
         hist = F.filter(hist, lambda x, i: (F.lit(history - 1) - i) % step == 0)
-    label = F.lead(F.struct(F.col(target).cast("double").alias("v")), 1 + offset).over(w)
+    value = F.struct(F.col(target).cast("double").alias("v"))
+    if horizon is None:
+        label = F.lead(value, 1 + offset).over(w)
+    else:
+        ahead = F.collect_list(value).over(w.rowsBetween(1 + offset, offset + horizon))
+        label = F.when(F.size(ahead) == horizon, F.struct(F.transform(ahead, lambda x: x["v"]).alias("v")))
     return (df.select(*keys, F.col(ts).alias("end_date"), hist.alias("history"),
                       label.alias("_label"), F.row_number().over(w).alias("_r"))
               .filter((F.col("_r") >= history) & F.col("_label").isNotNull())

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tempora.operators import diagnostics as dg
+from tempora.operators import evaluate as ev
 from tempora.operators import windows as wn
 from tempora.operators.day_arrays import smoothed
 from tempora.operators.indicators import ewma_columns, indicator_table
@@ -172,3 +173,21 @@ def test_exact_quantiles_with_refinement_and_a_hot_group(spark):
     for g, r in want.items():
         for i in range(len(probs)):
             assert abs(got[g][f"q{i}"] - r[f"q{i}"]) < 1e-12, (g, i)
+
+
+def test_windows_with_a_sequence_as_label(spark):
+    got = wn.multivariate_windows(series(spark, [1, 2, None, 4, 5]), ["k"], "ts", ["y"], "y", history=2, horizon=2).collect()
+    assert sorted((r.history, r.label) for r in got if None not in r.history[1]) == [([[1.0], [2.0]], [None, 4.0])]
+    assert len(got) == 2
+
+
+def test_shuffled_split_is_repeatable_and_exact(spark):
+    rows = series(spark, range(21)).unionByName(series(spark, [1], "b"))
+
+    def test_days(seed, parts):
+        split = ev.shuffled_split(rows.repartition(parts), ["k"], "ts", 0.2, seed)
+        return sorted((r.k, r.ts) for r in split.where("split = 'test'").collect())
+
+    first = test_days(1, 1)
+    assert [s for s, _ in first] == ["a"] * 5 + ["b"] and first == test_days(1, 3) != test_days(2, 1)
+    assert first[:5] != sorted((r.k, r.ts) for r in rows.where("k = 'a'").collect())[-5:]

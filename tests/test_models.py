@@ -49,6 +49,30 @@ def test_holt_winters_never_worse_than_default_weights():
     assert sse <= ref[0] + 1e-9 and abs(again[0] - sse) < 1e-6 and len(fc7) == 7
 
 
+def test_multiplicative_season_grows_with_the_level():
+    t = np.arange(210)
+    y = (50 + t) * np.tile([0.5, 1.0, 1.5, 1.2, 0.8, 1.0, 1.0], 30)
+    ahead = (50 + np.arange(210, 217)) * np.array([0.5, 1.0, 1.5, 1.2, 0.8, 1.0, 1.0])
+    by_factor, by_sum = (fc.holt_winters_fit(y, multiplicative=m)[4] for m in (True, False))
+    assert np.abs(by_factor - ahead).max() < 2 < np.abs(by_sum - ahead).max()
+
+
+def test_kpss_around_a_line():
+    y = arma(600, 0.3, 0.0, seed=5) + 0.05 * np.arange(600)
+    walk = np.cumsum(np.random.default_rng(4).normal(size=600))
+    assert dg.kpss_statistic(y)["stationary"] is False and dg.kpss_statistic(y, trend=True)["stationary"] is True
+    assert dg.kpss_statistic(walk, trend=True)["stationary"] is False
+
+
+def test_hmm_labels_the_tail_and_returns_short_series_without_states(spark):
+    rows = [("long", k, float(k // 25 % 2 * 5 + 0.1 * math.sin(k))) for k in range(250)] + [("short", k, 1.0) for k in range(4)]
+    got = fc.hmm_regimes(spark.createDataFrame(rows, "key string, t int, y double"), ["key"], "t", "y", states=2).collect()
+    tail = {r.t: r for r in got if r.key == "long"}
+    assert sorted(tail) == list(range(200, 250)) and all(r.state == k // 25 % 2 for k, r in tail.items())
+    assert all(abs(r.state_mean - 5 * r.state) < 0.1 for r in tail.values())
+    assert [(r.t, r.state, r.state_mean) for r in got if r.key == "short"] == [(3, None, None)]
+
+
 def test_hmm_recovers_two_levels():
     rng = np.random.default_rng(7)
     x = np.concatenate([rng.normal(0, 0.1, 300), rng.normal(5, 0.1, 300)] * 2)

@@ -46,3 +46,10 @@ def test_wavelet_scalogram_peaks_at_matching_scale():
     x = np.cos(5 * t / 8.0)
     mag = sp.cwt_magnitude(x, np.arange(1, 33, dtype=float))
     assert int(np.argmax(mag[:, 64])) + 1 in (7, 8, 9)
+
+
+def test_each_wavelet_peaks_at_the_scale_of_the_wave():
+    for shape, centre in sp.WAVELETS.values():
+        x = np.cos(2 * np.pi * centre * np.arange(256) / 10.0)
+        mag = sp.cwt_magnitude(x, np.arange(4, 20, dtype=float), shape)
+        assert abs(int(np.argmax(mag[:, 100:150].max(axis=1))) + 4 - 10) <= 1
