@@ -13,16 +13,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField
 
 from tempora.llm import text_arrays as ta
 from tempora.llm.frames import add_text_columns, kept_table, map_texts
+from tempora.session import run_dir
 
 ORDER = 4
-#: The model keeps at most so many n-grams of each length (12 bytes each). Of more, the rarest are left to shorter
-#: ones; discounts, totals and shorter n-grams always come from all of them.
+#: So many n-grams of each length are held in memory (12 bytes each). Of more, the rarest stay in a table that is
+#: joined to the texts which hold them.
 MOST_GRAMS = 4_000_000
 WIDTH = 4.5
 SYMBOLS = b"#*$%&|<>"
@@ -69,6 +70,8 @@ class Level:
     totals: np.ndarray
     #: How many of all n-grams of this length have the count 1, 2, 3 and 4.
     rare: list[int]
+    #: The smallest count that is kept.
+    least: int
 
 
 def discounts(rare: list[int]) -> list[float]:
@@ -82,6 +85,10 @@ class KneserNey:
 
     def __init__(self, levels: list[Level]):
         """``levels`` in order of length, the longest last."""
+        #: Codes and log probabilities of the most frequent n-grams, and the folder with those of the others. Both are
+        #: None if all n-grams are in ``levels``.
+        self.frequent: tuple[np.ndarray, np.ndarray] | None = None
+        self.others: str | None = None
         self.levels = []
         for level in levels:
             self.levels.append(self._level(level, len(self.levels)))
@@ -97,8 +104,23 @@ class KneserNey:
         p = own + np.repeat(rest, np.diff(np.append(first, len(codes)))) * shorter
         return codes, np.log(p), contexts, np.log(rest), shorter_by + 1
 
+    def held(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the corpus' n-grams are in memory when others are in a table, and where."""
+        at = np.minimum(np.searchsorted(self.frequent[0], codes), len(self.frequent[0]) - 1)
+        return self.frequent[0][at] == codes, at
+
+    def share_in_memory(self, codes: np.ndarray) -> np.ndarray:
+        """Log probabilities of the corpus' own n-grams; 0 for those that ``with_rare_ngrams`` adds from the table."""
+        if self.frequent is None:
+            return self.log_probability(codes)
+        hit, at = self.held(codes)
+        return np.where(hit, self.frequent[1][at], 0.0)
+
     def log_probability(self, codes: np.ndarray) -> np.ndarray:
-        """Natural log of each n-gram's last symbol given the others."""
+        """Natural log of each n-gram's last symbol given the others.
+
+        Of n-grams that are not in memory, by shorter ones.
+        """
         out = np.zeros(len(codes))
         left = np.arange(len(codes))
         for known, logp, contexts, backoff, size in reversed(self.levels):
@@ -118,13 +140,61 @@ class KneserNey:
 
 def fit(docs: DataFrame, text: str = "text") -> KneserNey | None:
     """Count the corpus and build the model; None if there is no text at all."""
-    grams, levels = kept_table(count_ngrams(docs, text), "ngram_counts"), []
-    for size in range(ORDER, 0, -1):
-        if size < ORDER:  # shorter ones count the distinct symbols seen before them
-            grams = kept_table(grams.groupBy(F.col("gram").bitwiseAND((1 << (8 * size)) - 1).alias("gram")).agg(
-                F.count("*").alias("n")), "ngram_counts")
-        levels.append(_kept_level(grams))
-    return KneserNey(levels[::-1]) if len(levels[0].codes) else None
+    counts = [kept_table(count_ngrams(docs, text), "ngram_counts")]
+    for size in range(ORDER - 1, 0, -1):  # shorter ones count the distinct symbols seen before them
+        counts.append(kept_table(counts[-1].groupBy(F.col("gram").bitwiseAND((1 << (8 * size)) - 1).alias("gram")).agg(
+            F.count("*").alias("n")), "ngram_counts"))
+    counts.reverse()
+    levels = [_kept_level(grams) for grams in counts]
+    if not len(levels[-1].codes):
+        return None
+    model = KneserNey(levels)
+    if any(level.least > 1 for level in levels):
+        _add_table(model, counts, levels)
+    return model
+
+
+def _add_table(model: KneserNey, counts: list[DataFrame], levels: list[Level]) -> None:
+    """Work out the probabilities of all n-grams of the corpus in Spark; the most frequent ones go to memory."""
+    known = None
+    for size, (grams, level) in enumerate(zip(counts, levels), 1):
+        taken = F.element_at(F.array(*map(F.lit, discounts(level.rare))), F.least("n", F.lit(3)).cast("int"))
+        same = Window.partitionBy(F.shiftright("gram", 8))  # 256 n-grams at most
+        total = F.sum("n").over(same)
+        rows = grams.select("gram", "n", ((F.col("n") - taken) / total).alias("own"), (F.sum(taken).over(same) / total).alias("rest"))
+        if known is None:
+            rows = rows.withColumn("shorter", F.lit(1 / 256))
+        else:
+            rows = rows.withColumn("end", F.col("gram").bitwiseAND((1 << (8 * (size - 1))) - 1)).join(
+                known.select(F.col("gram").alias("end"), F.col("p").alias("shorter")), "end")
+        known = kept_table(rows.select("gram", "n", (F.col("own") + F.greatest("rest", F.lit(1e-12)) * F.col("shorter")).alias("p")), "ngram_chances")
+    chances = known.select("gram", F.log("p").alias("log_p"), (F.col("n") >= levels[-1].least).alias("frequent"))
+    top = chances.where("frequent").toPandas().sort_values("gram")
+    model.frequent = top["gram"].to_numpy().astype(np.uint32), top["log_p"].to_numpy()
+    model.others = f"{run_dir(counts[0].sparkSession, 'rare_ngrams')}/table"
+    chances.where("NOT frequent").select("gram", "log_p").write.parquet(model.others)
+
+
+def with_rare_ngrams(measured: DataFrame, docs: DataFrame, model: KneserNey, shared, text: str) -> DataFrame:
+    """Add to ``log_perplexity`` the n-grams that are not in memory; equal texts are looked up once."""
+    def run(part: pa.RecordBatch) -> pa.RecordBatch:
+        codes, begin = _text_codes(part.column("t"))
+        rows = np.repeat(np.arange(part.num_rows, dtype=np.uint64), np.diff(begin))
+        out = ~shared.value.held(codes)[0]
+        keys, n = np.unique((rows[out] << np.uint64(32)) | codes[out], return_counts=True)
+        rows = (keys >> np.uint64(32)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([part.column("text_key").take(pa.array(rows)), pa.array((keys & np.uint64(0xFFFFFFFF)).astype(np.int64)),
+                                           pa.array(n / np.diff(begin)[rows])], ["text_key", "gram", "share"])
+
+    def key(column: str):
+        return F.md5(F.coalesce(F.col(column), F.lit("")))
+
+    found = map_texts(docs.select(key(text).alias("text_key"), F.col(text).alias("t")), "t", "text_key string, gram long, share double", run)
+    rare = docs.sparkSession.read.schema("gram long, log_p double").parquet(model.others)
+    added = found.groupBy("text_key", "gram").agg(F.max("share").alias("share")).join(rare, "gram").groupBy("text_key").agg(
+        F.sum(F.col("share") * F.col("log_p")).alias("rare_log_p"))
+    return measured.join(added, key(text) == F.col("text_key"), "left").withColumn(
+        "log_perplexity", F.col("log_perplexity") - F.coalesce("rare_log_p", F.lit(0.0))).drop("text_key", "rare_log_p")
 
 
 def _kept_level(grams: DataFrame) -> Level:
@@ -132,10 +202,11 @@ def _kept_level(grams: DataFrame) -> Level:
     known, *rare = grams.agg(F.count("*"), *[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()
     least = 1
     if known > MOST_GRAMS:
-        # steps of a few percent are fine enough to use most of the room
+        # steps of a few percent are fine enough to use most of the room; the first always stays
         step = F.floor(F.log("n") * 16)
-        room = MOST_GRAMS
-        for row in sorted(grams.groupBy(step.alias("step")).agg(F.count("*").alias("k"), F.min("n").alias("n")).collect(), key=lambda r: -r.step):
+        steps = sorted(grams.groupBy(step.alias("step")).agg(F.count("*").alias("k"), F.min("n").alias("n")).collect(), key=lambda r: -r.step)
+        least, room = steps[0].n, MOST_GRAMS
+        for row in steps:
             room -= row.k
             if room < 0:
                 break
@@ -143,7 +214,7 @@ def _kept_level(grams: DataFrame) -> Level:
     context = F.shiftright("gram", 8)
     totals = grams.groupBy(context.alias("context")).agg(F.sum("n").alias("total"))
     rows = grams.where(F.col("n") >= least).join(totals, context == F.col("context")).select("gram", "n", "total").toPandas().sort_values("gram")
-    return Level(rows["gram"].to_numpy().astype(np.uint32), rows["n"].to_numpy(np.float64), rows["total"].to_numpy(np.float64), rare)
+    return Level(rows["gram"].to_numpy().astype(np.uint32), rows["n"].to_numpy(np.float64), rows["total"].to_numpy(np.float64), rare, least)
 
 
 def text_counts(column: pa.Array, model: KneserNey | None) -> list[np.ndarray]:
@@ -183,7 +254,7 @@ def text_counts(column: pa.Array, model: KneserNey | None) -> list[np.ndarray]:
         keys.sort()
         grams = (keys >> np.uint64(32)).astype(np.uint32)
         first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
-        each = np.repeat(model.log_probability(grams[first]), np.diff(np.append(first, len(grams))))
+        each = np.repeat(model.share_in_memory(grams[first]), np.diff(np.append(first, len(grams))))
         score = np.bincount((keys & np.uint64(0xFFFFFFFF)).astype(np.int64), each, n) / np.diff(begin)
     return [words, word_chars, symbols, dup_lines, repeat_words, score]
 
@@ -199,6 +270,8 @@ def measure(docs: DataFrame, model: KneserNey | None, text: str = "text") -> Dat
         docs, text, [*COUNTS, StructField("log_perplexity", DoubleType())],
         lambda column: [pa.array(x if x.dtype == np.float64 else x.astype(np.int64)) for x in
                         (lambda *a: [*a[:-1], -a[-1]])(*text_counts(column, shared.value))])
+    if model is not None and model.others:
+        measured = with_rare_ngrams(measured, docs, model, shared, text)
     return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
 

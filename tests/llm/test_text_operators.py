@@ -176,6 +176,17 @@ def test_ngram_model(docs, texts, monkeypatch, room):
             assert math.isclose(math.exp(got), chance(gram), rel_tol=1e-9), gram
 
 
+@pytest.mark.parametrize("room", [1, 300])
+def test_rare_ngrams_count_when_memory_holds_few(docs, monkeypatch, room):
+    def verdicts():
+        return {(r.doc_id, r.n_words, r.word_chars): (r.log_perplexity, r.kept) for r in perplexity.quality_verdicts(docs).collect()}
+
+    whole, good = verdicts(), perplexity.keep_good_documents(docs).count()
+    monkeypatch.setattr(perplexity, "MOST_GRAMS", room)
+    assert verdicts() == {k: (pytest.approx(p, rel=1e-9), kept) for k, (p, kept) in whole.items()}
+    assert perplexity.keep_good_documents(docs).count() == good
+
+
 def test_long_words_do_not_clash(spark):
     """Words that are each other's mirror in every power of two: polynomial hashes modulo 2^64 take them for one."""
     signs = "".join("ab"[bin(k).count("1") % 2] for k in range(2048))
