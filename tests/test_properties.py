@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tempora.sources import sales as sales_source
 from tempora.sources.sales import build_sales_panel
 from tempora.sources.tables import read_table
 from tempora.operators import evaluate as ev
@@ -52,3 +53,12 @@ def test_split_shares(spark):
     s = {r["k"]: r["n"] for r in ev.chronological_split(d, ["k"], "t").filter("split = 'test'")
          .groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert s == {"a": 7, "b": 1}
+
+
+def test_long_tables_are_sorted_in_more_parts(spark, small_dir, monkeypatch):
+    raw = read_table(spark, small_dir, "fuel_sales")
+    monkeypatch.setattr(sales_source, "TASK_ROWS", raw.count() // 20)
+    panel = build_sales_panel(raw)
+    assert panel.rdd.getNumPartitions() >= 20
+    parts = panel.select(*sales_source.SERIES, F.spark_partition_id().alias("part")).distinct()
+    assert parts.count() == panel.select(*sales_source.SERIES).distinct().count()
