@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pytest
 
 from tempora.operators import diagnostics as dg
 from tempora.operators import spectral as sp
@@ -53,3 +54,11 @@ def test_each_wavelet_peaks_at_the_scale_of_the_wave():
         x = np.cos(2 * np.pi * centre * np.arange(256) / 10.0)
         mag = sp.cwt_magnitude(x, np.arange(4, 20, dtype=float), shape)
         assert abs(int(np.argmax(mag[:, 100:150].max(axis=1))) + 4 - 10) <= 1
+
+
+@pytest.mark.parametrize("transform", [sp.wavelet_scalogram, sp.signal_spectrum])
+def test_results_of_one_signal_are_passed_on_before_the_next(spark, monkeypatch, transform):
+    signals = spark.createDataFrame([(k, [float(k + t) for t in range(16)]) for k in range(5)], "signal_id long, samples array<double>")
+    monkeypatch.setattr(type(signals), "mapInPandas", lambda rows, function, schema: function)
+    results = list(transform(signals, ["signal_id"], "samples")([signals.toPandas()]))
+    assert [set(r["signal_id"]) for r in results] == [{k} for k in range(5)]
