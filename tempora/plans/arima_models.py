@@ -12,7 +12,7 @@ from tempora.operators.arima import Order
 from tempora.plans.coins import KEYS, TS, closes
 from tempora.session import run_dir
 from tempora.sources.pages import page_views_long
-from tempora.sources.sales import SERIES, sales_panel
+from tempora.sources.sales import SERIES, by_series, sales_panel
 from tempora.sources.tables import read_table, write_and_read, write_table
 
 DEFAULT_ORDER = Order(6, 1, 1)
@@ -74,7 +74,7 @@ def auto_arima(spark: SparkSession, data_dir: str, most: int = 3, steps: int = 7
     status ``too_short``.
     """
     views = page_views_long(read_table(spark, data_dir, "page_views")).select("page", "ts", F.col("views").alias("y"))
-    fitted = arima.search(views, ["page"], "ts", "y", Order(1, 0, 1), (most, most, 0, 0))
+    fitted = arima.search(by_series(views, ["page"]), ["page"], "ts", "y", Order(1, 0, 1), (most, most, 0, 0))
     ahead = arima.ahead(fitted, ["page"], "ts", steps).join(fitted.models.select("page", "p", "q", "aic"), "page")
     return with_status(views, ahead, ["page"]).select(
         "page", "status", "n_rows", "p", "q", "aic", F.date_add("origin", F.col("h")).alias("ts"), "h", "forecast", "lower", "upper")

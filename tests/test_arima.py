@@ -182,3 +182,18 @@ def test_feature_is_the_refitted_forecast_of_each_row(spark, tmp_path):
     assert [r.arima_forecast is None for r in got] == [True] * 96 + [False] * 24
     for k in (96, 110, 119):
         assert got[k].arima_forecast == pytest.approx(plain_forecast(y[:k], Order(2, 0, 1), 96, 1)[0])
+
+
+def test_long_page_tables_are_dealt_out_in_more_parts(spark, small_dir, monkeypatch):
+    from tempora.sources import sales
+
+    parts, search = [], arima.search
+
+    def watched(rows, *args):
+        parts.append(rows.select(F.spark_partition_id().alias("part"), "page").distinct().toPandas())
+        return search(rows, *args)
+
+    monkeypatch.setattr(sales, "TASK_ROWS", 200)
+    monkeypatch.setattr(arima, "search", watched)
+    arima_models.auto_arima(spark, small_dir)
+    assert parts[0]["part"].nunique() > 10 and parts[0]["page"].is_unique
