@@ -307,13 +307,16 @@ def exact_quantiles(df: DataFrame, keys: list[str], y: str, probs: list[float],
         rest = targets.where("_lo < _hi")
         if rest.isEmpty():
             break
-        inside = with_group_values(vals, rest.select(*target, "_lo", "_hi"), keys).where("_v between _lo and _hi")
-        bucket = F.floor((F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * buckets)
-        counts = inside.groupBy(*target, F.least(bucket, F.lit(buckets - 1)).alias("_b")).agg(
+        # order statistics of a group often share an interval, whose values are then counted once
+        spans = rest.select(*keys, F.col("_lo").alias("_from"), F.col("_hi").alias("_to")).distinct()
+        inside = with_group_values(vals, spans, keys).where("_v between _from and _to")
+        bucket = F.floor((F.col("_v") - F.col("_from")) / (F.col("_to") - F.col("_from")) * buckets)
+        span = [*keys, "_from", "_to"]
+        counts = inside.groupBy(*span, F.least(bucket, F.lit(buckets - 1)).alias("_b")).agg(
             F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-        before = Window.partitionBy(*target).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        before = Window.partitionBy(*span).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
         counts = counts.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-        targets = counts.join(rest.drop("_lo", "_hi"), target).where(
+        targets = counts.join(rest.withColumnsRenamed({"_lo": "_from", "_hi": "_to"}), span).where(
             "k >= _below + _before and k < _below + _before + _c").select(
             *target, "frac", "k", "n", "_lo", "_hi", (F.col("_below") + F.col("_before")).alias("_below"))
 

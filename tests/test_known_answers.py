@@ -191,3 +191,19 @@ def test_shuffled_split_is_repeatable_and_exact(spark):
     first = test_days(1, 1)
     assert [s for s, _ in first] == ["a"] * 5 + ["b"] and first == test_days(1, 3) != test_days(2, 1)
     assert first[:5] != sorted((r.k, r.ts) for r in rows.where("k = 'a'").collect())[-5:]
+
+
+def test_values_between_the_same_bounds_are_counted_once_for_all_quantiles(spark, monkeypatch):
+    from tempora.operators import profile as pr
+
+    joined, attach = [], pr.with_group_values
+
+    def watched(rows, spans, keys):
+        joined.append(spans.count())
+        return attach(rows, spans, keys)
+
+    monkeypatch.setattr(pr, "with_group_values", watched)
+    rows = spark.range(300).select((F.col("id") % 3).alias("grp"), F.floor(F.col("id") / 3).cast("double").alias("y"))
+    got = pr.exact_quantiles(rows, ["grp"], "y", [0.25, 0.5, 0.75]).collect()
+    assert joined[0] == 3
+    assert len(got) == 3 and all((r.n, r.q0, r.q1, r.q2) == (100, 24.75, 49.5, 74.25) for r in got)
