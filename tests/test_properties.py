@@ -62,3 +62,11 @@ def test_long_tables_are_sorted_in_more_parts(spark, small_dir, monkeypatch):
     assert panel.rdd.getNumPartitions() >= 20
     parts = panel.select(*sales_source.SERIES, F.spark_partition_id().alias("part")).distinct()
     assert parts.count() == panel.select(*sales_source.SERIES).distinct().count()
+
+
+def test_fourier_feature_of_long_tables_keeps_the_parts_of_the_panel(spark, small_dir, monkeypatch):
+    from tempora.plans import sales_features
+
+    raw = read_table(spark, small_dir, "fuel_sales")
+    monkeypatch.setattr(sales_source, "TASK_ROWS", raw.count() // 40)
+    assert sales_features.fourier_feature(spark, small_dir).rdd.getNumPartitions() >= 40
