@@ -70,3 +70,11 @@ def test_fourier_feature_of_long_tables_keeps_the_parts_of_the_panel(spark, smal
     raw = read_table(spark, small_dir, "fuel_sales")
     monkeypatch.setattr(sales_source, "TASK_ROWS", raw.count() // 40)
     assert sales_features.fourier_feature(spark, small_dir).rdd.getNumPartitions() >= 40
+
+
+def test_imputation_of_long_tables_keeps_the_parts_of_the_panel(spark, small_dir, monkeypatch):
+    from tempora.plans import sales_features
+
+    raw = read_table(spark, small_dir, "fuel_sales")
+    monkeypatch.setattr(sales_source, "TASK_ROWS", raw.count() // 40)
+    assert sales_features.impute_by_policy(spark, small_dir).rdd.getNumPartitions() >= 40
