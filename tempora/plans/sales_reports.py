@@ -9,7 +9,7 @@ from tempora.functions.columns import nan_to_null
 from tempora.operators import diagnostics as dg
 from tempora.operators import profile as pr
 from tempora.plans.sales import BASELINE_FORECASTS_SQL, PANEL_SQL, baseline_forecasts
-from tempora.sources.sales import CELL, SERIES, sales_panel
+from tempora.sources.sales import CELL, SERIES, by_series, sales_panel
 from tempora.sources.tables import read_table, stored
 
 
@@ -120,8 +120,8 @@ def backtest_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
 def residual_tables(spark: SparkSession, data_dir: str, bins: int = 30, max_lag: int = 50) -> DataFrame:
     """Histogram, normal quantiles and autocorrelation of each series' and algorithm's forecast residuals."""
     keys = [*SERIES, "algorithm"]
-    e = stored(baseline_forecasts(spark, data_dir).select(
-        *keys, "sale_date", (F.col("y") - F.col("prediction")).alias("e")), "residuals")
+    e = by_series(stored(baseline_forecasts(spark, data_dir).select(
+        *keys, "sale_date", (F.col("y") - F.col("prediction")).alias("e")), "residuals"))
 
     def rows(table: DataFrame, kind: str, i: str, x, value: str) -> DataFrame:
         return table.select(*keys, F.lit(kind).alias("kind"), F.col(i).cast("int").alias("i"), x.alias("x"),

@@ -78,3 +78,11 @@ def test_imputation_of_long_tables_keeps_the_parts_of_the_panel(spark, small_dir
     raw = read_table(spark, small_dir, "fuel_sales")
     monkeypatch.setattr(sales_source, "TASK_ROWS", raw.count() // 40)
     assert sales_features.impute_by_policy(spark, small_dir).rdd.getNumPartitions() >= 40
+
+
+def test_residuals_of_long_tables_are_sorted_in_more_parts(spark, small_dir, monkeypatch):
+    from tempora.plans import sales_reports
+
+    raw = read_table(spark, small_dir, "fuel_sales")
+    monkeypatch.setattr(sales_source, "TASK_ROWS", raw.count() // 100)
+    assert sales_reports.residual_tables(spark, small_dir).rdd.getNumPartitions() >= 80
