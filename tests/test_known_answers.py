@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tempora.operators import day_arrays
 from tempora.operators import diagnostics as dg
 from tempora.operators import evaluate as ev
 from tempora.operators import windows as wn
@@ -80,6 +82,12 @@ def test_smoothing_of_a_long_series_stays_finite(spark):
     assert abs(row.select(smoothed(F.col("y"), 0.3)).first()[0][-1] - 1.3) < 1e-9
 
 
+def test_daily_values_stay_in_arrow_columns():
+    rows = pa.array([[0.0, 0.0], [1.0, None], [3.0, 4.0]]).slice(1)
+    assert day_arrays._arrays(day_arrays._matrix(rows)).to_pylist() == [[1.0, None], [3.0, 4.0]]
+    assert len(day_arrays._arrays(day_arrays._matrix(rows.slice(0, 0)))) == 0
+
+
 def test_fill_and_interpolate(spark):
     d = wn.fill_forward_backward(series(spark, Y_NULL), ["k"], "ts", "y")
     approx(column(d, "filled"), [2, 2, 2, 2, 8, 8])
