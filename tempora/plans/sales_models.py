@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -86,6 +89,13 @@ def scaled_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 # One model for all series
 # ---------------------------------------------------------------------------
 
+#: Bins of an input between which trees split.
+BINS = 64
+
+#: Parts in which a forest draws the rows of one combination of bins.
+DRAWS = 16
+
+
 def _pooled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of all series with their inputs as one ``features`` vector, stored for repeated passes.
 
@@ -103,6 +113,32 @@ def _pooled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         *CELL, "split", "y", "features"), "pooled_rows")
 
 
+def binning(rows: DataFrame, inputs: list[str], bins: int = BINS) -> PipelineModel:
+    """Cuts each input into bins that hold about equally many rows, and joins the bins to a ``features`` vector."""
+    names = [f"{c}_bin" for c in inputs]
+    cuts = QuantileDiscretizer(inputCols=inputs, outputCols=names, numBuckets=bins, handleInvalid="keep").fit(rows)
+    return PipelineModel([cuts, VectorAssembler(inputCols=names, outputCol="features")])
+
+
+def binned_rows(rows: DataFrame, bins: PipelineModel, label: str, draws: int = 1) -> DataFrame:
+    """One row per combination of bins: mean label, number of rows (``weight``) and squared deviations (``within``).
+
+    Trees split between bins only, so they can never part rows that share all
+    bins, and such rows count by their mean and number alone. Training then takes
+    as long as there are combinations, however many rows were added up. A forest
+    draws rows for each of its trees; ``draws`` deals out each combination in so many parts.
+    """
+    cuts, vector = bins.stages
+    names = cuts.getOutputCols()
+    part = F.pmod(F.xxhash64(*CELL), F.lit(draws))
+    sums = cuts.transform(rows).groupBy(*names, part.alias("part")).agg(
+        F.avg(label).alias(label), F.count(F.lit(1)).cast("double").alias("weight"),
+        (F.var_pop(label) * F.count(F.lit(1))).alias("within"))
+    # bins are in order; without their metadata they are not taken for categories
+    ordered = [F.col(c).alias(c, metadata={}) for c in names]
+    return vector.transform(stored(sums.select(*ordered, label, "weight", "within"), "binned_rows"))
+
+
 def pooled_random_forest(spark: SparkSession, data_dir: str, n_trees: int = 100,
                          max_depth: int = 8) -> DataFrame:
     """One MLlib random forest trained on all series at once; predictions for every test and holdout row."""
@@ -170,10 +206,6 @@ def pooled_sales_model(spark: SparkSession, data_dir: str, depths: tuple[int, ..
     of the training rows. Under ``out_dir``: ``errors`` (RMSE by depth and
     period), ``model`` and ``importance`` (by feature).
     """
-    from pyspark.ml import Pipeline, PipelineModel
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import RandomForestRegressor
-
     out_dir = out_dir or run_dir(spark, "pooled_sales_model")
     before = series_window(SERIES, "sale_date")
     same_weekday = Window.partitionBy(*SERIES, F.weekday("sale_date")).orderBy("sale_date")
@@ -191,10 +223,12 @@ def pooled_sales_model(spark: SparkSession, data_dir: str, depths: tuple[int, ..
         *CELL, "split", "y", "off_level", "x.*"), "pooled_rows")
     train = rows.filter(F.col("split") == "train")
 
-    def fitted(part: DataFrame, depth: int) -> PipelineModel:
-        return Pipeline(stages=[
-            VectorAssembler(inputCols=list(inputs), outputCol="features"),
-            RandomForestRegressor(labelCol="off_level", numTrees=n_trees, maxDepth=depth, seed=FOREST_SEED)]).fit(part)
+    def fitted(part: DataFrame, depths: tuple[int, ...]) -> dict[int, PipelineModel]:
+        bins = binning(part, list(inputs), 32)
+        binned = binned_rows(part, bins, "off_level")
+        return {depth: PipelineModel([*bins.stages, RandomForestRegressor(
+            labelCol="off_level", weightCol="weight", maxBins=BINS, numTrees=n_trees, maxDepth=depth, seed=FOREST_SEED).fit(binned)])
+            for depth in depths}
 
     first, last = train.agg(F.min("sale_date"), F.max("sale_date")).first()
     ends = [first + (last - first) * share for share in (0.6, 0.8, 1.0)]
@@ -202,13 +236,13 @@ def pooled_sales_model(spark: SparkSession, data_dir: str, depths: tuple[int, ..
     for start, end in zip(ends, ends[1:]):
         known, later = train.filter(F.col("sale_date") <= start), train.filter(F.col("sale_date").between(
             start + dt.timedelta(days=1), end))
-        for depth in depths:
-            rmse = fitted(known, depth).transform(later).agg(
+        for depth, model in fitted(known, depths).items():
+            rmse = model.transform(later).agg(
                 F.sqrt(F.avg(F.pow(F.col("off_level") - F.col("prediction"), 2)))).first()[0]
             errors.append((depth, start, end, rmse))
     write_table(spark.createDataFrame(errors, "depth int, fitted_until date, scored_until date, rmse double"), f"{out_dir}/errors")
     best = min(depths, key=lambda d: sum(e[3] or 0.0 for e in errors if e[0] == d))
-    model = fitted(train, best)
+    model = fitted(train, (best,))[best]
     model.write().save(f"{out_dir}/model")
     importance = list(zip(inputs, map(float, model.stages[-1].featureImportances.toArray())))
     write_table(spark.createDataFrame(importance, "feature string, importance double"), f"{out_dir}/importance")

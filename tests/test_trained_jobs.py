@@ -74,6 +74,17 @@ def test_boosted_trees_improve_by_round_and_beat_the_last_value(spark, tmp_path)
     assert len(errors) == 16 and errors["train", 8] < errors["train", 1]
 
 
+def test_rows_in_the_same_bins_are_added_up_for_trees(spark):
+    day = dt.date(2024, 1, 1)
+    rows = spark.createDataFrame([("a", "b", "c", day + dt.timedelta(days=k), float(k % 3), float(k % 2), float(k)) for k in range(600)],
+                                 "system string, district string, product string, sale_date date, u double, v double, y double")
+    binned = sales_models.binned_rows(rows, sales_models.binning(rows, ["u", "v"]), "y").collect()
+    assert sorted(r.weight for r in binned) == [100.0] * 6
+    assert math.isclose(sum(r.weight * r.y for r in binned), sum(range(600)))
+    total = sum(r.within + r.weight * (r.y - 299.5) ** 2 for r in binned)
+    assert math.isclose(total, sum((k - 299.5) ** 2 for k in range(600)))
+
+
 def test_csv_files_are_matched_by_column_name(spark, tmp_path):
     texts = ["plain", ' "quoted", with comma ', "two\nlines", "", "back\\slash", "a+b%20"]
     rows = [("net a/b+c", k % 2, str(k), text) for k, text in enumerate(texts)]
