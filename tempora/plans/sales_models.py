@@ -96,21 +96,19 @@ BINS = 64
 DRAWS = 16
 
 
-def _pooled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of all series with their inputs as one ``features`` vector, stored for repeated passes.
+def _pooled_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Rows of all series with the names of their inputs, stored for repeated passes.
 
     A series enters by the mean of its training rows, beside the lagged
     predictive features, so a model's size does not follow the number of
     series. Rows with a missing lagged feature (each series' first row) are left
     out.
     """
-    from pyspark.ml.feature import VectorAssembler
-
     frame, xcols = model_frame(spark, data_dir)
     level = F.avg(F.when(F.col("split") == "train", F.col("y"))).over(whole_series(SERIES))
     rows = frame.withColumn("series_mean", F.coalesce(level, F.lit(0.0))).dropna(subset=xcols)
-    return stored(VectorAssembler(inputCols=["series_mean", *xcols], outputCol="features").transform(rows).select(
-        *CELL, "split", "y", "features"), "pooled_rows")
+    inputs = ["series_mean", *xcols]
+    return stored(rows.select(*CELL, "split", "y", *inputs), "pooled_rows"), inputs
 
 
 def binning(rows: DataFrame, inputs: list[str], bins: int = BINS) -> PipelineModel:
@@ -142,12 +140,12 @@ def binned_rows(rows: DataFrame, bins: PipelineModel, label: str, draws: int = 1
 def pooled_random_forest(spark: SparkSession, data_dir: str, n_trees: int = 100,
                          max_depth: int = 8) -> DataFrame:
     """One MLlib random forest trained on all series at once; predictions for every test and holdout row."""
-    from pyspark.ml.regression import RandomForestRegressor
-
-    rows = _pooled_rows(spark, data_dir)
-    model = RandomForestRegressor(labelCol="y", numTrees=n_trees, maxDepth=max_depth, seed=FOREST_SEED).fit(
-        rows.filter(F.col("split") == "train"))
-    return model.transform(rows.filter(F.col("split") != "train")).select(*CELL, "split", "y", "prediction")
+    rows, inputs = _pooled_rows(spark, data_dir)
+    train = rows.filter(F.col("split") == "train")
+    bins = binning(train, inputs)
+    model = RandomForestRegressor(labelCol="y", weightCol="weight", maxBins=BINS, numTrees=n_trees, maxDepth=max_depth, seed=FOREST_SEED).fit(
+        binned_rows(train, bins, "y", DRAWS))
+    return model.transform(bins.transform(rows.filter(F.col("split") != "train"))).select(*CELL, "split", "y", "prediction")
 
 
 def cross_val_predict(spark: SparkSession, data_dir: str, folds: int = 5, n_trees: int = 20, max_depth: int = 8) -> DataFrame:
@@ -187,7 +185,8 @@ def pooled_gradient_boosting(spark: SparkSession, data_dir: str, rounds: int = 2
     from pyspark.ml.regression import GBTRegressor
 
     out_dir = out_dir or run_dir(spark, "pooled_gradient_boosting")
-    rows = _pooled_rows(spark, data_dir)
+    rows, inputs = _pooled_rows(spark, data_dir)
+    rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
     model = GBTRegressor(labelCol="y", maxIter=rounds, maxDepth=max_depth, stepSize=rate, seed=FOREST_SEED).fit(
         rows.filter(F.col("split") == "train"))
     errors = [(split, k, mse ** 0.5) for split in ("train", "test") for k, mse in enumerate(
