@@ -155,9 +155,6 @@ def cross_val_predict(spark: SparkSession, data_dir: str, folds: int = 5, n_tree
     that of its rows outside the fold. Missing lagged features count as 0. Series with fewer rows than folds are
     left out.
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import RandomForestRegressor
-
     frame, xcols = model_frame(spark, data_dir)
     series = whole_series(SERIES)
     dealt = frame.withColumn("fold", F.ntile(folds).over(series_window(SERIES, "sale_date"))).filter("y IS NOT NULL")
@@ -167,10 +164,11 @@ def cross_val_predict(spark: SparkSession, data_dir: str, folds: int = 5, n_tree
     rows = stored(rows, "fold_rows")
     out = None
     for k in range(1, folds + 1):
-        inputs = VectorAssembler(inputCols=[f"mean_{k}", *xcols], outputCol="features").transform(rows)
-        model = RandomForestRegressor(labelCol="y", numTrees=n_trees, maxDepth=max_depth, seed=FOREST_SEED).fit(
-            inputs.filter(F.col("fold") != k))
-        part = model.transform(inputs.filter(F.col("fold") == k)).select(*CELL, "fold", "y", "prediction")
+        others = rows.filter(F.col("fold") != k)
+        bins = binning(others, [f"mean_{k}", *xcols])
+        model = RandomForestRegressor(labelCol="y", weightCol="weight", maxBins=BINS, numTrees=n_trees, maxDepth=max_depth, seed=FOREST_SEED).fit(
+            binned_rows(others, bins, "y", DRAWS))
+        part = model.transform(bins.transform(rows.filter(F.col("fold") == k))).select(*CELL, "fold", "y", "prediction")
         out = part if out is None else out.unionByName(part)
     return out
 
