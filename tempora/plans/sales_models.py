@@ -180,17 +180,18 @@ def pooled_gradient_boosting(spark: SparkSession, data_dir: str, rounds: int = 2
     Under ``out_dir``, ``errors`` holds the RMSE on train and test rows after each
     round, which shows where further rounds stop to help.
     """
-    from pyspark.ml.regression import GBTRegressor
-
     out_dir = out_dir or run_dir(spark, "pooled_gradient_boosting")
     rows, inputs = _pooled_rows(spark, data_dir)
-    rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
-    model = GBTRegressor(labelCol="y", maxIter=rounds, maxDepth=max_depth, stepSize=rate, seed=FOREST_SEED).fit(
-        rows.filter(F.col("split") == "train"))
-    errors = [(split, k, mse ** 0.5) for split in ("train", "test") for k, mse in enumerate(
-        model.evaluateEachIteration(rows.filter(F.col("split") == split), "squared"), 1)]
+    bins = binning(rows.filter(F.col("split") == "train"), inputs)
+    sums = {split: binned_rows(rows.filter(F.col("split") == split), bins, "y") for split in ("train", "test")}
+    model = GBTRegressor(labelCol="y", weightCol="weight", maxBins=BINS, maxIter=rounds, maxDepth=max_depth, stepSize=rate, seed=FOREST_SEED).fit(
+        sums["train"])
+    errors = []
+    for split, binned in sums.items():
+        within = binned.agg(F.try_divide(F.sum("within"), F.sum("weight"))).first()[0] or 0.0
+        errors += [(split, k, (mse + within) ** 0.5) for k, mse in enumerate(model.evaluateEachIteration(binned, "squared"), 1)]
     write_table(spark.createDataFrame(errors, "split string, round int, rmse double"), f"{out_dir}/errors")
-    return model.transform(rows.filter(F.col("split") != "train")).select(*CELL, "split", "y", "prediction")
+    return model.transform(bins.transform(rows.filter(F.col("split") != "train"))).select(*CELL, "split", "y", "prediction")
 
 
 def pooled_sales_model(spark: SparkSession, data_dir: str, depths: tuple[int, ...] = (3, 5, 7), n_trees: int = 20,

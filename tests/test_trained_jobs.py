@@ -74,6 +74,13 @@ def test_boosted_trees_improve_by_round_and_beat_the_last_value(spark, tmp_path)
     assert len(errors) == 16 and errors["train", 8] < errors["train", 1]
 
 
+def test_errors_by_round_are_those_of_the_rows(spark, small_dir, tmp_path):
+    out = sales_models.pooled_gradient_boosting(spark, small_dir, rounds=3, out_dir=str(tmp_path / "out"))
+    rmse = out.filter("split = 'test'").agg(F.sqrt(F.avg(F.pow(F.col("y") - F.col("prediction"), 2)))).first()[0]
+    errors = {(e.split, e["round"]): e.rmse for e in spark.read.parquet(str(tmp_path / "out/errors")).collect()}
+    assert math.isclose(errors["test", 3], rmse, rel_tol=1e-9)
+
+
 def test_rows_in_the_same_bins_are_added_up_for_trees(spark):
     day = dt.date(2024, 1, 1)
     rows = spark.createDataFrame([("a", "b", "c", day + dt.timedelta(days=k), float(k % 3), float(k % 2), float(k)) for k in range(600)],
