page_model_choice: compute each page's forecasts once

Symptom: The job used far more CPU than its small input explains: 116 s of JVM CPU in tasks for 42,000 pages.
Evidence: The optimized plan had a filter on the array of forecasts below all projections. It repeated the whole backtest many times over, as 1.5 million characters of expressions.
Fix: The forecasts become rows by the outer form of posexplode, for which no such filter is made. Every page has seven forecasts, so the rows are the same.
Effect: at 1 GB of input CPU 1362 -> 185 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 122 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7152 -> 386 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 371 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1470 -> 175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 138 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -164,7 +164,8 @@ def page_model_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's best simple forecaster of the last three weeks, and its forecast of the next seven days."""
     w = wide(spark, data_dir)
     end = max(map(pg.day_of, pg.date_columns(w)))
-    return best_page_forecasts(w).select("page", "algorithm", "smape", F.posexplode("visits").alias("k", "visits")).select(
+    # Every page has its forecasts. The inner form would first filter out pages without any, and compute all forecasts for that too.
+    return best_page_forecasts(w).select("page", "algorithm", "smape", F.posexplode_outer("visits").alias("k", "visits")).select(
         "page", F.date_add(F.lit(end), F.col("k") + 1).alias("ts"), "algorithm", "smape", "visits")
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 import math
 from collections import Counter
 
-from tempora.plans import coin_models, coins, polls
+from tempora.plans import coin_models, coins, pages, polls
 from tempora.sources.pages import parse_page_keys
 
 
@@ -42,3 +42,15 @@ def test_unanimous_polls_keep_a_positive_noise(spark, tmp_path):
     folder = write(spark, tmp_path, "polls", rows, "poll_id long, createddate date, forecastdate date, state string, pollster string,"
                    " samplesize double, rawpoll_a double, rawpoll_b double, forecast_type string")
     assert all(r.noise > 0 for r in polls.poll_points(spark, folder).collect())
+
+
+def test_every_page_row_gets_a_week_of_forecasts_computed_once(spark, tmp_path):
+    days = [dt.date(2016, 1, 1) + dt.timedelta(k) for k in range(30)]
+    rows = [(page, *[value] * len(days)) for page, value in (("seen", 3.0), ("twice", 5.0), ("twice", 5.0), ("unseen", None), (None, 2.0))]
+    folder = write(spark, tmp_path, "page_views", rows, "page string, " + ", ".join(f"views_{d:%Y_%m_%d} double" for d in days))
+    got = pages.page_model_choice(spark, folder)
+    assert "Filter" not in got._jdf.queryExecution().optimizedPlan().toString()
+    week = [days[-1] + dt.timedelta(k) for k in range(1, 8)]
+    assert Counter((r.page, r.ts, r.smape, r.visits) for r in got.collect()) == Counter(
+        (page, day, smape, visits) for day in week for page, smape, visits in (
+            ("seen", 0.0, 3.0), ("twice", 0.0, 5.0), ("twice", 0.0, 5.0), ("unseen", None, 0.0), (None, 0.0, 2.0)))
