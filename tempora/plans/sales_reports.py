district_daily_totals: build daily totals and calendar in one pass over the sales panel

Symptom: The job shuffled 439 MB for an input of 0.06 GB.
Evidence: The plan built the sales panel three times, for the calendar, the expected series and the daily sums, and then joined the three day by day. Both joins grow with the table, and became broadcasts when it was small.
Fix: The panel is built once. The first and last day of a series are marked in the order in which the panel is already sorted and are counted together with the daily sums; days without rows follow from the day before them. No join is left, and what is dealt out by district and product has one row per day, however many series report.
Effect: at 1 GB of input CPU 800 -> 453 s, shuffle 4.15 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.54 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 841 -> 436 MB; at 6 GB of input CPU 3423 -> 1762 s, shuffle 24.37 -> 11.74 GB, spill 0.00 -> 0.00 GB, read 7.58 -> 3.25 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 806 -> 570 MB; with hot keys, at 1 GB of input CPU 730 -> 389 s, shuffle 4.05 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.54 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 738 -> 302 MB.

@@ -21,22 +21,24 @@ def district_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     group = ["district", "product"]
     day = [*group, "sale_date"]
-    panel = sales_panel(spark, data_dir)
-    spans = panel.groupBy(*SERIES).agg(F.min("sale_date").alias("first"), F.max("sale_date").alias("last"))
-    calendar = spans.groupBy(*group).agg(F.min("first").alias("first"), F.max("last").alias("last")).select(
-        *group, F.explode(F.sequence("first", "last")).alias("sale_date"))
-    # a series adds one on its first day and takes it back on the day after its last
-    steps = spans.select(*group, F.inline(F.array(
-        F.struct(F.col("first").alias("sale_date"), F.lit(1).alias("step")),
-        F.struct(F.date_add("last", 1).alias("sale_date"), F.lit(-1).alias("step"))))).groupBy(*day).agg(
-        F.sum("step").alias("step"))
-    daily = panel.groupBy(*day).agg(
-        F.count("y").alias("reported"), F.sum("y").alias("total"), F.avg("y").alias("mean_y"))
-    so_far = Window.partitionBy(*group).orderBy("sale_date").rowsBetween(Window.unboundedPreceding, 0)
-    out = calendar.join(steps, day, "left").join(daily, day, "left").withColumn(
-        "n_expected", F.coalesce(F.sum("step").over(so_far), F.lit(0))).withColumn(
-        "n_reported", F.coalesce("reported", F.lit(0)))
-    return out.select(*day, "n_expected", "n_reported", "total", "mean_y",
+    in_series, in_group = (Window.partitionBy(*keys).orderBy("sale_date") for keys in (SERIES, group))
+    # rows without a district or product keep their days on the calendar, but nothing is expected or reported there
+    named = F.col("district").isNotNull() & F.col("product").isNotNull()
+    daily = sales_panel(spark, data_dir).select(
+        *day, F.when(named, F.col("y")).alias("y"),
+        (named & F.lag("sale_date").over(in_series).isNull()).alias("first"),
+        (named & F.lead("sale_date").over(in_series).isNull()).alias("last")).groupBy(*day).agg(
+        F.count("y").alias("reported"), F.sum("y").alias("total"), F.count_if("first").alias("begun"), F.count_if("last").alias("ended"))
+    # each day also stands for the days without rows that follow it; only the series that go on are expected then
+    going_on = F.sum(F.col("begun") - F.col("ended")).over(in_group.rowsBetween(Window.unboundedPreceding, 0))
+    until = F.coalesce(F.date_sub(F.lead("sale_date").over(in_group), 1), "sale_date")
+    calendar = daily.withColumns({"going_on": going_on, "until": until}).select(
+        *group, "reported", "total", "ended", "going_on", F.posexplode(F.sequence("sale_date", "until")).alias("later", "sale_date"))
+    own = F.col("later") == 0
+    out = calendar.select(
+        *day, (F.col("going_on") + F.when(own, F.col("ended")).otherwise(0)).alias("n_expected"),
+        F.when(own, F.col("reported")).otherwise(0).alias("n_reported"), F.when(own, F.col("total")).alias("total"))
+    return out.select("*", F.try_divide("total", "n_reported").alias("mean_y"),
                       (F.col("n_reported") == F.col("n_expected")).alias("complete"))
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 import math
 from collections import Counter
 
-from tempora.plans import coin_models, coins, pages, polls
+from tempora.plans import coin_models, coins, pages, polls, sales_reports
 from tempora.sources.pages import parse_page_keys
 
 
@@ -54,3 +54,25 @@ def test_every_page_row_gets_a_week_of_forecasts_computed_once(spark, tmp_path):
     assert Counter((r.page, r.ts, r.smape, r.visits) for r in got.collect()) == Counter(
         (page, day, smape, visits) for day in week for page, smape, visits in (
             ("seen", 0.0, 3.0), ("twice", 0.0, 5.0), ("twice", 0.0, 5.0), ("unseen", None, 0.0), (None, 0.0, 2.0)))
+
+
+def test_daily_totals_read_deliveries_once_and_keep_every_day(spark, tmp_path):
+    def day(k):
+        return dt.date(2020, 1, k)
+
+    # per system, district and product: the sales of each day
+    series = {("A", "North", "GAS"): {1: 1.0, 3: None, 4: 2.0}, ("B", "North", "GAS"): {3: 5.0, 8: 7.0}, (None, "North", "GAS"): {10: 4.0},
+              ("A", None, "GAS"): {1: 9.0, 3: 9.0}, ("A", "North", None): {2: 9.0}}
+    rows = [(system, district, product, day(k), y) for (system, district, product), sales in series.items() for k, y in sales.items()]
+    rows = [(i, *row, dt.datetime(2020, 2, 1)) for i, row in enumerate([*rows, *rows])]
+    folder = write(spark, tmp_path, "fuel_sales", rows, "rec_id long, system string, district string, product string, sale_date date,"
+                   " prod_sales double, loaded_at timestamp_ntz")
+    got = sales_reports.district_daily_totals(spark, folder)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and "Join" not in plan
+    expected = {1: (1, 1, 1.0, 1.0), 2: (1, 0, None, None), 3: (2, 1, 5.0, 5.0), 4: (2, 1, 2.0, 2.0), 5: (1, 0, None, None),
+                6: (1, 0, None, None), 7: (1, 0, None, None), 8: (1, 1, 7.0, 7.0), 9: (0, 0, None, None), 10: (1, 1, 4.0, 4.0)}
+    unnamed = [(None, "GAS", 1), (None, "GAS", 2), (None, "GAS", 3), ("North", None, 2)]
+    assert Counter(map(tuple, got.collect())) == Counter(
+        [("North", "GAS", day(k), *row, row[0] == row[1]) for k, row in expected.items()]
+        + [(district, product, day(k), 0, 0, None, None, True) for district, product, k in unnamed])
